@@ -1,0 +1,96 @@
+"""Connected components of a graph with long chains and very large hubs.
+
+The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020): every node merges into the neighbour with the lowest hash. Each pass
+removes a constant share of the nodes in expectation, whatever the graph's shape, so the passes
+are logarithmic in number and ever cheaper. Small components vanish in the first one or two.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leadflow.functions.rows import one_row_each
+from leadflow.operators.skew import rows_per_task, skew_join
+from leadflow.sources.scratch import checkpoint
+
+# An edge is only two numbers, so a task can take several times as many as it takes full rows.
+_EDGES_PER_ROW = 4
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each `node` in the edges `a`-`b`, its `component`: the lowest node it is connected to.
+
+    Nodes are bigints. Edges from a node to itself are ignored.
+    """
+    edges_per_task = _EDGES_PER_ROW * rows_per_task(edges.sparkSession)
+    remaining = checkpoint(_simple(edges))
+    merges: list[DataFrame] = []
+    while remaining.count() > edges_per_task:
+        merges.append(checkpoint(_merge_targets(remaining, seed=len(merges))))
+        remaining = checkpoint(_contract(remaining, merges[-1]))
+
+    labels = checkpoint(_finish_in_one_task(remaining))
+    for merge in reversed(merges):
+        labels = checkpoint(_undo(merge, labels))
+    return checkpoint(_named_after_lowest(labels)) if merges else labels
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") < F.col("b")).distinct()
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the `target` with the lowest hash among itself and its neighbours."""
+    ends = F.col("a"), F.col("b")
+    ranks = [F.xxhash64(F.lit(seed), end) for end in ends]
+    lower = F.when(ranks[0] < ranks[1], ends[0]).otherwise(ends[1])
+    offers = one_row_each({"node": end, "target": lower, "rank": F.least(*ranks)} for end in ends)
+    return edges.select(offers).groupBy("node").agg(F.min_by("target", "rank").alias("target"))
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between merge targets. A hub has many edges, so both joins are skew joins."""
+    half = checkpoint(skew_join(edges, merge.toDF("a", "new_a"), ["a"], spread_by=["b"]))
+    moved = skew_join(half, merge.toDF("b", "new_b"), ["b"], spread_by=["a"])
+    return _simple(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
+
+
+def _undo(merge: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label nodes like their target. A target that had no edges left is a whole component."""
+    targets = labels.toDF("target", "component")
+    joined = skew_join(merge, targets, ["target"], "left", spread_by=["node"])
+    return joined.select("node", F.coalesce("component", "target").alias("component"))
+
+
+def _named_after_lowest(labels: DataFrame) -> DataFrame:
+    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
+    named = skew_join(labels, lowest, ["component"], spread_by=["node"])
+    return named.select("node", F.col("lowest").alias("component"))
+
+
+def _finish_in_one_task(edges: DataFrame) -> DataFrame:
+    """Label a remainder known to fit in one task, sparing a long tail of nearly empty passes."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+        if not blocks:
+            return
+        nodes, ends = np.unique(np.hstack(blocks), return_inverse=True)
+        ends = ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+    return edges.coalesce(1).mapInArrow(label, "node long, component long")

@@ -1,0 +1,256 @@
+"""Window functions over groups of any size.
+
+A plain window sorts each group in a single task. `OrderedGroups` first cuts any group that is too
+large into consecutive slices. Every slice gets an ordinary window, and a summary of one row per
+slice carries values over the cuts, so the result is exactly that of the plain window. When a
+sampling pass finds no large group, the plain window is all that runs.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from leadflow.functions.numbers import or_zero
+from leadflow.operators.skew import rows_per_task, size_sample
+
+# Slices grow once there would be more cuts than this. It bounds the cut points in the plan and
+# the broadcast summaries, of which there are at most two per cut.
+_MAX_CUTS = 2**15
+
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_SLICE = "_slice"
+_IS_CUT = "_is_cut"
+
+
+@dataclass(frozen=True)
+class Scan(ABC):
+    """A window function of `value` that can be put together from consecutive slices."""
+
+    value: Column
+
+    @abstractmethod
+    def within(self, rows: WindowSpec) -> Column:
+        """The function over the ordered rows of one slice."""
+
+    @abstractmethod
+    def summary(self, place: Column) -> Column:
+        """An aggregate holding what other slices need to know of this one."""
+
+    @abstractmethod
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice receives from the ordered summaries of its group."""
+
+    def result(self, within: Column, carried: Column) -> Column:
+        """The final value of a row. `carried` is null in a group that was not cut."""
+        return F.coalesce(within, carried)
+
+
+class Previous(Scan):
+    """The value in the row before; null in a group's first row."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.lag(_boxed(self.value)).over(rows)
+
+    def summary(self, place: Column) -> Column:
+        return F.max_by(_boxed(self.value), place)
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.lag(summary).over(slices)
+
+    def result(self, within: Column, carried: Column) -> Column:
+        return F.coalesce(within, carried)["value"]
+
+
+class Following(Scan):
+    """The value in the row after; null in a group's last row."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.lead(_boxed(self.value)).over(rows)
+
+    def summary(self, place: Column) -> Column:
+        return F.min_by(_boxed(self.value), place)
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.lead(summary).over(slices)
+
+    def result(self, within: Column, carried: Column) -> Column:
+        return F.coalesce(within, carried)["value"]
+
+
+class Latest(Scan):
+    """The last value that is not null, up to and including this row."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.last(self.value, ignorenulls=True).over(_up_to(rows, 0))
+
+    def summary(self, place: Column) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), place))
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.last(summary, ignorenulls=True).over(_up_to(slices, -1))
+
+
+class RunningSum(Scan):
+    """The sum up to and including this row, with null as 0."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(_up_to(rows, 0))
+
+    def summary(self, place: Column) -> Column:
+        return F.sum(self.value)
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(_up_to(slices, -1))
+
+    def result(self, within: Column, carried: Column) -> Column:
+        return or_zero(within) + or_zero(carried)
+
+
+class GroupSum(Scan):
+    """The sum over the row's whole group."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(_up_to(rows, Window.unboundedFollowing))
+
+    def summary(self, place: Column) -> Column:
+        return F.sum(self.value)
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(_up_to(slices, Window.unboundedFollowing))
+
+    def result(self, within: Column, carried: Column) -> Column:
+        return F.coalesce(carried, within)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by `keys` and sorted by `order`. Chained scans share one shuffle."""
+
+    frame: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Measure the groups of `rows` and cut the large ones. No keys make one group of all.
+
+        `order` ascends with nulls first, and must tell the rows of a group apart.
+        """
+        cuts = _find_cuts(rows, keys, order)
+        return cls(_with_slices(rows, keys, order, cuts) if cuts else rows, keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with the columns that scans have added."""
+        return self.frame.drop(_SLICE, _IS_CUT)
+
+    def where(self, condition: Column) -> OrderedGroups:
+        """Keep some rows. Later scans see only these."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def scan(self, **scans: Scan) -> OrderedGroups:
+        """Add one column for each named scan."""
+        if _SLICE in self.frame.columns:
+            window = Window.partitionBy(_SLICE).orderBy(*self.order)
+            frame = self.frame.join(F.broadcast(self._carried(scans)), _SLICE, "left")
+            carried = {name: F.col("_carried")[name] for name in scans}
+        else:
+            window = Window.partitionBy(*self.keys).orderBy(*self.order)
+            frame = self.frame
+            carried = dict.fromkeys(scans, F.lit(None))
+        results = {
+            name: scan.result(scan.within(window), carried[name]) for name, scan in scans.items()
+        }
+        return replace(self, frame=frame.withColumns(results).drop("_carried"))
+
+    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
+        place = F.struct(*self.order)
+        summaries = (
+            self.frame.where(_IS_CUT)
+            .groupBy(_SLICE)
+            .agg(*(scan.summary(place).alias(name) for name, scan in scans.items()))
+        )
+        group = [F.col(_SLICE)[key] for key in self.keys]
+        slices = Window.partitionBy(*group).orderBy(_SLICE)
+        carried = (scan.carried(F.col(name), slices).alias(name) for name, scan in scans.items())
+        return summaries.select(_SLICE, F.struct(*carried).alias("_carried"))
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Put a `position` from 1 before the columns, by an ascending order that has no ties."""
+    sort_keys = {f"_order{index}": column for index, column in enumerate(order)}
+    ordered = OrderedGroups.of(rows.withColumns(sort_keys), (), tuple(sort_keys))
+    numbered = ordered.scan(position=RunningSum(F.lit(1))).rows
+    return numbered.select(F.col("position").cast("int"), *rows.columns)
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's `median` of a numeric column; an even count gives the mean of the middle two.
+
+    Spark's own `median` gathers a group's distinct values in the memory of one task.
+    """
+    weight = F.col("count")
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    ordered = OrderedGroups.of(histogram, keys, [value])
+    ranked = ordered.scan(reached=RunningSum(weight), size=GroupSum(weight)).rows
+    reached, size = F.col("reached"), F.col("size")
+    middle = ranked.where((reached * 2 >= size) & ((reached - weight) * 2 <= size))
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """About one row, as JSON, for every task's worth of rows in a group."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    task_rows = rows_per_task(rows.sparkSession)
+    while True:
+        sample, per_task = size_sample(rows, [*keys, *order], task_rows)
+        cuts = (
+            sample.withColumn("_rank", rank)
+            .where(F.col("_rank") % per_task == 0)
+            .select(
+                _group_hash(keys).alias("group"),
+                F.to_json(F.struct(*keys, *order), _EXACT_TIMES).alias("point"),
+            )
+            .take(_MAX_CUTS + 1)
+        )
+        if len(cuts) <= _MAX_CUTS:
+            return cuts
+        task_rows *= 16
+
+
+def _with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row]
+) -> DataFrame:
+    """Give the rows of cut groups their slice, by binary search in the constant cut points."""
+    place = F.struct(*keys, *order)
+    listed = F.lit(f"[{','.join(cut.point for cut in cuts)}]")
+    points = F.sort_array(
+        F.from_json(listed, ArrayType(rows.select(*keys, *order).schema), _EXACT_TIMES)
+    )
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(points, passed + step - 1) < place, passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+    number = F.when(F.col(_IS_CUT), F.aggregate(steps, F.lit(0), advance))
+    marked = rows.withColumn(_IS_CUT, _group_hash(keys).isin({cut.group for cut in cuts}))
+    return marked.withColumn(_SLICE, F.struct(*keys, number.alias("_number")))
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit("group"), *keys)
+
+
+def _boxed(value: Column) -> Column:
+    """A value inside a struct, so that a null value differs from there being no row."""
+    return F.struct(value.alias("value"))
+
+
+def _up_to(window: WindowSpec, last: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last)

@@ -1,0 +1,75 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A catch-all lead, a shared phone number or the biggest campaign can be most of a table. Partial
+aggregation absorbs that in a `groupBy`, but a shuffled join would send all its rows to one task.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ROWS_PER_TASK_SETTING = "spark.leadflow.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 250_000
+
+# Enough sampled rows per task's worth of data to judge a size to within about a fifth.
+_SAMPLES_PER_TASK = 32
+
+# Salting the largest keys is enough: any other holds less than 1/10,000 of the rows.
+_MAX_SALTED_KEYS = 10_000
+
+_SALT = "_salt"
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a single task may be given before the key is split."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+
+
+def size_sample(rows: DataFrame, identity: Sequence[str], task_rows: int) -> tuple[DataFrame, int]:
+    """A sample for judging group sizes, and how many of its rows stand for `task_rows` rows.
+
+    It only ever decides how work is divided, never a result. Rows are picked by a hash of the
+    columns that identify them, a filter that Spark pushes below joins and aggregations.
+    """
+    step = max(1, task_rows // _SAMPLES_PER_TASK)
+    picked = F.pmod(F.xxhash64(F.lit("sample"), *identity), F.lit(step)) == 0
+    return rows.where(picked), task_rows // step
+
+
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """`left.join(right, on, how)`, with the hot keys of `left` spread over many tasks.
+
+    A sampling pass finds the keys too large for a task. Their left rows are salted by a hash of
+    `spread_by`, columns that tell the rows of one key apart, and only their right rows are
+    repeated for every salt. A hash, unlike a random salt, is the same when a task is retried.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would keep the repeated right rows")
+    sample, per_task = size_sample(left, [*on, *spread_by], rows_per_task(left.sparkSession))
+    # Both sides hash the key in the left side's types, which the join would not require of them.
+    key = F.xxhash64(*(F.col(name).try_cast(left.schema[name].dataType) for name in on))
+    sizes = sample.groupBy(key.alias("key")).agg(F.count("*").alias("size"))
+    hot = sizes.where(F.col("size") > per_task).orderBy(F.desc("size")).take(_MAX_SALTED_KEYS)
+    if not hot:
+        return left.join(right, list(on), how)
+
+    keys_by_ways = defaultdict(list)
+    for row in hot:
+        keys_by_ways[2 ** math.ceil(math.log2(row.size / per_task))].append(row.key)
+    tiers = (F.when(key.isin(keys), count) for count, keys in keys_by_ways.items())
+    ways = F.coalesce(*tiers, F.lit(1)).cast("long")
+    salted = left.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), ways))
+    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)

@@ -1,0 +1,66 @@
+"""The few file operations that DataFrames lack, on any file system Spark can reach."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """A path below `folder`, which may be a URI."""
+    if not folder:
+        raise ValueError("a folder is required")
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+class Files:
+    """Hadoop's file system API under the settings of a Spark session."""
+
+    def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._conf = spark._jsc.hadoopConfiguration()
+
+    def qualified(self, location: str) -> str:
+        """The full URI of a location, for comparing it with another."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, sorted by name."""
+        system, path = self._resolve(pattern)
+        return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+
+    def touch(self, location: str) -> None:
+        """Create an empty file."""
+        system, path = self._resolve(location)
+        system.create(path, True).close()
+
+    def concatenate(self, parts: Iterable[str], location: str) -> None:
+        """Stream the bytes of `parts`, in order, into one new file."""
+        system, path = self._resolve(location)
+        with closing(system.create(path, False)) as target:
+            for part in parts:
+                part_system, part_path = self._resolve(part)
+                with closing(part_system.open(part_path)) as source:
+                    self._hadoop.io.IOUtils.copyBytes(source, target, self._conf, False)
+
+    def publish(self, draft: str, location: str) -> None:
+        """Give a finished file its final name, taking the place of an earlier file."""
+        rename = self._hadoop.fs.Options.Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        system, path = self._resolve(location)
+        context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._conf)
+        context.rename(self._resolve(draft)[1], path, options)
+
+    def discard(self, location: str) -> None:
+        """Remove a file or folder. Only for what the caller itself made in this run."""
+        system, path = self._resolve(location)
+        system.delete(path, True)
+
+    def _resolve(self, location: str):
+        path = self._hadoop.fs.Path(str(location))
+        return path.getFileSystem(self._conf), path

@@ -1,0 +1,147 @@
+"""The declared shapes of the input tables and of the published report."""
+
+from __future__ import annotations
+
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from leadflow.functions.measures import (
+    DAY_MEASURES,
+    FUNNEL_MEASURES,
+    HOT_MEASURES,
+    MONTH_MEASURES,
+)
+
+_BOOLEAN = BooleanType()
+_DOUBLE = DoubleType()
+_INT = IntegerType()
+_LONG = LongType()
+_TEXT = StringType()
+_UTC_TIME = TimestampNTZType()
+
+
+def _struct(**fields: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields.items()])
+
+
+def _counts(*names: str) -> dict[str, DataType]:
+    return dict.fromkeys(names, _LONG)
+
+
+_LEAD_FIELDS = {
+    "lead_id": _LONG,
+    "first_contact_at": _UTC_TIME,
+    "last_activity_at": _UTC_TIME,
+    "source": _TEXT,
+    "disposition": _TEXT,
+    "was_handed_off": _BOOLEAN,
+    "ai_handled": _BOOLEAN,
+    "conversation_count": _INT,
+    "outbound_call_count": _INT,
+    "customer_name": _TEXT,
+    "customer_phone": _TEXT,
+    "customer_email": _TEXT,
+    "contact_key": _TEXT,
+    "odoo_lead_id": _TEXT,
+    "odoo_stage": _TEXT,
+    "odoo_probability": _DOUBLE,
+    "odoo_won": _BOOLEAN,
+    "odoo_salesperson": _TEXT,
+}
+
+LEAD = _struct(**_LEAD_FIELDS)
+LEAD_COLUMNS = tuple(_LEAD_FIELDS)
+
+# Personal data, which must never be published, and the free text that the report does show.
+PRIVATE_COLUMNS = ("customer_name", "customer_phone", "customer_email", "contact_key")
+PUBLISHED_COLUMNS = ("odoo_lead_id", "source", "odoo_stage", "disposition", "odoo_salesperson")
+
+TABLES = {
+    "lead_report": LEAD,
+    "lead_changes": _struct(
+        change_id=_LONG, op=_TEXT, changed_at=_UTC_TIME, logged_at=_UTC_TIME, **_LEAD_FIELDS
+    ),
+    "lead_touches": _struct(
+        touch_id=_LONG,
+        lead_id=_LONG,
+        kind=_TEXT,
+        occurred_at=_UTC_TIME,
+        logged_at=_UTC_TIME,
+        agent=_TEXT,
+        outcome=_TEXT,
+        duration_s=_INT,
+        campaign_id=_LONG,
+        note=_TEXT,
+    ),
+    "ad_campaigns": _struct(
+        campaign_id=_LONG,
+        source=_TEXT,
+        campaign_name=_TEXT,
+        fallback_spend=_DOUBLE,
+        fallback_date=DateType(),
+    ),
+    "spend_replies": _struct(
+        reply_id=_LONG, campaign_id=_LONG, fetched_at=_UTC_TIME, payload=_TEXT
+    ),
+    "report_documents": _struct(
+        document_id=_LONG, site_id=_LONG, published_at=_UTC_TIME, body=_TEXT
+    ),
+    "lead_export_lines": _struct(line_id=_LONG, record=_TEXT),
+    "report_runs": _struct(run_id=_LONG, run_at=_UTC_TIME, started_by=_TEXT),
+}
+
+# The counts of one source's flow diagram: its leads, then one count for each edge.
+FLOW_COUNTS = (
+    "total",
+    "ai",
+    "sin_ai",
+    "ai_activo",
+    "ai_aband",
+    "ai_dup",
+    "sinai_activo",
+    "sinai_aband",
+    "sinai_dup",
+    "call",
+    "chat",
+    "call_cer",
+    "call_sin",
+    "chat_cer",
+    "chat_sin",
+)
+
+DETAIL = _struct(
+    ref=_TEXT, fecha=_TEXT, fuente=_TEXT, etapa=_TEXT, estatus=_TEXT, prob=_INT, cerrador=_TEXT
+)
+
+# The published JSON document, with its sections in the order they are written.
+REPORT = _struct(
+    generado_en=_TEXT,
+    today_lbl=_TEXT,
+    mes_act=_TEXT,
+    mes_ant=_TEXT,
+    hoy=_struct(**_counts(*DAY_MEASURES)),
+    ayer=_struct(**_counts(*DAY_MEASURES)),
+    mtd=_struct(**_counts(*MONTH_MEASURES)),
+    pm_full=_struct(**_counts(*MONTH_MEASURES)),
+    pm_mtd_leads=_LONG,
+    funnel=_struct(**_counts(*FUNNEL_MEASURES)),
+    fuentes=ArrayType(_struct(fuente=_TEXT, **_counts("mtd", "act", "ventas", "total"))),
+    daily=ArrayType(_struct(lbl=_TEXT, **_counts("leads", "ventas"))),
+    sankey=ArrayType(_struct(fuente=_TEXT, **_counts(*FLOW_COUNTS))),
+    hot=_struct(**_counts(*HOT_MEASURES)),
+    sankey_periodo=_TEXT,
+    detalle_nuevos=ArrayType(DETAIL),
+    detalle_ventas=ArrayType(DETAIL),
+    meta=_struct(spend=_DOUBLE, updated=_TEXT, leads=_LONG, cpl=_DOUBLE, auto=_BOOLEAN),
+)

@@ -1,0 +1,52 @@
+"""Intermediate results that survive the loss of an executor.
+
+They all go below the shared folder that the cluster names in `spark.checkpoint.dir`.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadflow.sources.files import Files, child
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="leadflow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, once, and continue from a copy in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return child(shared_folder(spark), f"leadflow-{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_folder` for the tables a job needs while it runs, removed when it ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        Files(spark).discard(folder)

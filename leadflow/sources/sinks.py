@@ -1,0 +1,47 @@
+"""Writing result tables.
+
+A table always goes into a folder of its own name below the output folder. The output folder
+itself is never overwritten, so whatever else it holds is safe.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from leadflow.concurrency import side_by_side
+from leadflow.sources.files import child
+
+
+def replace_table(
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+) -> DataFrame:
+    """Write a Parquet table in place of an earlier or half-written one, and read it back."""
+    path = child(folder, name)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition_by)
+    return _read_back(rows, path)
+
+
+def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`replace_table` for several independent tables at once."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(replace_table, rows, folder, name) for name, rows in tables.items()]
+    return dict(zip(tables, side_by_side(spark, writes), strict=True))
+
+
+def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: str) -> DataFrame:
+    """Replace only the partitions that `rows` has values for, and read the whole table back.
+
+    Spark stages the new partitions and moves each into place, so a stopped write doubles nothing.
+    """
+    path = child(folder, name)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=partition_by)
+    return _read_back(rows, path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -1,0 +1,162 @@
+"""A keyed Parquet table that takes upserts and deletes without being rewritten.
+
+Each commit is a folder of just the changed rows, visible only once a marker file is in it, so a
+stopped write leaves the table as it was. Reading lays the commits over each other. Every so often
+the result is saved in full, which keeps the number of layers small. One writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from leadflow.sources.files import Files, child
+from leadflow.sources.tables import empty_table
+
+# A true value in this column of a committed row removes the row's key from the table.
+DELETED = "_deleted"
+
+_MARKER = "_COMMITTED"
+_CHANGES = "changes"
+_FULL = "full"
+
+# The most ids that are broadcast to spare the stored rows a shuffle, at 8 bytes each.
+_MAX_BROADCAST_IDS = 4_000_000
+
+
+class VersionedTable:
+    """The table in `folder`. Without a `key` it only appends.
+
+    Versions are chosen by the caller and must rise. Writing a version again does nothing, which
+    makes it safe to replay a micro-batch or rerun a job.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        max_layers: int = 16,
+    ):
+        self._spark = spark
+        self._files = Files(spark)
+        self._folder = folder
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = declared.toNullable()
+        self._key = list(key)
+        self._max_layers = max_layers
+        self._written: list[tuple[str, int]] = []
+
+    def versions(self) -> list[int]:
+        """The committed versions whose changes are still stored, oldest first."""
+        return self._committed(_CHANGES)
+
+    def next_version(self) -> int:
+        """The lowest version that can still be written."""
+        return max(self._committed("*"), default=-1) + 1
+
+    def commit(self, rows: DataFrame, version: int) -> None:
+        """Upsert `rows`, of which there must be one per key."""
+        if version < self.next_version():
+            return
+        self._write(rows, _CHANGES, version)
+        if len(self._layers(version)) > self._max_layers:
+            # Sorted files have narrow ranges of ids, so that lookups can skip most of them.
+            self._save_in_full(self.read(version).orderBy(self._schema.names[0]), version)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make `rows` the whole table."""
+        if version >= self.next_version():
+            self._save_in_full(rows, version)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one version committed."""
+        return self._load(_CHANGES, version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was after `version`."""
+        return self._merge(self._layers(version), lambda layer: layer)
+
+    def rows_for(self, ids: DataFrame, version: int) -> DataFrame:
+        """The rows, as of `version`, for the values of one bigint key column.
+
+        The range of the ids reaches the scan, so files of other ids are skipped. Few enough ids
+        are broadcast, and then nothing else is shuffled.
+        """
+        layers = self._layers(version)
+        if not layers:
+            return empty_table(self._spark, self._schema)
+        (name,) = ids.columns
+        wanted = ids.dropna().distinct()
+        count, lowest, highest = wanted.agg(F.count("*"), F.min(name), F.max(name)).first()
+        if count <= _MAX_BROADCAST_IDS:
+            wanted = F.broadcast(wanted)
+        in_range = F.col(name).between(lowest, highest)
+        return self._merge(layers, lambda layer: layer.where(in_range).join(wanted, name, "semi"))
+
+    def _merge(
+        self, layers: list[tuple[str, int]], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Only the upper layers are aggregated. The large bottom one just loses their keys."""
+        if not layers:
+            return empty_table(self._spark, self._schema)
+        rows, *upper = (narrow(self._load(*layer)) for layer in layers)
+        if not self._key:
+            rows = reduce(DataFrame.unionByName, upper, rows)
+        elif upper:
+            values = F.struct(*rows.drop(*self._key).columns)
+            stacked = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(upper))
+            newest = (
+                reduce(DataFrame.unionByName, stacked)
+                .groupBy(*self._key)
+                .agg(F.max_by(values, "_layer").alias("_values"))
+                .select(*self._key, "_values.*")
+            )
+            same_key = (F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._key)
+            untouched = rows.alias("old").join(newest.alias("new"), reduce(and_, same_key), "anti")
+            rows = untouched.unionByName(newest)
+        return rows.where(~F.col(DELETED)).select(*self._schema.names)
+
+    def _save_in_full(self, rows: DataFrame, version: int) -> None:
+        """Write a new bottom layer, then drop the old layers that this object wrote itself.
+
+        The generation just before stays, for readers that are still at work.
+        """
+        previous = max(self._committed(_FULL), default=-1)
+        self._write(rows, _FULL, version)
+        for layer in [layer for layer in self._written if layer[1] < previous]:
+            self._files.discard(self._path(*layer))
+            self._written.remove(layer)
+
+    def _layers(self, version: int | None) -> list[tuple[str, int]]:
+        def visible(kind: str) -> list[int]:
+            return [found for found in self._committed(kind) if version is None or found <= version]
+
+        full = visible(_FULL)[-1:]
+        later = [found for found in visible(_CHANGES) if not full or found > full[0]]
+        return [(_FULL, found) for found in full] + [(_CHANGES, found) for found in later]
+
+    def _committed(self, kind: str) -> list[int]:
+        markers = self._files.matching(child(self._folder, kind, "*", _MARKER))
+        return sorted(int(marker.split("/")[-2]) for marker in markers)
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        path = self._path(kind, version)
+        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
+        rows.select(*typed, deleted).write.mode("overwrite").parquet(path)
+        self._files.touch(child(path, _MARKER))
+        self._written.append((kind, version))
+
+    def _load(self, kind: str, version: int) -> DataFrame:
+        stored = StructType([*self._schema, StructField(DELETED, BooleanType())])
+        return self._spark.read.schema(stored).parquet(self._path(kind, version))
+
+    def _path(self, kind: str, version: int) -> str:
+        return child(self._folder, kind, f"{version:010d}")
