@@ -39,6 +39,11 @@ def leaves_clean_lead(rules: QaRules) -> Column:
     return ~is_delete() & rules.is_clean()
 
 
+def has_lead_and_time() -> Column:
+    """The touch can be placed on a lead's timeline."""
+    return F.col("lead_id").isNotNull() & F.col("occurred_at").isNotNull()
+
+
 def is_chat() -> Column:
     """The touch is a chat; never null."""
     return F.col("kind").eqNullSafe("chat")

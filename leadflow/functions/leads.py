@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import or_zero
 from leadflow.functions.periods import DAY_LABEL
+from leadflow.functions.reuse import built_once
 from leadflow.functions.times import local_date
 
 # The dispositions that the headline and the funnel count as abandonment.
@@ -68,6 +69,7 @@ def funnel_status() -> Column:
     )
 
 
+@built_once
 def flow_path() -> dict[str, Column]:
     """The nodes a lead passes in the flow diagram, given its `call_sign`.
 
@@ -83,6 +85,7 @@ def flow_path() -> dict[str, Column]:
     }
 
 
+@built_once
 def arrival_date(zone: str) -> Column:
     """The local date of first contact. Every figure of a lead is booked on this day."""
     return local_date(F.col("first_contact_at"), zone)
@@ -108,6 +111,25 @@ def crm_label() -> Column:
     return _unless_empty("odoo_lead_id", NO_CRM_ID)
 
 
+@built_once
+def normalized_columns(zone: str) -> dict[str, Column]:
+    """The local arrival date `d`, and the report's defaults for missing values.
+
+    These are the source `fuente`, the chat and call counters `cc` and `oc`, the sign of the call
+    counter `call_sign`, and whether the AI agent answered, `ai`.
+    """
+    calls = or_zero("outbound_call_count")
+    return {
+        "d": arrival_date(zone),
+        "fuente": source_label(),
+        "cc": or_zero("conversation_count"),
+        "oc": calls,
+        "call_sign": F.signum(calls).cast("int"),
+        "ai": is_set("ai_handled"),
+    }
+
+
+@built_once
 def detail_columns(zone: str) -> dict[str, Column]:
     """The seven columns of a lead that may be published. None reads a contact column."""
     return {

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.leads import HOT, VERY_HOT, is_abandoned, is_active, is_duplicate, is_hot
 from leadflow.functions.numbers import or_zero
+from leadflow.functions.reuse import built_once
 
 # The measures of each part of the report, in the order it prints them.
 DAY_MEASURES = ("leads", "activos", "ventas", "llamadas", "chats", "abandono")
 MONTH_MEASURES = ("leads", "ventas", "llamadas", "chats")
 FUNNEL_MEASURES = ("leads", "activos", "abandono", "duplicado", "ventas", "ganados")
 HOT_MEASURES = ("p50", "p70")
+ALL_MEASURES = (*FUNNEL_MEASURES, *HOT_MEASURES, "llamadas", "chats")
 
 # The columns of the stored tables of daily figures.
 STATUS_MEASURES = ("leads", "activos", "ventas", "abandono")
@@ -35,19 +37,9 @@ def status_measures(leads: Column) -> dict[str, Column]:
     }
 
 
-def lead_measures(names: Iterable[str] | None = None) -> dict[str, Column]:
-    """What one lead adds to the named measures, or to all of them."""
-    one = F.lit(1)
-    measures = {
-        "leads": one,
-        **status_measures(one),
-        "ganados": _amount_if(F.col("odoo_won"), one),
-        "p50": _amount_if(is_hot(HOT), one),
-        "p70": _amount_if(is_hot(VERY_HOT), one),
-        "llamadas": or_zero("outbound_call_count").cast("long"),
-        "chats": or_zero("conversation_count").cast("long"),
-    }
-    return measures if names is None else {name: measures[name] for name in names}
+def lead_measures(names: Iterable[str] = ALL_MEASURES) -> dict[str, Column]:
+    """What one lead adds to each of the named measures."""
+    return {name: _contributions()[name] for name in names}
 
 
 def total(measure: str, where: Column | None = None) -> Column:
@@ -60,5 +52,19 @@ def totals(measures: Iterable[str]) -> list[Column]:
     return [total(measure).alias(measure) for measure in measures]
 
 
+@built_once
+def _contributions() -> dict[str, Column]:
+    one = F.lit(1)
+    return {
+        "leads": one,
+        **status_measures(one),
+        "ganados": _amount_if(F.col("odoo_won"), one),
+        "p50": _amount_if(is_hot(HOT), one),
+        "p70": _amount_if(is_hot(VERY_HOT), one),
+        "llamadas": or_zero("outbound_call_count").cast("long"),
+        "chats": or_zero("conversation_count").cast("long"),
+    }
+
+
 def _amount_if(condition: Column, amount: Column) -> Column:
     return F.when(condition, amount).otherwise(0)

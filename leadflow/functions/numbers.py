@@ -33,10 +33,10 @@ def percent_of_leads(part: Column, leads: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """Decimal text rounded to cents, halves away from zero; null for any other text."""
-    number = F.nullif(F.regexp_extract(text, rf"^\s*({DECIMAL_NUMBER})\s*\z", 1), F.lit(""))
     # Rescaling 1e-999999999 as a decimal would not finish, so the size is judged as a double.
-    size = F.abs(number.try_cast("double"))
-    return F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e30, number.try_cast(MONEY))
+    size = F.abs(text.try_cast("double"))
+    amount = F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e30, text.try_cast(MONEY))
+    return F.when(text.rlike(rf"^\s*{DECIMAL_NUMBER}\s*\z"), amount)
 
 
 def money_per(amount: Column, count: Column) -> Column:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, product
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadflow.functions.reuse import built_once
+
 
 @dataclass(frozen=True)
 class QaRules:
-    """Marks of test traffic in a lead's contact columns. Case is ignored; nothing is trimmed."""
+    """Marks of test traffic in the contact columns. ASCII case is ignored; nothing is trimmed."""
 
     # What the team's monitors and testers put into the contact form.
     phone_prefixes: tuple[str, ...] = ("eval-", "audit", "test-", "post")
@@ -22,10 +26,12 @@ class QaRules:
     email_suffixes: tuple[str, ...] = ("@test.com", "@test.example")
     short_key_digits: int = 3
 
+    @built_once
     def is_marked(self) -> Column:
         """Whether a row bears any mark of test traffic; never null."""
         return F.coalesce(_any(self._text_rules().values()), F.lit(False))
 
+    @built_once
     def is_clean(self) -> Column:
         """Whether a row counts as a real lead; never null.
 
@@ -46,17 +52,19 @@ class QaRules:
         return F.coalesce(*found, F.lit("kept"))
 
     def _text_rules(self) -> dict[str, Column]:
-        name = F.lower("customer_name")
+        """Each rule is a regular expression behind a cheap test on bytes that most rows fail.
+
+        Every query runs this filter, and the expressions alone would cost as much as the scan.
+        """
         key = F.col("contact_key")
-        # The length test spares nearly every row the regular expression.
         short_key = (F.octet_length(key) <= self.short_key_digits + 1) & key.rlike(
-            rf"^\+?[0-9]{{1,{self.short_key_digits}}}\z"
+            rf"^\+?(?=[0-9])[0-9]{{0,{self.short_key_digits}}}\z"
         )
         return {
-            "test_phone": _any(_starts("customer_phone", text) for text in self.phone_prefixes),
-            "test_name": _any(name.contains(text.lower()) for text in self.name_fragments),
-            "web_visitor": _any(_starts("customer_name", text) for text in self.name_prefixes),
-            "test_email": _any(_ends("customer_email", text) for text in self.email_suffixes),
+            "test_phone": _starts_with("customer_phone", self.phone_prefixes),
+            "test_name": _contains("customer_name", self.name_fragments),
+            "web_visitor": _starts_with("customer_name", self.name_prefixes),
+            "test_email": _contains("customer_email", self.email_suffixes, at_end=True),
             "short_key": short_key,
         }
 
@@ -68,9 +76,21 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def _starts(column: str, prefix: str) -> Column:
-    return F.lower(F.substring(column, 1, len(prefix))) == prefix.lower()
+def _starts_with(name: str, prefixes: Sequence[str]) -> Column:
+    initials = [ord(initial) for initial in _in_any_case(prefix[0] for prefix in prefixes)]
+    return F.ascii(name).isin(initials) & F.col(name).rlike("^" + _one_of(prefixes))
+
+
+def _contains(name: str, texts: Sequence[str], *, at_end: bool = False) -> Column:
+    column = F.col(name)
+    may_match = _any(map(column.contains, _in_any_case(text[:2] for text in texts)))
+    return may_match & column.rlike(_one_of(texts) + (r"\z" if at_end else ""))
+
+
+def _one_of(texts: Iterable[str]) -> str:
+    return f"(?i:{'|'.join(map(re.escape, texts))})"
 
 
-def _ends(column: str, suffix: str) -> Column:
-    return F.lower(column).endswith(suffix.lower())
+def _in_any_case(texts: Iterable[str]) -> list[str]:
+    spellings = (product(*zip(text.lower(), text.upper(), strict=False)) for text in texts)
+    return sorted(set(map("".join, chain.from_iterable(spellings))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import dashboard, flow
 from leadflow.sources.published_reports import parse_reports
-from leadflow.sources.sinks import replace_table, replace_tables
+from leadflow.storage.sinks import replace_table, replace_tables
 
 # The report's lists, by the name of the table each becomes.
 _LIST_TABLES = {

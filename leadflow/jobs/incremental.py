@@ -18,8 +18,8 @@ from leadflow.functions.measures import STORED_DAY_MEASURES
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 from leadflow.jobs.lead_states import EXTRACT_VERSION, LeadStates, RunningTotals, whole_row
 from leadflow.operators.history import changes_after
-from leadflow.sources.files import child
-from leadflow.sources.schemas import LEAD_COLUMNS
+from leadflow.schemas import LEAD_COLUMNS
+from leadflow.storage.files import child
 
 
 def merge_lead_changes(

@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.sources.files import Files, child
 from leadflow.sources.lead_export import last_versions, line_outcomes, parse_export
 from leadflow.sources.lead_source import LeadSource, LeadSourceError, scan_leads
-from leadflow.sources.scratch import scratch_folder
-from leadflow.sources.sinks import replace_table, replace_tables
 from leadflow.sources.spend_replies import spend_readings
+from leadflow.storage.files import Files, child
+from leadflow.storage.scratch import scratch_folder
+from leadflow.storage.sinks import replace_table, replace_tables
 
 _log = logging.getLogger(__name__)
 

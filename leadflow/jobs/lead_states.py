@@ -12,10 +12,10 @@ from leadflow.functions.measures import lead_measures, totals
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 from leadflow.functions.rows import one_row_each, record
 from leadflow.operators.history import last_changes
-from leadflow.sources.files import child
-from leadflow.sources.schemas import LEAD, LEAD_COLUMNS, TABLES
-from leadflow.sources.tables import empty_table
-from leadflow.sources.versioned_table import DELETED, VersionedTable
+from leadflow.schemas import LEAD, LEAD_COLUMNS, TABLES, empty_table
+from leadflow.storage.files import child
+from leadflow.storage.scratch import cached
+from leadflow.storage.versioned_table import DELETED, VersionedTable
 
 # The version that holds the extract a table started from. Changes take the versions after it.
 EXTRACT_VERSION = 0
@@ -56,12 +56,12 @@ class LeadStates:
 
     def apply(self, narrowed: DataFrame, version: int) -> None:
         """Store each lead's last change in `narrowed`, if it is newer than the stored one."""
-        stored = self.table.rows_for(narrowed.select("lead_id"), version - 1).select(
-            "lead_id", change_order().alias("stored_order"), F.col("state").alias("previous")
-        )
         is_newer = F.col("stored_order").isNull() | (change_order() > F.col("stored_order"))
-        newer = last_changes(narrowed).join(stored, "lead_id", "left").where(is_newer)
-        self.table.commit(newer, version)
+        with cached(last_changes(narrowed), worthwhile=self.table.exists()) as latest:
+            stored = self.table.rows_for(latest.select("lead_id"), version - 1).select(
+                "lead_id", change_order().alias("stored_order"), F.col("state").alias("previous")
+            )
+            self.table.commit(latest.join(stored, "lead_id", "left").where(is_newer), version)
 
     def read(self) -> DataFrame:
         """The leads that have a state: their id, its fields and the change that set it."""

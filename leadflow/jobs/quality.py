@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from leadflow.clock import ReportClock
 from leadflow.operators.audits import inspect_leads, quality_failures, quality_summary
 from leadflow.operators.history import lead_status_history
-from leadflow.sources.scratch import scratch_folder
-from leadflow.sources.sinks import replace_table
+from leadflow.storage.scratch import scratch_folder
+from leadflow.storage.sinks import replace_table
 
 
 def check_lead_quality(leads: DataFrame, folder: str, clock: ReportClock) -> DataFrame:

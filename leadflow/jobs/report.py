@@ -15,13 +15,12 @@ from leadflow.operators.kpis import headline_by_date
 from leadflow.operators.rollup import lead_rollup
 from leadflow.operators.snapshot import report_snapshot
 from leadflow.operators.spend import cost_per_lead, resolve_spend
-from leadflow.sources.files import Files, child
+from leadflow.schemas import PRIVATE_COLUMNS, TABLES, empty_table
 from leadflow.sources.lead_source import LeadSource, scan_leads
 from leadflow.sources.report_file import write_snapshot
-from leadflow.sources.schemas import PRIVATE_COLUMNS, TABLES
-from leadflow.sources.scratch import scratch_folder
-from leadflow.sources.sinks import replace_partitions, replace_table, replace_tables
-from leadflow.sources.tables import empty_table
+from leadflow.storage.files import Files, child
+from leadflow.storage.scratch import scratch_folder
+from leadflow.storage.sinks import replace_partitions, replace_table, replace_tables
 
 _log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.leads import is_open
 from leadflow.functions.measures import totals
-from leadflow.sources.scratch import checkpoint
+from leadflow.storage.scratch import checkpoint
 
 
 def calibrate_close_probability(leads: DataFrame) -> DataFrame:

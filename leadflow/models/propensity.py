@@ -12,15 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.clock import DEFAULT_ZONE, ReportClock
-from leadflow.functions.events import TOUCH_ORDER, is_answered_call, is_call, is_chat
+from leadflow.functions.events import (
+    TOUCH_ORDER,
+    has_lead_and_time,
+    is_answered_call,
+    is_call,
+    is_chat,
+)
 from leadflow.functions.leads import is_set
 from leadflow.functions.times import local_date, local_hour, utc_literal
 from leadflow.operators.activity import touches_of
-from leadflow.operators.ordered import OrderedGroups, Previous, RunningSum
-from leadflow.sources.scratch import checkpoint
+from leadflow.scale.ordered import OrderedGroups, Previous, RunningSum
+from leadflow.storage.scratch import checkpoint
 
 _HASH_BUCKETS = 2**14
-_RIDGE_PENALTY = 0.001
+_RIDGE_PENALTY = 0.02
 
 # Counts up to this are categories of their own; larger ones are grouped by powers of two.
 _EXACT_COUNTS = 8
@@ -75,7 +81,7 @@ def predict_call_answer(
 def _calls_in_context(touches: DataFrame, leads: DataFrame) -> DataFrame:
     """Each outbound call with its attempt number, the touch before it and its lead's columns."""
     log = (
-        touches.where("lead_id IS NOT NULL AND occurred_at IS NOT NULL")
+        touches.where(has_lead_and_time())
         .select(
             "lead_id",
             *TOUCH_ORDER,
@@ -107,11 +113,10 @@ def _fit_and_score(
     counts = known.withColumns(columns).groupBy(*columns, F.col(label).cast("long").alias("y"))
     # One blank example of each outcome keeps the fit defined on empty or one-sided data.
     prior = known.sparkSession.range(2, numPartitions=1).toDF("y").withColumn("count", F.lit(1))
-    examples = checkpoint(counts.count().unionByName(prior, allowMissingColumns=True))
     hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_HASH_BUCKETS)
-    model = LogisticRegression(
-        labelCol="y", weightCol="count", regParam=_RIDGE_PENALTY, standardization=False, tol=1e-4
-    ).fit(hasher.transform(examples))
+    examples = hasher.transform(counts.count().unionByName(prior, allowMissingColumns=True))
+    solver = LogisticRegression(labelCol="y", weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-4)
+    model = solver.fit(checkpoint(examples.select("features", "y", "count")))
     predicted = model.transform(hasher.transform(unknown.withColumns(columns)))
     return predicted.withColumn("score", vector_to_array(F.col("probability"))[1])
 

@@ -1,8 +1,8 @@
 """Finding test traffic that the filter misses, by what it shares with the traffic it catches.
 
 Every lead is broken into traits that could serve as a filter rule, such as a word in the phone
-field or the email's domain. A trait seen almost only on known test records becomes a proposed
-rule, and the kept leads that have it become suspects for someone to look at.
+field or the email's domain. A trait that known test records have far more often than other leads
+becomes a proposed rule, and the kept leads that have it become suspects for someone to look at.
 """
 
 from __future__ import annotations
@@ -13,23 +13,28 @@ from pyspark.sql import functions as F
 from leadflow.functions.leads import is_set, source_label
 from leadflow.functions.numbers import or_zero
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
-from leadflow.operators.skew import skew_join
-from leadflow.sources.scratch import checkpoint
+from leadflow.functions.rows import one_row_each
+from leadflow.scale.skew import skew_join
+from leadflow.storage.scratch import checkpoint
 
 # Three standard errors: among a million traits few pass by luck, and none seen only a few times.
 _CONFIDENCE_Z = 3.0
 
+# A trait must raise the odds of being a test record by an order of magnitude.
+_MIN_SCORE = 10.0
+
 # A call answered for this long was a real conversation, which speaks against a test.
 _CONVERSATION_SECONDS = 60
 
 
 def propose_qa_rules(
-    raw: DataFrame, rules: QaRules = DEFAULT_RULES, min_score: float = 0.5
+    raw: DataFrame, rules: QaRules = DEFAULT_RULES, min_score: float = _MIN_SCORE
 ) -> DataFrame:
     """Traits that mark test records, with the `test_records` and `kept_leads` that have them.
 
-    `score` is a cautious estimate (the Wilson lower bound) of the share of test records among
-    the leads with the trait. Traits that would catch nothing new are left out.
+    `score` is a cautious estimate of how many times the trait multiplies the odds of being a
+    known test record. The plain share would not do: the more tests of a kind the filter misses,
+    the lower it gets. Traits that would catch nothing new are left out.
     """
     counts = (
         _traits(raw, rules)
@@ -40,12 +45,17 @@ def propose_qa_rules(
         )
     )
     tests, kept = F.col("test_records"), F.col("kept_leads")
-    scored = counts.withColumn("score", _wilson_lower_bound(tests, tests + kept))
+    share = _wilson_lower_bound(tests, tests + kept)
+    base_odds = raw.agg(F.try_divide(F.count_if(rules.is_marked()), F.count_if(rules.is_clean())))
+    scored = counts.withColumn("score", F.try_divide(share / (1 - share), base_odds.scalar()))
     return scored.where((F.col("score") >= min_score) & (kept > 0))
 
 
 def suspected_test_leads(
-    raw: DataFrame, touches: DataFrame, rules: QaRules = DEFAULT_RULES, min_score: float = 0.5
+    raw: DataFrame,
+    touches: DataFrame,
+    rules: QaRules = DEFAULT_RULES,
+    min_score: float = _MIN_SCORE,
 ) -> DataFrame:
     """The kept leads that match a proposed rule, each with its strongest one.
 
@@ -61,9 +71,9 @@ def suspected_test_leads(
         .agg(strongest.alias("strongest"), F.count("*").alias("matching_rules"))
     )
     talked = (F.col("outcome") == "answered") & (F.col("duration_s") >= _CONVERSATION_SECONDS)
-    calls = touches.where(talked).groupBy("lead_id").agg(F.count_distinct("touch_id").alias("calls"))
-    conversations = or_zero("calls")
-    return suspects.join(calls, "lead_id", "left").select(
+    calls = touches.where(talked).select("lead_id", "touch_id").distinct().groupBy("lead_id")
+    conversations = or_zero("count")
+    return suspects.join(calls.count(), "lead_id", "left").select(
         "lead_id",
         "fuente",
         "strongest.*",
@@ -78,35 +88,35 @@ def _traits(raw: DataFrame, rules: QaRules) -> DataFrame:
     email = F.lower(F.trim("customer_email"))
     address = F.when(email.contains("@"), email)
     domain = F.substring_index(address, "@", -1)
-    single = {
-        "source is": F.col("source"),
-        "email domain is": domain,
-        "email domain starts with": F.substring_index(domain, ".", 1),
-        "email name looks like": _shape(F.substring_index(address, "@", 1)),
-        "contact key has digits": F.length(F.regexp_replace("contact_key", "[^0-9]+", "")),
+    key_digits = F.length(F.regexp_replace("contact_key", "[^0-9]+", ""))
+    values = {
+        "source is": F.array("source"),
+        "name has word": _words("customer_name"),
+        "phone has word": _words("customer_phone"),
+        "email domain is": F.array(domain),
+        "email domain starts with": F.array(F.substring_index(domain, ".", 1)),
+        "email name looks like": F.array(_shape(F.substring_index(address, "@", 1))),
+        "contact key has digits": F.array(key_digits.cast("string")),
+    }
+    lead = {
+        "lead_id": F.col("lead_id"),
+        "is_test": rules.is_marked(),
+        "fuente": source_label(),
+        "won": is_set("odoo_won"),
     }
-    traits = F.concat(
-        F.array(*(_rule(label, value) for label, value in single.items())),
-        _word_rules("name has word", "customer_name"),
-        _word_rules("phone has word", "customer_phone"),
+    kinds = one_row_each({"kind": kind, "values": found} for kind, found in values.items())
+    return (
+        raw.where(rules.is_clean() | rules.is_marked())
+        .withColumns(lead)
+        .select(*lead, kinds)
+        .select(*lead, "kind", F.explode("values").alias("value"))
+        .where(F.col("value").isNotNull())
+        .select(*lead, F.concat_ws(": ", "kind", "value").alias("proposed_rule"))
     )
-    labelled = raw.withColumn("is_test", rules.is_marked()).where(F.col("is_test") | rules.is_clean())
-    return labelled.select(
-        "lead_id",
-        "is_test",
-        source_label().alias("fuente"),
-        is_set("odoo_won").alias("won"),
-        F.explode(traits).alias("proposed_rule"),
-    ).where(F.col("proposed_rule").isNotNull())
-
-
-def _rule(label: str, value: Column) -> Column:
-    return F.concat(F.lit(f"{label}: "), value.cast("string"))
 
 
-def _word_rules(label: str, column: str) -> Column:
-    words = F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(r"\p{L}+"), 0))
-    return F.coalesce(F.transform(words, lambda word: _rule(label, word)), F.array())
+def _words(column: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(r"\p{L}+"), 0))
 
 
 def _shape(text: Column) -> Column:

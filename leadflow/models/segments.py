@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.concurrency import side_by_side
 from leadflow.functions.numbers import or_zero
-from leadflow.sources.scratch import checkpoint
+from leadflow.storage.scratch import checkpoint
 
 
 def segment_leads(leads: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:
@@ -24,12 +24,13 @@ def segment_leads(leads: DataFrame, segments: int = 5, restarts: int = 3) -> Dat
     described = leads.select("lead_id", *_engagement())
     names = described.columns[1:]
     profiles = checkpoint(described.groupBy(*names).count())
-    if profiles.isEmpty():
+    k = profiles.limit(segments).count()
+    if k < 2:
         return described.select("lead_id", F.lit(0).alias("segment"))
 
     features = array_to_vector(F.array(*_standardized(profiles, names)))
     points = profiles.select(features.alias("features"), "count")
-    starts = (KMeans(k=segments, seed=seed, weightCol="count", tol=0.01) for seed in range(restarts))
+    starts = (KMeans(k=k, seed=seed, weightCol="count", tol=0.01) for seed in range(restarts))
     models = side_by_side(leads.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(described.withColumn("features", features))

@@ -13,9 +13,9 @@ from leadflow.functions.numbers import or_zero
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 from leadflow.functions.rows import one_row_each
 from leadflow.operators.history import lead_timelines
-from leadflow.operators.ordered import Previous, RunningSum
-from leadflow.operators.skew import skew_join
-from leadflow.sources.scratch import checkpoint
+from leadflow.scale.ordered import Previous, RunningSum
+from leadflow.scale.skew import skew_join
+from leadflow.storage.scratch import checkpoint
 
 # The chain's states. The prefix keeps a stage that is called "won" apart from the ending.
 WON = "won"
@@ -122,7 +122,7 @@ def _exits(moves: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _bypass(moves: DataFrame, states: DataFrame, exits: DataFrame) -> DataFrame:
-    """Send moves into `states` straight on to their exits. Loops only delay, so they are dropped."""
+    """Send moves into `states` straight on to their exits. Loops only delay, and are dropped."""
     staying = skew_join(moves, states.toDF("origin"), ["origin"], "left_anti", spread_by=["target"])
     onward = exits.withColumnRenamed("state", "target")
     return (

@@ -11,7 +11,7 @@ from leadflow.functions.measures import total, totals
 from leadflow.functions.numbers import or_zero
 from leadflow.functions.times import date_literal
 from leadflow.operators.trends import source_series
-from leadflow.sources.scratch import checkpoint
+from leadflow.storage.scratch import checkpoint
 
 _HISTORY = timedelta(weeks=26)
 

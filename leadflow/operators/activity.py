@@ -8,16 +8,23 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.clock import DEFAULT_ZONE, ReportClock
-from leadflow.functions.events import TOUCH_ORDER, is_answered_call, is_call, is_chat, touch_order
+from leadflow.functions.events import (
+    TOUCH_ORDER,
+    has_lead_and_time,
+    is_answered_call,
+    is_call,
+    is_chat,
+    touch_order,
+)
 from leadflow.functions.leads import UNASSIGNED
 from leadflow.functions.measures import total, totals
 from leadflow.functions.numbers import or_zero
 from leadflow.functions.times import duration_band, local_date, utc_literal
-from leadflow.operators.skew import skew_join
+from leadflow.scale.skew import skew_join
 
 _WAIT_BANDS = {
     "under_15m": timedelta(minutes=15),
@@ -43,7 +50,7 @@ def agent_daily_activity(
         "talk_seconds": F.when(is_answered_call(), F.col("duration_s")),
     }
     distinct = (
-        touches.where(F.col("occurred_at").isNotNull())
+        touches.where(has_lead_and_time())
         .select(
             "touch_id",
             "lead_id",
@@ -73,8 +80,9 @@ def with_first_call_wait(
     without a call.
     """
     called_at, contacted_at = F.col("occurred_at"), F.col("first_contact_at")
-    in_time = called_at.isNotNull() if until is None else called_at <= utc_literal(until)
-    calls = touches.where(is_call() & in_time & F.col("lead_id").isNotNull())
+    calls = touches.where(is_call() & has_lead_and_time())
+    if until is not None:
+        calls = calls.where(called_at <= utc_literal(until))
     contacted = leads.where(contacted_at.isNotNull())
     waits = (
         skew_join(
@@ -142,8 +150,8 @@ def call_attempt_yield(touches: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def _call_series(touches: DataFrame) -> DataFrame:
-    """Per lead: the `length` of its calls up to the first answer, and whether one was `answered`."""
-    calls = touches.where(is_call() & F.col("occurred_at").isNotNull() & F.col("lead_id").isNotNull())
+    """Per lead: how many calls it got up to its first answer, and whether it ever answered."""
+    calls = touches.where(is_call() & has_lead_and_time())
     answers = calls.where(is_answered_call()).groupBy("lead_id")
     first_answers = answers.agg(F.min(touch_order()).alias("first_answer"))
     distinct = calls.select("lead_id", *TOUCH_ORDER).distinct()

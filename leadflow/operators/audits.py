@@ -15,8 +15,8 @@ from leadflow.functions.rows import one_row_each, record
 from leadflow.functions.text import ascii_lower, comparable
 from leadflow.functions.times import utc_literal
 from leadflow.operators.history import last_changes
-from leadflow.operators.skew import skew_join
-from leadflow.sources.schemas import LEAD_COLUMNS, PRIVATE_COLUMNS, PUBLISHED_COLUMNS
+from leadflow.scale.skew import skew_join
+from leadflow.schemas import LEAD_COLUMNS, PRIVATE_COLUMNS, PUBLISHED_COLUMNS
 
 # A shorter private value, such as a first name, turns up in other text by chance.
 _MIN_LEAK_LENGTH = 7

@@ -7,12 +7,10 @@ their input `facts`, and take a restored rollup (see `rollup`) just as well.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadflow.clock import DEFAULT_ZONE
-from leadflow.functions.leads import arrival_date, flow_path, funnel_status, is_set, source_label
+from leadflow.functions.leads import flow_path, funnel_status, normalized_columns
 from leadflow.functions.measures import lead_measures
-from leadflow.functions.numbers import or_zero
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 
 
@@ -22,22 +20,8 @@ def exclude_test_leads(raw: DataFrame, rules: QaRules = DEFAULT_RULES) -> DataFr
 
 
 def normalize_leads(leads: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Add the local arrival date `d` and the report's defaults for missing values.
-
-    These are the source `fuente`, the chat and call counters `cc` and `oc`, the sign of the call
-    counter `call_sign`, and whether the AI agent answered, `ai`.
-    """
-    calls = or_zero("outbound_call_count")
-    return leads.withColumns(
-        {
-            "d": arrival_date(zone),
-            "fuente": source_label(),
-            "cc": or_zero("conversation_count"),
-            "oc": calls,
-            "call_sign": F.signum(calls).cast("int"),
-            "ai": is_set("ai_handled"),
-        }
-    )
+    """Add the local arrival date, and the source, counters and AI flag with their defaults."""
+    return leads.withColumns(normalized_columns(zone))
 
 
 def measure_leads(leads: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from leadflow.clock import ReportClock
 from leadflow.functions.measures import total
 from leadflow.functions.periods import FLOW_DAYS
+from leadflow.functions.reuse import built_once
 from leadflow.functions.rows import one_row_each
 from leadflow.operators.cleaning import classify_flow
 from leadflow.operators.funnel import rank_sources
 from leadflow.operators.periods import trailing_days
-from leadflow.sources.schemas import FLOW_COUNTS
+from leadflow.schemas import FLOW_COUNTS
 
 
 class _Edge(NamedTuple):
@@ -76,11 +77,7 @@ def flow_matrix(facts: DataFrame, clock: ReportClock, days: int = FLOW_DAYS) ->
         .agg(total("leads").alias("leads"))
         .withColumn("path", F.array(F.lit(_ROOT), *steps))
     )
-    weights = (
-        total("leads", F.array_contains("path", src) & F.array_contains("path", dst)).alias(name)
-        for name, (src, dst) in _EDGES.items()
-    )
-    return paths.groupBy("fuente").agg(total("leads").alias("total"), *weights)
+    return paths.groupBy("fuente").agg(total("leads").alias("total"), *map(_weight, _EDGES))
 
 
 def source_flow_matrix(facts: DataFrame, clock: ReportClock, days: int = FLOW_DAYS) -> DataFrame:
@@ -98,10 +95,9 @@ def flow_totals(matrix: DataFrame) -> DataFrame:
 def flow_nodes(matrix: DataFrame) -> DataFrame:
     """The nodes to draw for each matrix row. Columns other than the counts are passed on."""
     names = {_ROOT: F.col("fuente"), **_NODE_NAMES}
-    nodes = one_row_each(
-        {"node": node, "name": names[node], "value": value} for node, value in _node_values().items()
-    )
-    return _drawn(matrix, nodes)
+    values = _node_values()
+    nodes = ({"node": node, "name": name, "value": values[node]} for node, name in names.items())
+    return _drawn(matrix, one_row_each(nodes))
 
 
 def flow_edges(matrix: DataFrame) -> DataFrame:
@@ -117,6 +113,13 @@ def flow_edges(matrix: DataFrame) -> DataFrame:
     return _drawn(matrix, edges)
 
 
+@built_once
+def _weight(edge: str) -> Column:
+    src, dst = _EDGES[edge]
+    return total("leads", F.array_contains("path", src) & F.array_contains("path", dst)).alias(edge)
+
+
+@built_once
 def _node_values() -> dict[str, Column]:
     """The root holds all of a source's leads, and every other node what flows into it."""
     inflows = {

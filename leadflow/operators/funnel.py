@@ -15,8 +15,8 @@ from leadflow.functions.leads import HOT, VERY_HOT, is_abandoned, is_active, is_
 from leadflow.functions.measures import FUNNEL_MEASURES, HOT_MEASURES, total, totals
 from leadflow.functions.rows import one_row_each
 from leadflow.functions.times import date_literal
-from leadflow.operators.ordered import GroupSum, OrderedGroups, number_rows
-from leadflow.sources.scratch import checkpoint
+from leadflow.scale.ordered import GroupSum, OrderedGroups, number_rows
+from leadflow.storage.scratch import checkpoint
 
 _OUTCOMES = ("ventas", "abandono", "ganados")
 

@@ -24,9 +24,9 @@ from leadflow.functions.measures import FUNNEL_MEASURES, STATUS_MEASURES, lead_m
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 from leadflow.functions.rows import record
 from leadflow.functions.times import SECONDS_PER_HOUR, in_seconds, local_date, utc_literal
-from leadflow.operators.ordered import Following, OrderedGroups, Previous, RunningSum, exact_median
 from leadflow.operators.runs import first_seen_by, steps_between_runs, totals_at_runs
-from leadflow.sources.scratch import checkpoint
+from leadflow.scale.ordered import Following, OrderedGroups, Previous, RunningSum, exact_median
+from leadflow.storage.scratch import checkpoint
 
 _STATUS_COLUMNS = ("disposition", "was_handed_off", "odoo_stage", "odoo_won", "odoo_salesperson")
 

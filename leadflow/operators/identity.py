@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.measures import total
 from leadflow.functions.text import comparable
-from leadflow.operators.components import connected_components
-from leadflow.operators.skew import skew_join
-from leadflow.sources.scratch import checkpoint
+from leadflow.scale.components import connected_components
+from leadflow.scale.skew import skew_join
+from leadflow.storage.scratch import checkpoint
 
 # Anything shorter is a placeholder or an extension rather than a phone number.
 _MIN_NUMBER_LENGTH = 7
 
+# At most 100,000 numbers agree outside a stretch of this many digits.
+_STRETCH = 5
+
 
 def contact_points(leads: DataFrame) -> DataFrame:
     """Each lead's `contact` values: its phone and key reduced to digits, and its email address."""
@@ -44,7 +47,7 @@ def linked_leads(leads: DataFrame) -> DataFrame:
 
 
 def duplicate_lead_clusters(leads: DataFrame) -> DataFrame:
-    """For every lead, its person and how many leads that person has, through chains of any length."""
+    """Every lead's person, through chains of any length, and how many leads that person has."""
     linked = linked_leads(leads)
     sizes = linked.groupBy("person_id").agg(F.count("*").alias("person_leads"))
     sized = skew_join(linked, sizes, ["person_id"], spread_by=["lead_id"])
@@ -87,7 +90,9 @@ def mistyped_contact_pairs(leads: DataFrame) -> DataFrame:
     keys are found among distinct spellings and then joined back to the leads that use them.
     """
     keyed = leads.select(
-        "lead_id", comparable(F.col("customer_name")).alias("name"), F.col("contact_key").alias("key")
+        "lead_id",
+        comparable(F.col("customer_name")).alias("name"),
+        F.col("contact_key").alias("key"),
     ).where((F.col("name") != "") & (F.length("key") >= _MIN_NUMBER_LENGTH))
     one_side = checkpoint(
         skew_join(keyed, _near_keys(keyed), ["name", "key"], spread_by=["lead_id"]).select(
@@ -106,18 +111,32 @@ def _near_keys(keyed: DataFrame) -> DataFrame:
     """For each name, a `key`, a `rarer_key` one character away, and the place `differs_at`.
 
     Two keys differ at just one place if they are equal once that place is cut out. A group of
-    such keys is no larger than the alphabet, and each pair in it is a match. The commoner key
-    comes first so that a hot spelling is always on the salted side of the later joins.
+    such keys is no larger than the alphabet, and each pair in it is a match. To shuffle a key a
+    few times instead of once per character, whole stretches are cut out first; only keys that
+    then have company are tried place by place, without a further shuffle.
+
+    The commoner key comes first, so that a hot spelling is on the salted side of later joins.
     """
-    places = (
+    length = F.length("key")
+    starts = F.sequence(F.lit(1), length, F.lit(_STRETCH))
+    accompanied = (
         keyed.groupBy("name", "key")
         .count()
-        .withColumn("differs_at", F.explode(F.sequence(F.lit(1), F.length("key"))))
+        .withColumn("start", F.explode(starts))
+        .withColumn("block", F.xxhash64(*_without("start", _STRETCH)))
+        .withColumn("in_block", F.count("*").over(Window.partitionBy("block")))
+        .where(F.col("in_block") > 1)
     )
-    group = F.col("name"), F.col("differs_at"), F.overlay("key", F.lit(""), "differs_at", 1)
-    # Leading with the hash lets the sort compare numbers instead of names that begin alike.
-    rarer_first = Window.partitionBy(F.xxhash64(*group), *group).orderBy("count", "key")
+    places = F.sequence("start", F.least(F.col("start") + _STRETCH - 1, length))
+    rarer_first = Window.partitionBy("block", *_without("differs_at", 1)).orderBy("count", "key")
     rarer = F.collect_list("key").over(rarer_first.rowsBetween(Window.unboundedPreceding, -1))
-    return places.withColumn("rarer", rarer).select(
-        "name", "key", "differs_at", F.explode("rarer").alias("rarer_key")
+    return (
+        accompanied.withColumn("differs_at", F.explode(places))
+        .withColumn("rarer", rarer)
+        .select("name", "key", "differs_at", F.explode("rarer").alias("rarer_key"))
     )
+
+
+def _without(place: str, width: int) -> list[Column]:
+    """What identifies a spelling once `width` characters are cut from its key at `place`."""
+    return [F.col("name"), F.length("key"), F.col(place), F.overlay("key", F.lit(""), place, width)]

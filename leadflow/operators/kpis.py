@@ -87,7 +87,8 @@ def month_over_month(facts: DataFrame, clock: ReportClock) -> DataFrame:
 
 def prior_month_to_date(facts: DataFrame, clock: ReportClock) -> DataFrame:
     """One row: the leads that had arrived by this day of the previous month."""
-    return headline_kpis(facts, clock).select(period_figures("pm_mtd")["leads"].alias("pm_mtd_leads"))
+    leads = period_figures("pm_mtd")["leads"]
+    return headline_kpis(facts, clock).select(leads.alias("pm_mtd_leads"))
 
 
 def source_period_comparison(facts: DataFrame, clock: ReportClock) -> DataFrame:

@@ -13,7 +13,7 @@ from leadflow.functions.periods import FLOW_DAYS, TREND_DAYS
 from leadflow.functions.rows import one_row_each
 from leadflow.functions.times import in_seconds, local_date
 from leadflow.operators.activity import with_first_call_wait
-from leadflow.sources.schemas import PRIVATE_COLUMNS
+from leadflow.schemas import PRIVATE_COLUMNS
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _HLL_PRECISION = 14

@@ -7,8 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
 
 from leadflow.clock import ReportClock
+from leadflow.concurrency import side_by_side
 from leadflow.functions.leads import PAID_SOURCE
 from leadflow.functions.measures import FUNNEL_MEASURES, HOT_MEASURES, total, totals
 from leadflow.functions.numbers import money_per, or_zero, percent_of_leads
@@ -24,8 +26,8 @@ from leadflow.operators.rollup import lead_rollup, rollup_facts
 from leadflow.operators.spend import cost_per_lead
 from leadflow.operators.trends import daily_trend
 from leadflow.operators.worklists import new_leads_today, recent_handoffs
-from leadflow.sources.schemas import REPORT
-from leadflow.sources.scratch import checkpoint
+from leadflow.schemas import REPORT
+from leadflow.storage.scratch import checkpoint
 
 
 def report_snapshot(
@@ -38,31 +40,21 @@ def report_snapshot(
     taken from one rollup, and only the two work lists read the leads again.
     """
     facts = rollup_facts(checkpoint(lead_rollup(leads)))
-    as_of = date_literal(clock.today)
-    headline = {
-        "generado_en": F.lit(clock.stamp),
-        **date_labels(as_of),
-        **{name: record(period_figures(name)) for name in ("hoy", "ayer", "mtd", "pm_full")},
-        "pm_mtd_leads": period_figures("pm_mtd")["leads"],
-        "sankey_periodo": flow_period_label(as_of),
-    }
-    funnel = {"funnel": F.struct(*FUNNEL_MEASURES), "hot": F.struct(*HOT_MEASURES)}
-    cost = cost_per_lead(
-        resolved.where(F.col("source") == paid_source), facts.withColumn("source", F.col("fuente"))
+    # Numbering a list begins with measuring it, so the sections are planned side by side.
+    sections = side_by_side(
+        leads.sparkSession,
+        [
+            lambda: _list_entries(source_breakdown(facts, clock), "fuentes"),
+            lambda: _list_entries(source_flow_matrix(facts, clock), "sankey"),
+            lambda: _list_entries(new_leads_today(leads, clock), "detalle_nuevos"),
+            lambda: _list_entries(recent_handoffs(leads, clock.zone), "detalle_ventas"),
+            lambda: _trend_entries(facts, clock),
+            lambda: _headline_entries(facts, clock),
+            lambda: _funnel_entries(facts),
+            lambda: _spend_entry(facts, resolved.where(F.col("source") == paid_source)),
+        ],
     )
-    # One row per calendar day is few enough to number in one task.
-    days = daily_trend(facts, clock).withColumn("position", F.row_number().over(Window.orderBy("d")))
-    parts = (
-        _single_entries(headline_kpis(facts, clock), headline),
-        _single_entries(funnel_totals(facts), funnel),
-        _single_entries(cost, {"meta": F.struct(*REPORT["meta"].dataType.names)}),
-        _list_entries(source_breakdown(facts, clock), "fuentes"),
-        _list_entries(days, "daily"),
-        _list_entries(source_flow_matrix(facts, clock), "sankey"),
-        _list_entries(new_leads_today(leads, clock), "detalle_nuevos"),
-        _list_entries(recent_handoffs(leads, clock.zone), "detalle_ventas"),
-    )
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, sections)
 
 
 def snapshot_values(entries: DataFrame) -> DataFrame:
@@ -72,20 +64,19 @@ def snapshot_values(entries: DataFrame) -> DataFrame:
     text and booleans to `text_value`.
     """
     text = F.col("json")
-    keyed = F.when(text.startswith("{"), text).otherwise(F.format_string('{"":%s}', text))
+    keyed = F.when(text.startswith("{"), text).otherwise(F.concat(F.lit('{"":'), text, F.lit("}")))
     values = entries.select(
         "section",
         "position",
-        F.explode(F.from_json(keyed, "map<string, variant>")).alias("field", "value"),
+        F.explode(F.from_json(keyed, "map<string, string>")).alias("field", "value"),
     )
-    value = F.col("value")
-    is_text = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    is_number = F.concat_ws(".", "section", "field").isin(_numeric_fields())
     return values.select(
         "section",
         "position",
         "field",
-        F.when(is_text, value.try_cast("string")).alias("text_value"),
-        F.when(~is_text, value.try_cast("double")).alias("number_value"),
+        F.when(~is_number, F.col("value")).alias("text_value"),
+        F.when(is_number, F.col("value").cast("double")).alias("number_value"),
     )
 
 
@@ -117,6 +108,46 @@ def key_findings(
     )
 
 
+def _headline_entries(facts: DataFrame, clock: ReportClock) -> DataFrame:
+    as_of = date_literal(clock.today)
+    sections = {
+        "generado_en": F.lit(clock.stamp),
+        **date_labels(as_of),
+        **{name: record(period_figures(name)) for name in ("hoy", "ayer", "mtd", "pm_full")},
+        "pm_mtd_leads": period_figures("pm_mtd")["leads"],
+        "sankey_periodo": flow_period_label(as_of),
+    }
+    return _single_entries(headline_kpis(facts, clock), sections)
+
+
+def _funnel_entries(facts: DataFrame) -> DataFrame:
+    sections = {"funnel": F.struct(*FUNNEL_MEASURES), "hot": F.struct(*HOT_MEASURES)}
+    return _single_entries(funnel_totals(facts), sections)
+
+
+def _trend_entries(facts: DataFrame, clock: ReportClock) -> DataFrame:
+    # One row per calendar day is few enough to number in one task.
+    position = F.row_number().over(Window.orderBy("d"))
+    return _list_entries(daily_trend(facts, clock).withColumn("position", position), "daily")
+
+
+def _spend_entry(facts: DataFrame, resolved: DataFrame) -> DataFrame:
+    cost = cost_per_lead(resolved, facts.withColumn("source", F.col("fuente")))
+    return _single_entries(cost, {"meta": F.struct(*REPORT["meta"].dataType.names)})
+
+
+def _numeric_fields() -> list[str]:
+    """`section.field` for each number in the report."""
+    paths = []
+    for section in REPORT:
+        kind = section.dataType
+        entry = kind.elementType if isinstance(kind, ArrayType) else kind
+        fields = entry if isinstance(entry, StructType) else [StructField("", entry)]
+        numbers = (field for field in fields if isinstance(field.dataType, NumericType))
+        paths += [f"{section.name}.{field.name}" for field in numbers]
+    return paths
+
+
 def _single_entries(one_row: DataFrame, sections: Mapping[str, Column]) -> DataFrame:
     return one_row.select(
         one_row_each(

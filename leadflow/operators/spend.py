@@ -12,8 +12,8 @@ from leadflow.functions.measures import total, totals
 from leadflow.functions.numbers import MONEY, money_per, or_zero
 from leadflow.functions.periods import DATE_LABEL
 from leadflow.functions.times import local_date, utc_literal
-from leadflow.operators.runs import first_seen_by, steps_between_runs, totals_at_runs
-from leadflow.operators.skew import skew_join
+from leadflow.operators.runs import RUN_NUMBER, first_seen_by, steps_between_runs, totals_at_runs
+from leadflow.scale.skew import skew_join
 from leadflow.sources.spend_replies import with_live_spend
 
 # A campaign's replies supersede each other in this order.
@@ -108,14 +108,12 @@ def cost_per_lead_history(
     spend_steps = steps_between_runs(
         first_seen_by(readings, "fetched_at", runs), ["campaign_id"], REPLY_ORDER, ["live_spend"]
     )
-    arrivals = leads.select("source", "first_contact_at", "leads")
-    steps = (
-        spend_steps.join(paid, "campaign_id")
-        .unionByName(first_seen_by(arrivals, "first_contact_at", runs), allowMissingColumns=True)
-        .unionByName(sources, allowMissingColumns=True)
+    arrivals = first_seen_by(leads.select("source", "first_contact_at"), "first_contact_at", runs)
+    lead_steps = arrivals.groupBy("source", RUN_NUMBER).agg(F.count("*").alias("leads"))
+    steps = spend_steps.join(paid, "campaign_id").unionByName(
+        sources.join(lead_steps, "source", "left"), allowMissingColumns=True
     )
-    known = totals_at_runs(steps, runs, ["source"], ["live_spend", "leads"])
-    return known.join(sources, "source", "left_semi").select(
+    return totals_at_runs(steps, runs, ["source"], ["live_spend", "leads"]).select(
         "run_id",
         "source",
         F.col("live_spend").alias("spend"),

@@ -19,8 +19,8 @@ from leadflow.functions.leads import (
 )
 from leadflow.functions.measures import total
 from leadflow.functions.times import duration_band, utc_literal
-from leadflow.operators.ordered import number_rows
 from leadflow.operators.periods import arrived_between
+from leadflow.scale.ordered import number_rows
 
 HANDOFF_LIST_LENGTH = 80
 WORKLIST_LENGTH = 20

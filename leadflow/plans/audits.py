@@ -8,8 +8,8 @@ from leadflow.clock import ReportClock
 from leadflow.jobs import quality
 from leadflow.operators import audits
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads
-from leadflow.sources.scratch import new_folder
 from leadflow.sources.tables import read_table
+from leadflow.storage.scratch import new_folder
 
 
 def test_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:

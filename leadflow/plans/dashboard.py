@@ -9,8 +9,8 @@ from leadflow.jobs import dashboard as jobs
 from leadflow.operators import dashboard, flow
 from leadflow.plans.inputs import DEFAULT_CLOCK
 from leadflow.sources.published_reports import parse_reports, usable_reports
-from leadflow.sources.scratch import new_folder
 from leadflow.sources.tables import read_table
+from leadflow.storage.scratch import new_folder
 
 
 def build_dashboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from leadflow.clock import ReportClock
 from leadflow.jobs import incremental, quality
 from leadflow.operators import history
 from leadflow.plans.inputs import DEFAULT_CLOCK
-from leadflow.sources.scratch import new_folder
 from leadflow.sources.tables import read_table
+from leadflow.storage.scratch import new_folder
 
 
 def merge_lead_changes(

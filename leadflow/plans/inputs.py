@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflow.clock import ReportClock
 from leadflow.operators.cleaning import prepare_leads
 from leadflow.operators.spend import resolve_spend
-from leadflow.sources.files import child
 from leadflow.sources.lead_source import LeadSource
 from leadflow.sources.tables import read_table
+from leadflow.storage.files import child
 
 # The report time of a query that is given no other. It is fixed so that results can be repeated.
 DEFAULT_CLOCK = ReportClock(datetime(2024, 3, 22, 15))

@@ -9,8 +9,8 @@ from leadflow.functions.periods import FLOW_DAYS, TREND_DAYS
 from leadflow.jobs import ingest
 from leadflow.operators import cleaning, periods, worklists
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads, lead_source
-from leadflow.sources.scratch import new_folder
 from leadflow.sources.tables import read_table
+from leadflow.storage.scratch import new_folder
 
 
 def scan_leads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

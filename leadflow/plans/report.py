@@ -11,8 +11,8 @@ from leadflow.operators import flow, funnel, kpis, periods, snapshot, trends, wo
 from leadflow.operators.spend import amounts_as_doubles
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads, lead_source, resolved_spend
 from leadflow.sources import report_file
-from leadflow.sources.scratch import new_folder
 from leadflow.sources.tables import read_table
+from leadflow.storage.scratch import new_folder
 
 
 def refresh_report(

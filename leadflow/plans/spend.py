@@ -8,8 +8,8 @@ from leadflow.clock import ReportClock
 from leadflow.jobs import ingest, report
 from leadflow.operators import spend
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads, resolved_spend
-from leadflow.sources.scratch import new_folder
 from leadflow.sources.tables import read_table
+from leadflow.storage.scratch import new_folder
 
 
 def ingest_spend(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

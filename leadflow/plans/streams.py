@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflow.clock import ReportClock
 from leadflow.operators.spend import amounts_as_doubles
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads
-from leadflow.sources.scratch import new_folder
 from leadflow.sources.tables import read_table, stream_table
+from leadflow.storage.scratch import new_folder
 from leadflow.streaming import leads, spend, touches
 from leadflow.streaming.live_table import LiveTable
 

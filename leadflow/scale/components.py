@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.rows import one_row_each
-from leadflow.operators.skew import rows_per_task, skew_join
-from leadflow.sources.scratch import checkpoint
+from leadflow.scale.skew import rows_per_task, skew_join
+from leadflow.storage.scratch import checkpoint
 
 # An edge is only two numbers, so a task can take several times as many as it takes full rows.
 _EDGES_PER_ROW = 4

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from leadflow.functions.numbers import or_zero
-from leadflow.operators.skew import rows_per_task, size_sample
+from leadflow.scale.skew import rows_per_task, size_sample
 
 # Slices grow once there would be more cuts than this. It bounds the cut points in the plan and
 # the broadcast summaries, of which there are at most two per cut.

@@ -57,7 +57,7 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the repeated right rows")
-    sample, per_task = size_sample(left, [*on, *spread_by], rows_per_task(left.sparkSession))
+    sample, per_task = size_sample(left, spread_by, rows_per_task(left.sparkSession))
     # Both sides hash the key in the left side's types, which the join would not require of them.
     key = F.xxhash64(*(F.col(name).try_cast(left.schema[name].dataType) for name in on))
     sizes = sample.groupBy(key.alias("key")).agg(F.count("*").alias("size"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -16,12 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from leadflow.functions.measures import (
-    DAY_MEASURES,
-    FUNNEL_MEASURES,
-    HOT_MEASURES,
-    MONTH_MEASURES,
-)
+from leadflow.functions.measures import DAY_MEASURES, FUNNEL_MEASURES, HOT_MEASURES, MONTH_MEASURES
 
 _BOOLEAN = BooleanType()
 _DOUBLE = DoubleType()
@@ -145,3 +141,8 @@ REPORT = _struct(
     detalle_ventas=ArrayType(DETAIL),
     meta=_struct(spend=_DOUBLE, updated=_TEXT, leads=_LONG, cpl=_DOUBLE, auto=_BOOLEAN),
 )
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)

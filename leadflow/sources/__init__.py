@@ -1 +1 @@
-"""Reading and writing: declared schemas, input formats, output tables and shared scratch space."""
+"""The formats that come in and go out: lead tables, CSV dumps, spend replies and JSON reports."""

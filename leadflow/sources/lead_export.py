@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegralType, TimestampNTZType
 
 from leadflow.functions.numbers import DECIMAL_NUMBER
+from leadflow.functions.reuse import built_once
 from leadflow.functions.rows import evaluated_once, record
 from leadflow.functions.text import csv_fields, csv_value
 from leadflow.functions.times import instant_as_utc
-from leadflow.sources.schemas import LEAD
+from leadflow.schemas import LEAD
 
 # How a dump writes whole numbers and times, such as `2024-03-01 09:30:00.25-05`.
 _INTEGER = r"[+-]?[0-9]+"
@@ -22,31 +23,19 @@ def parse_export(lines: DataFrame) -> DataFrame:
 
     A valid line gets its typed row as `lead`. Any other gets a `reason` and keeps its `record`.
     """
-    fields, text, typed = F.col("fields"), F.col("text"), F.col("typed")
-    values = {name: csv_value(F.get(fields, index)) for index, name in enumerate(LEAD.names)}
-    converted = {field.name: _typed(text[field.name], field.dataType) for field in LEAD}
+    # Each step is used several times by the next, so none may be folded into it.
     parsed = (
         lines.withColumn("fields", evaluated_once(csv_fields(F.col("record"))))
-        .withColumn("text", evaluated_once(record(values)))
-        .withColumn("typed", evaluated_once(record(converted)))
-    )
-    reason = F.coalesce(
-        F.when(F.coalesce(F.trim("record"), F.lit("")) == "", "blank record"),
-        F.when(F.array_join(fields, ",") != F.col("record"), "stray or unclosed quote"),
-        F.when(F.size(fields) != len(LEAD), "wrong number of fields"),
-        F.when(text["lead_id"] == "lead_id", "header"),
-        F.when(text["lead_id"].isNull(), "missing lead_id"),
-        *(
-            F.when(text[name].isNotNull() & typed[name].isNull(), f"invalid {name}")
-            for name in LEAD.names
-        ),
+        .withColumn("text", evaluated_once(_field_texts()))
+        .withColumn("typed", evaluated_once(_field_values()))
+        .withColumn("reason", _reason())
     )
     valid = F.col("reason").isNull()
-    return parsed.withColumn("reason", reason).select(
+    return parsed.select(
         "line_id",
         "reason",
         F.when(~valid, F.col("record")).alias("record"),
-        F.when(valid, typed).alias("lead"),
+        F.when(valid, F.col("typed")).alias("lead"),
     )
 
 
@@ -70,6 +59,32 @@ def line_outcomes(parsed: DataFrame, kept: DataFrame) -> DataFrame:
     return marked.select("line_id", outcome.alias("outcome"))
 
 
+@built_once
+def _field_texts() -> Column:
+    return record({name: csv_value(F.get("fields", n)) for n, name in enumerate(LEAD.names)})
+
+
+@built_once
+def _field_values() -> Column:
+    return record({field.name: _typed(F.col("text")[field.name], field.dataType) for field in LEAD})
+
+
+@built_once
+def _reason() -> Column:
+    text, typed = F.col("text"), F.col("typed")
+    return F.coalesce(
+        F.when(F.coalesce(F.trim("record"), F.lit("")) == "", "blank record"),
+        F.when(F.array_join("fields", ",") != F.col("record"), "stray or unclosed quote"),
+        F.when(F.size("fields") != len(LEAD), "wrong number of fields"),
+        F.when(text["lead_id"] == "lead_id", "header"),
+        F.when(text["lead_id"].isNull(), "missing lead_id"),
+        *(
+            F.when(text[name].isNotNull() & typed[name].isNull(), f"invalid {name}")
+            for name in LEAD.names
+        ),
+    )
+
+
 def _typed(text: Column, kind: DataType) -> Column:
     """Text as a value of `kind`, or null. Spark's casts alone would accept too much."""
     match kind:

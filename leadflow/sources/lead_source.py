@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from leadflow.functions.times import instant_as_utc
-from leadflow.sources.schemas import LEAD
+from leadflow.schemas import LEAD
 
 LOCATION_SETTING = "LEADFLOW_SOURCE_LOCATION"
 FORMAT_SETTING = "LEADFLOW_SOURCE_FORMAT"

@@ -6,20 +6,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    NumericType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
 from leadflow.functions.numbers import or_zero
+from leadflow.functions.reuse import built_once
 from leadflow.functions.rows import evaluated_once, record
 from leadflow.functions.text import parse_json_object
 from leadflow.functions.times import instant_as_utc
-from leadflow.sources.schemas import REPORT
+from leadflow.schemas import REPORT
 
 # Without these the dashboard cannot be drawn. Older layouts may lack any of the others.
 _REQUIRED_SECTIONS = ("hoy", "ayer", "mtd", "pm_full", "funnel", "fuentes", "daily")
@@ -27,6 +21,9 @@ _REQUIRED_SECTIONS = ("hoy", "ayer", "mtd", "pm_full", "funnel", "fuentes", "dai
 # The dashboard hides its spend cards when this section is absent, so it gets no default.
 _OPTIONAL_SECTION = "meta"
 
+_PARSED = "_parsed"
+_IS_EMPTY = "_is_empty"
+
 
 def read_document_files(spark: SparkSession, location: str, site_id: int = 0) -> DataFrame:
     """One site's JSON files below `location`, in the shape of the `report_documents` table."""
@@ -46,27 +43,18 @@ def parse_reports(documents: DataFrame, sections: Iterable[str] = REPORT.names)
     drawn and `reason` why not; `has_handoff_list` tells an absent list from an empty one. Asking
     for fewer `sections` lets the parser skip over the others.
     """
-    wanted = [REPORT[name] for name in sections]
-    needed = [field for field in REPORT if field in wanted or field.name in _REQUIRED_SECTIONS]
-    report = F.col("_report")
+    wanted = list(sections)
+    needed = StructType([field for field in REPORT if field.name in (*wanted, *_REQUIRED_SECTIONS)])
     parsed = documents.select(
         "*",
-        (or_zero(F.octet_length("body")) == 0).alias("_empty"),
-        evaluated_once(parse_json_object(F.col("body"), StructType(needed))).alias("_report"),
-    )
-    reason = F.coalesce(
-        F.when(F.col("_empty"), "empty body"),
-        F.when(report.isNull(), "not a JSON object"),
-        *(F.when(report[name].isNull(), f"no section {name}") for name in _REQUIRED_SECTIONS),
-    )
-    listed = [report["detalle_ventas"].isNotNull().alias("has_handoff_list")]
-    return parsed.select(
-        *documents.drop("body").columns,
-        reason.isNull().alias("usable"),
-        reason.alias("reason"),
-        *(listed if REPORT["detalle_ventas"] in wanted else ()),
-        *(_section(report, field).alias(field.name) for field in wanted),
+        (or_zero(F.octet_length("body")) == 0).alias(_IS_EMPTY),
+        evaluated_once(parse_json_object(F.col("body"), needed)).alias(_PARSED),
     )
+    columns = {"usable": _reason().isNull(), "reason": _reason()}
+    if "detalle_ventas" in wanted:
+        columns["has_handoff_list"] = F.col(_PARSED)["detalle_ventas"].isNotNull()
+    columns |= {name: _section(name) for name in wanted}
+    return parsed.withColumns(columns).drop("body", _IS_EMPTY, _PARSED)
 
 
 def usable_reports(documents: DataFrame, sections: Iterable[str] = REPORT.names) -> DataFrame:
@@ -74,11 +62,21 @@ def usable_reports(documents: DataFrame, sections: Iterable[str] = REPORT.names)
     return parse_reports(documents, sections).where("usable")
 
 
-def _section(report: Column, field: StructField) -> Column:
-    filled = _with_defaults(report[field.name], field.dataType)
-    if field.name == _OPTIONAL_SECTION:
-        return F.when(report[field.name].isNotNull(), filled)
-    return filled
+@built_once
+def _reason() -> Column:
+    report = F.col(_PARSED)
+    return F.coalesce(
+        F.when(F.col(_IS_EMPTY), "empty body"),
+        F.when(report.isNull(), "not a JSON object"),
+        *(F.when(report[name].isNull(), f"no section {name}") for name in _REQUIRED_SECTIONS),
+    )
+
+
+@built_once
+def _section(name: str) -> Column:
+    published = F.col(_PARSED)[name]
+    filled = _with_defaults(published, REPORT[name].dataType)
+    return F.when(published.isNotNull(), filled) if name == _OPTIONAL_SECTION else filled
 
 
 def _with_defaults(value: Column, kind: DataType) -> Column:

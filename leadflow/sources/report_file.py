@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from leadflow.functions.rows import record
-from leadflow.operators.ordered import Latest, OrderedGroups, RunningSum
-from leadflow.sources.files import Files, child
-from leadflow.sources.schemas import REPORT
-from leadflow.sources.scratch import checkpoint, scratch_folder
+from leadflow.scale.ordered import Latest, OrderedGroups, RunningSum
+from leadflow.schemas import REPORT
+from leadflow.storage.files import Files, child
+from leadflow.storage.scratch import checkpoint, scratch_folder
 
 DOCUMENT_NAME = "report.json"
 
@@ -86,7 +86,8 @@ def _lines(entries: DataFrame) -> DataFrame:
         F.col("json"),
         F.when(position == frame["size"], frame["closing"]).otherwise(","),
     )
-    return entries.withColumn("frame", _frames(sizes)).orderBy("frame.rank", "position").select(text)
+    framed = entries.withColumn("frame", _frames(sizes))
+    return framed.orderBy("frame.rank", "position").select(text)
 
 
 def _frames(sizes: Mapping[str, int]) -> Column:

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from leadflow.sources.files import child
-from leadflow.sources.schemas import TABLES
+from leadflow.schemas import TABLES
+from leadflow.storage.files import child
 
 # A backlog is worked off in micro-batches of at most this size, unless files are counted instead.
 _BYTES_PER_BATCH = 64 * 2**30
@@ -28,8 +27,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source rejects the plain path of a single file, but takes a pattern matching it.
     return reader.parquet(child(data_dir, f"{{{name}}}.parquet"))
-
-
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)

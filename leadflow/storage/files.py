@@ -33,6 +33,11 @@ class Files:
         system, path = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
+    def size(self, location: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
     def touch(self, location: str) -> None:
         """Create an empty file."""
         system, path = self._resolve(location)

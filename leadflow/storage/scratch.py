@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.sources.files import Files, child
+from leadflow.storage.files import Files, child
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +37,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while they are read repeatedly. Lost blocks are recomputed."""
+    try:
+        yield rows.persist() if worthwhile else rows
+    finally:
+        if worthwhile:
+            rows.unpersist()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return child(shared_folder(spark), f"leadflow-{purpose}-{uuid.uuid4().hex}")

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from leadflow.concurrency import side_by_side
-from leadflow.sources.files import child
+from leadflow.storage.files import child
 
 
 def replace_table(

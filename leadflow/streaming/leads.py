@@ -27,9 +27,9 @@ from leadflow.jobs.lead_states import LeadStates, RunningTotals, whole_row
 from leadflow.operators.history import changes_after
 from leadflow.operators.periods import trailing_days
 from leadflow.operators.worklists import HANDOFF_LIST_LENGTH, most_recently_active
-from leadflow.sources.files import child
-from leadflow.sources.schemas import DETAIL
-from leadflow.sources.versioned_table import VersionedTable
+from leadflow.schemas import DETAIL
+from leadflow.storage.files import child
+from leadflow.storage.versioned_table import VersionedTable
 from leadflow.streaming.live_table import LiveTable
 
 
@@ -65,10 +65,13 @@ class SourceFunnel(LiveTable):
         rules: QaRules = DEFAULT_RULES,
     ):
         super().__init__(folder)
-        self._extracted = extracted
+        self._extract, self._extracted = extract, extracted
         groups, measures = {"fuente": source_label()}, FUNNEL_MEASURES + HOT_MEASURES
         self._funnel = RunningTotals(extract.sparkSession, folder, groups, measures, rules)
-        self._funnel.seed(extract)
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self._funnel.seed(self._extract)
+        return super().start(stream, interval)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._funnel.states.narrow(changes_after(stream, self._extracted))
@@ -149,7 +152,6 @@ class HotLeadAlerts(LiveTable):
     """
 
     feed = "lead_changes"
-    reads_batch_once = True
 
     _SCHEMA = (
         "lead_id bigint, threshold int, hot_at timestamp_ntz, odoo_probability double, "

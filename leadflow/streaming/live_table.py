@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.jobs.lead_states import EXTRACT_VERSION
-from leadflow.sources.files import child
-from leadflow.sources.versioned_table import VersionedTable
+from leadflow.storage.files import child
+from leadflow.storage.scratch import cached
+from leadflow.storage.versioned_table import VersionedTable
 
 
 class LiveTable(ABC):
@@ -27,7 +28,6 @@ class LiveTable(ABC):
     """
 
     feed: ClassVar[str]
-    reads_batch_once: ClassVar[bool] = False
 
     def __init__(self, folder: str):
         self._progress_folder = child(folder, "progress")
@@ -62,12 +62,7 @@ class LiveTable(ABC):
         return self.read()
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.reads_batch_once:
-            batch.persist()
-        try:
-            self.update(batch, EXTRACT_VERSION + 1 + batch_id)
-        finally:
-            batch.unpersist()
+        self.update(batch, EXTRACT_VERSION + 1 + batch_id)
 
 
 class Deliveries:
@@ -75,11 +70,11 @@ class Deliveries:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._id = schema.split()[0]
-        self.table = VersionedTable(spark, child(folder, "delivered"), schema, key=())
+        self.table = VersionedTable(spark, child(folder, "delivered"), schema)
 
     def keep_new(self, batch: DataFrame, version: int) -> DataFrame:
         """Record and return one copy of each row that no earlier batch had."""
-        known = self.table.rows_for(batch.select(self._id), version - 1)
-        new = batch.distinct().join(known, self._id, "left_anti")
-        self.table.commit(new, version)
-        return new
+        with cached(batch.distinct(), worthwhile=self.table.exists()) as rows:
+            known = self.table.rows_for(rows.select(self._id), version - 1)
+            self.table.commit(rows.join(known, self._id, "left_anti"), version)
+        return self.table.changes(version)

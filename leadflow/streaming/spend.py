@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import MONEY, or_zero
-from leadflow.operators.skew import skew_join
 from leadflow.operators.spend import REPLY_ORDER
-from leadflow.sources.files import child
+from leadflow.scale.skew import skew_join
 from leadflow.sources.spend_replies import with_live_spend
-from leadflow.sources.versioned_table import VersionedTable
+from leadflow.storage.files import child
+from leadflow.storage.versioned_table import VersionedTable
 from leadflow.streaming.live_table import Deliveries, LiveTable
 
-_REPLY = "reply_id bigint, campaign_id bigint, fetched_at timestamp_ntz, failed boolean"
+_REPLY = f"reply_id bigint, campaign_id bigint, fetched_at timestamp_ntz, spend {MONEY}"
 _CAMPAIGN = (
     f"campaign_id bigint, replies bigint, spend {MONEY}, "
     "last_good struct<fetched_at: timestamp_ntz, reply_id: bigint>, failures_since bigint"
@@ -37,10 +37,8 @@ class CampaignSpend(LiveTable):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        spend = F.col("live_spend")
-        return with_live_spend(stream).select(
-            "campaign_id", *REPLY_ORDER, spend.alias("spend"), spend.isNull().alias("failed")
-        )
+        spend = F.col("live_spend").alias("spend")
+        return with_live_spend(stream).select("campaign_id", *REPLY_ORDER, spend)
 
     def update(self, batch: DataFrame, version: int) -> None:
         place, last_good = F.struct(*REPLY_ORDER), F.col("last_good")
@@ -48,9 +46,9 @@ class CampaignSpend(LiveTable):
             "campaign_id",
             F.lit(1).alias("replies"),
             "spend",
-            F.when(~F.col("failed"), place).alias("last_good"),
+            F.when(F.col("spend").isNotNull(), place).alias("last_good"),
         )
-        stored = self._campaigns.rows_for(batch.select("campaign_id"), version - 1)
+        stored = self._campaigns.rows_for(new.select("campaign_id"), version - 1)
         campaigns = (
             new.unionByName(stored.select(*new.columns))
             .groupBy("campaign_id")
@@ -60,7 +58,7 @@ class CampaignSpend(LiveTable):
                 F.max(last_good).alias("last_good"),
             )
         )
-        failed = self._delivered.table.read(version).where("failed")
+        failed = self._delivered.table.read(version).where(F.col("spend").isNull())
         failures = (
             skew_join(failed, campaigns, ["campaign_id"], spread_by=["reply_id"])
             .where(last_good.isNull() | (place > last_good))

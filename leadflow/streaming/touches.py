@@ -7,17 +7,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.events import is_answered_call, is_call, is_chat
+from leadflow.functions.events import has_lead_and_time, is_answered_call, is_call, is_chat
 from leadflow.functions.measures import totals
 from leadflow.functions.rows import one_row_each
 from leadflow.jobs.lead_states import add_to_totals
 from leadflow.operators.activity import touches_of
-from leadflow.operators.skew import skew_join
-from leadflow.sources.files import child
-from leadflow.sources.scratch import checkpoint
-from leadflow.sources.versioned_table import DELETED, VersionedTable
+from leadflow.scale.skew import skew_join
+from leadflow.storage.files import child
+from leadflow.storage.scratch import cached
+from leadflow.storage.versioned_table import DELETED, VersionedTable
 from leadflow.streaming.live_table import Deliveries, LiveTable
 
+_COUNTED_TOUCH = (
+    "touch_id bigint, lead_id bigint, occurred_at timestamp_ntz, "
+    "touches int, chats int, calls int, answered int"
+)
+
 
 class HourlyActivity(LiveTable):
     """Chats and calls with the prepared `leads`, per UTC hour and lead source."""
@@ -35,11 +40,11 @@ class HourlyActivity(LiveTable):
         super().__init__(folder)
         spark = leads.sparkSession
         self._leads = leads.select("lead_id", "fuente")
-        self._delivered = Deliveries(spark, folder, "touch_id bigint")
+        self._delivered = Deliveries(spark, folder, _COUNTED_TOUCH)
         self._hours = VersionedTable(spark, child(folder, "hours"), self._SCHEMA, self._KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _counted(stream).select("touch_id", "lead_id", "occurred_at", *self._COUNTS)
+        return _counted(stream)
 
     def update(self, batch: DataFrame, version: int) -> None:
         # Summing per lead and hour first leaves the busiest lead one row an hour in the join.
@@ -76,31 +81,35 @@ class ContactSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(folder)
         self._gap = gap
-        self._delivered = Deliveries(spark, folder, "touch_id bigint")
+        self._delivered = Deliveries(spark, folder, _COUNTED_TOUCH)
         self._sessions = VersionedTable(
             spark, child(folder, "sessions"), self._SCHEMA, ["lead_id", "started_at"]
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _counted(stream).select("touch_id", "lead_id", "occurred_at", *self._COUNTS)
+        return _counted(stream)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        new = self._pieces(self._delivered.keep_new(batch, version))
-        stored = self._sessions.rows_for(batch.select("lead_id"), version - 1)
-        spans = self._with_session_start(
-            new.withColumn("is_new", F.lit(True)).unionByName(
-                stored.withColumn("is_new", F.lit(False))
+        new = self._delivered.keep_new(batch, version)
+        stored = self._sessions.rows_for(new.select("lead_id"), version - 1)
+        pieces = self._pieces(new).withColumn("is_new", F.lit(True))
+        spans = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
+
+        # A stored session that now begins earlier also yields a deletion under its old key.
+        start, key = F.col("session_start"), F.col("key")
+        keys = F.array_distinct(F.array(start, F.when(~F.col("is_new"), F.col("started_at"))))
+        changed = (
+            self._with_session_start(spans)
+            .withColumn("key", F.explode(keys))
+            .where(key.isNotNull())
+            .groupBy("lead_id", key.alias("started_at"), (key != start).alias(DELETED))
+            .agg(
+                F.max("ended_at").alias("ended_at"),
+                *totals(self._COUNTS),
+                F.bool_or("is_new").alias("is_new"),
             )
+            .where(F.col("is_new") | F.col(DELETED))
         )
-        merged = spans.groupBy("lead_id", F.col("session_start").alias("started_at")).agg(
-            F.max("ended_at").alias("ended_at"),
-            *totals(self._COUNTS),
-            F.bool_or("is_new").alias("is_new"),
-            F.lit(False).alias(DELETED),
-        )
-        absorbed = spans.where(~F.col("is_new") & (F.col("started_at") != F.col("session_start")))
-        removals = absorbed.select("lead_id", "started_at", F.lit(True).alias(DELETED))
-        changed = merged.where("is_new").unionByName(removals, allowMissingColumns=True)
         self._sessions.commit(changed, version)
 
     def read(self) -> DataFrame:
@@ -148,7 +157,7 @@ class ChatsWithoutCallback(LiveTable):
         super().__init__(folder)
         spark = leads.sparkSession
         self._leads = leads
-        self._clock = VersionedTable(spark, child(folder, "clock"), "newest timestamp_ntz", ())
+        self._clock = VersionedTable(spark, child(folder, "clock"), "newest timestamp_ntz")
         self._chats = VersionedTable(spark, child(folder, "chats"), self._CHATS, ["touch_id"])
         self._call_days = VersionedTable(
             spark, child(folder, "calls"), self._CALL_DAYS, ["lead_id", "day"]
@@ -160,20 +169,11 @@ class ChatsWithoutCallback(LiveTable):
         return timed.select("touch_id", "lead_id", "occurred_at", *kinds)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        newest = self._advance_clock(batch, version)
-        self._remember_calls(batch.where("is_call").dropna(subset=["lead_id"]), version)
-
-        chats = self._chats_to_review(batch, version).withColumns(
-            {
-                "day": F.col("occurred_at").cast("date"),
-                "due_at": F.col("occurred_at") + F.lit(timedelta(days=1)),
-            }
-        )
-        call_days = self._call_days.rows_for(chats.select("lead_id"), version)
-        matched = skew_join(chats, call_days, ["lead_id", "day"], "left", spread_by=["touch_id"])
-        called_back = F.expr("last_call >= occurred_at OR next_day_call <= due_at")
-        verdicts = {DELETED: called_back.eqNullSafe(True), "overdue": F.col("due_at") <= newest}
-        self._chats.commit(matched.withColumns(verdicts), version)
+        with cached(batch):
+            newest = self._advance_clock(batch, version)
+            self._remember_calls(batch.where("is_call AND lead_id IS NOT NULL"), version)
+            with cached(self._chats_to_review(batch, version)) as chats:
+                self._chats.commit(self._judge(chats, newest, version), version)
 
     def read(self) -> DataFrame:
         return self._chats.read().where("overdue").drop("overdue")
@@ -210,11 +210,23 @@ class ChatsWithoutCallback(LiveTable):
         waiting = self._chats.read(version - 1).where(~F.col("overdue"))
         called = self._chats.rows_for(batch.where("is_call").select("lead_id"), version - 1)
         stored = waiting.unionByName(called.where("overdue")).select(columns)
-        return checkpoint(stored.unionByName(new).distinct())
+        return stored.unionByName(new).distinct()
+
+    def _judge(self, chats: DataFrame, newest: Column, version: int) -> DataFrame:
+        """Mark each chat as overdue or not, and as deleted if a call followed in time."""
+        chatted_at = F.col("occurred_at")
+        dated = chats.withColumns(
+            {"day": chatted_at.cast("date"), "due_at": chatted_at + F.lit(timedelta(days=1))}
+        )
+        call_days = self._call_days.rows_for(chats.select("lead_id"), version)
+        matched = skew_join(dated, call_days, ["lead_id", "day"], "left", spread_by=["touch_id"])
+        called_back = F.expr("(last_call >= occurred_at OR next_day_call <= due_at) IS TRUE")
+        return matched.withColumns({DELETED: called_back, "overdue": F.col("due_at") <= newest})
 
 
 def _counted(touches: DataFrame) -> DataFrame:
     """The touches with a lead and a time, and what each adds to the counts."""
     kinds = {"chats": is_chat(), "calls": is_call(), "answered": is_answered_call()}
     counts = {"touches": F.lit(1), **{name: kind.cast("int") for name, kind in kinds.items()}}
-    return touches.where("lead_id IS NOT NULL AND occurred_at IS NOT NULL").withColumns(counts)
+    placed = touches.where(has_lead_and_time())
+    return placed.withColumns(counts).select("touch_id", "lead_id", "occurred_at", *counts)

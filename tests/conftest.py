@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from leadflow.operators.skew import ROWS_PER_TASK_SETTING
+from leadflow.scale.skew import ROWS_PER_TASK_SETTING
 from leadflow.session import build_session
-from tests.support import settings
+from tests.odd_tables import odd_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small input tables full of edge cases."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a handful of rows count as a hot key, and every unhinted join a shuffle."""

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from leadflow import ReportClock
 from leadflow.operators.cleaning import prepare_leads
 from leadflow.plans.sql import load_sql
-from leadflow.sources.schemas import TABLES
+from leadflow.schemas import TABLES
 
 CLOCK = ReportClock(datetime(2024, 3, 22, 15))
 
@@ -79,7 +79,9 @@ def add_file(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add rows to an input table on disk, as a new file."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(arrow_table(name, rows), folder / "_draft")
+    (folder / "_draft").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Iterable[Mapping]) -> str:

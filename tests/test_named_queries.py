@@ -2,17 +2,42 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from leadflow.plans.catalog import named_queries
 from leadflow.plans.sql import has_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of, write_tables
 
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_on_the_sample_tables(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, data_dir, name)
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if has_sql(name):
+        assert_matches_sql(result, empty_dir, name)
+    else:
+        sections_without_leads = 12
+        assert result.count() == (sections_without_leads if name.endswith("_snapshot") else 0)
