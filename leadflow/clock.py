@@ -62,9 +62,10 @@ class ReportClock:
         """The local date that many days before today."""
         return self.today - timedelta(days=days)
 
-    def start_of(self, day: date) -> datetime:
-        """The UTC time at which a local day begins."""
-        return _naive_utc(datetime.combine(day, time.min, ZoneInfo(self.zone)))
+
+def start_of_day(day: date, zone: str) -> datetime:
+    """The UTC time at which a local day begins."""
+    return _naive_utc(datetime.combine(day, time.min, ZoneInfo(zone)))
 
 
 def _naive_utc(moment: datetime) -> datetime:

@@ -39,7 +39,8 @@ def status_measures(leads: Column) -> dict[str, Column]:
 
 def lead_measures(names: Iterable[str] = ALL_MEASURES) -> dict[str, Column]:
     """What one lead adds to each of the named measures."""
-    return {name: _contributions()[name] for name in names}
+    contributions = _contributions()
+    return {name: contributions[name] for name in names}
 
 
 def total(measure: str, where: Column | None = None) -> Column:

@@ -7,6 +7,7 @@ from functools import lru_cache, wraps
 from typing import ParamSpec, TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import SparkSession
 
 _Arguments = ParamSpec("_Arguments")
 _Columns = TypeVar("_Columns")
@@ -26,6 +27,6 @@ def built_once(build: Callable[_Arguments, _Columns]) -> Callable[_Arguments, _C
 
     @wraps(build)
     def columns(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Columns:
-        return remembered(SparkContext._active_spark_context, *args, **kwargs)
+        return remembered(SparkSession.active().sparkContext, *args, **kwargs)
 
     return columns

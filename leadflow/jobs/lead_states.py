@@ -57,11 +57,12 @@ class LeadStates:
     def apply(self, narrowed: DataFrame, version: int) -> None:
         """Store each lead's last change in `narrowed`, if it is newer than the stored one."""
         is_newer = F.col("stored_order").isNull() | (change_order() > F.col("stored_order"))
-        with cached(last_changes(narrowed), worthwhile=self.table.exists()) as latest:
-            stored = self.table.rows_for(latest.select("lead_id"), version - 1).select(
+        with cached(narrowed, worthwhile=self.table.exists()):
+            stored = self.table.rows_for(narrowed.select("lead_id"), version - 1).select(
                 "lead_id", change_order().alias("stored_order"), F.col("state").alias("previous")
             )
-            self.table.commit(latest.join(stored, "lead_id", "left").where(is_newer), version)
+            newer = last_changes(narrowed).join(stored, "lead_id", "left").where(is_newer)
+            self.table.commit(newer, version)
 
     def read(self) -> DataFrame:
         """The leads that have a state: their id, its fields and the change that set it."""

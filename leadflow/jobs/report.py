@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.clock import ReportClock
+from leadflow.clock import DEFAULT_ZONE, ReportClock
 from leadflow.functions.leads import PAID_SOURCE
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 from leadflow.operators.cleaning import exclude_test_leads, measure_leads
@@ -80,7 +80,12 @@ def store_rollup(leads: DataFrame, folder: str) -> DataFrame:
 
 
 def backfill_headline_kpis(
-    facts: DataFrame, dates: DataFrame, folder: str, *, only_missing: bool = False
+    facts: DataFrame,
+    dates: DataFrame,
+    folder: str,
+    zone: str = DEFAULT_ZONE,
+    *,
+    only_missing: bool = False,
 ) -> DataFrame:
     """Write the headline of each `as_of` in `dates` to `headline_kpis`, and return all of it.
 
@@ -94,5 +99,5 @@ def backfill_headline_kpis(
         dates = dates.where(~F.col("as_of").cast("string").isin(days))
     # The rows are tiny, so Spark would give every date's file to the same task.
     writers = spark.sparkContext.defaultParallelism
-    headlines = headline_by_date(facts, dates).repartition(writers)
+    headlines = headline_by_date(facts, dates, zone).repartition(writers)
     return replace_partitions(headlines, folder, "headline_kpis", "as_of")

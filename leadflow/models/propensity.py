@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.clock import DEFAULT_ZONE, ReportClock
+from leadflow.clock import DEFAULT_ZONE, start_of_day
 from leadflow.functions.events import (
     TOUCH_ORDER,
     has_lead_and_time,
@@ -32,7 +32,9 @@ _RIDGE_PENALTY = 0.02
 _EXACT_COUNTS = 8
 
 
-def score_handoff_likelihood(leads: DataFrame, clock: ReportClock, score_from: date) -> DataFrame:
+def score_handoff_likelihood(
+    leads: DataFrame, score_from: date, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Learn from leads who arrived before `score_from` and give the later ones a `score`.
 
     CRM columns are left out on purpose: they are filled in at the handoff and would give it away.
@@ -45,18 +47,18 @@ def score_handoff_likelihood(leads: DataFrame, clock: ReportClock, score_from: d
         "calls": _count_class(F.col("outbound_call_count")),
         "has_phone": F.col("customer_phone") != "",
         "has_email": F.col("customer_email") != "",
-        **_time_of_week(contact, clock.zone),
+        **_time_of_week(contact, zone),
     }
     labelled = leads.withColumn("handed", is_set("was_handed_off"))
-    is_older = contact < utc_literal(clock.start_of(score_from))
+    is_older = contact < utc_literal(start_of_day(score_from, zone))
     scored = _fit_and_score(labelled.where(is_older), labelled.where(~is_older), traits, "handed")
     return scored.select("lead_id", "handed", "score")
 
 
 def predict_call_answer(
-    touches: DataFrame, leads: DataFrame, score_from: datetime, zone: str = DEFAULT_ZONE
+    touches: DataFrame, leads: DataFrame, score_from: date, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """Learn from outbound calls before `score_from` (UTC) and give the later ones a `score`.
+    """Learn from outbound calls before `score_from` and give the later ones a `score`.
 
     A call is described only by what was known when it was dialled.
     """
@@ -73,7 +75,7 @@ def predict_call_answer(
         "lead_age": _duration_class(dialled - F.col("first_contact_at")),
         **_time_of_week(dialled, zone),
     }
-    is_older = dialled < utc_literal(score_from)
+    is_older = dialled < utc_literal(start_of_day(score_from, zone))
     scored = _fit_and_score(calls.where(is_older), calls.where(~is_older), traits, "answered")
     return scored.select("touch_id", "lead_id", "answered", "score")
 

@@ -82,8 +82,8 @@ def _visits(changes: DataFrame, rules: QaRules) -> DataFrame:
         .otherwise(F.concat(F.lit(_STAGE_PREFIX), "odoo_stage"))
     )
     ending = _is_ending("target").cast("int")
-    placed = changes.where(state.isNotNull() & leaves_clean_lead(rules))
-    walks = lead_timelines(placed, state.alias("target")).scan(
+    placed = state.isNotNull() & leaves_clean_lead(rules)
+    walks = lead_timelines(changes, state.alias("target"), keep=placed).scan(
         origin=Previous(F.col("target")), endings=RunningSum(ending)
     )
     until_first_ending = walks.rows.where(F.col("endings") == ending)

@@ -43,10 +43,11 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return last.select("lead_id", "last.*")
 
 
-def lead_timelines(changes: DataFrame, *values: Column | str) -> OrderedGroups:
-    """Each lead's changes in order, once each, reduced to `values`."""
-    distinct = changes.select("lead_id", *CHANGE_ORDER, *values).distinct()
-    return OrderedGroups.of(distinct, ["lead_id"], CHANGE_ORDER)
+def lead_timelines(changes: DataFrame, value: Column, keep: Column | None = None) -> OrderedGroups:
+    """Each lead's changes, or those that meet `keep`: in order, once each, reduced to `value`."""
+    kept = changes if keep is None else changes.where(keep)
+    distinct = kept.select("lead_id", *CHANGE_ORDER, value).distinct()
+    return OrderedGroups.of(distinct, ["lead_id"], CHANGE_ORDER, drawn_from=changes)
 
 
 def lead_status_history(changes: DataFrame) -> DataFrame:
@@ -114,9 +115,8 @@ def restated_daily_figures(
 def stage_moves(changes: DataFrame, rules: QaRules = DEFAULT_RULES) -> DataFrame:
     """One row per move of a clean lead between CRM stages, with the `seconds` it stayed before."""
     stage = F.col("odoo_stage")
-    staged = changes.where(stage.isNotNull() & leaves_clean_lead(rules))
     entries = (
-        lead_timelines(staged, stage)
+        lead_timelines(changes, stage, keep=stage.isNotNull() & leaves_clean_lead(rules))
         .scan(from_stage=Previous(stage))
         .where(~stage.eqNullSafe(F.col("from_stage")))
         .scan(entered_at=Previous(F.col("changed_at")))

@@ -11,10 +11,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.clock import ReportClock
+from leadflow.clock import DEFAULT_ZONE, ReportClock
 from leadflow.functions.measures import DAY_MEASURES, MONTH_MEASURES, total, totals
 from leadflow.functions.numbers import whole_percent
-from leadflow.functions.periods import date_labels, period_tests
+from leadflow.functions.periods import date_labels, period_tests, previous_month_start
 from leadflow.functions.rows import one_row_each
 from leadflow.functions.times import date_literal
 from leadflow.operators.periods import arrived_between, attach_as_of
@@ -49,7 +49,7 @@ _COMPARISONS = {
 def headline_kpis(facts: DataFrame, clock: ReportClock) -> DataFrame:
     """One row with the 21 headline figures and three date labels; zeros without leads."""
     as_of = date_literal(clock.today)
-    recent = arrived_between(facts, clock, clock.previous_month_start, clock.today)
+    recent = arrived_between(facts, clock.zone, clock.previous_month_start, clock.today)
     return recent.agg(*_period_totals(as_of)).withColumns(date_labels(as_of))
 
 
@@ -58,13 +58,16 @@ def daily_totals(facts: DataFrame) -> DataFrame:
     return facts.groupBy("d").agg(*totals(DAY_MEASURES))
 
 
-def headline_by_date(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def headline_by_date(facts: DataFrame, dates: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The headline for each distinct `as_of` in `dates`, over the leads in their present state.
 
-    The leads are reduced to daily totals first, so more dates cost no further pass over them.
+    Only the months that those dates look back on are read, and they are reduced to daily totals
+    first, so more dates cost no further pass over the leads.
     """
     as_of = F.col("as_of")
-    covered = attach_as_of(daily_totals(facts), dates.select(as_of).distinct())
+    first, last = dates.agg(previous_month_start(F.min(as_of)), F.max(as_of)).first()
+    recent = arrived_between(facts, zone, first, last) if first else facts.limit(0)
+    covered = attach_as_of(daily_totals(recent), dates.select(as_of).distinct())
     return covered.groupBy(as_of).agg(*_period_totals(as_of)).withColumns(date_labels(as_of))
 
 
@@ -75,13 +78,13 @@ def period_figures(period: str) -> dict[str, Column]:
 
 def day_over_day(facts: DataFrame, clock: ReportClock) -> DataFrame:
     """Two rows, `hoy` and `ayer`, with the six daily measures."""
-    recent = arrived_between(facts, clock, clock.days_ago(1), clock.today)
+    recent = arrived_between(facts, clock.zone, clock.days_ago(1), clock.today)
     return _row_per_period(recent, clock, ("hoy", "ayer"))
 
 
 def month_over_month(facts: DataFrame, clock: ReportClock) -> DataFrame:
     """Two rows: the month to date, `mtd`, and the whole month before, `pm_full`."""
-    recent = arrived_between(facts, clock, clock.previous_month_start, clock.today)
+    recent = arrived_between(facts, clock.zone, clock.previous_month_start, clock.today)
     return _row_per_period(recent, clock, ("mtd", "pm_full"))
 
 

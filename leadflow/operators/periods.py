@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.clock import ReportClock
+from leadflow.clock import ReportClock, start_of_day
 from leadflow.functions.periods import (
     date_labels,
     flow_period_label,
@@ -19,7 +19,7 @@ from leadflow.functions.times import date_literal, local_date, utc_literal
 
 
 def arrived_between(
-    facts: DataFrame, clock: ReportClock, first: date, last: date | None = None
+    facts: DataFrame, zone: str, first: date, last: date | None = None
 ) -> DataFrame:
     """Keep arrivals from `first` on, and up to and including `last` if it is given.
 
@@ -29,7 +29,7 @@ def arrived_between(
 
     def on_or_after(day: date) -> Column:
         if "first_contact_at" in facts.columns:
-            return F.col("first_contact_at") >= utc_literal(clock.start_of(day))
+            return F.col("first_contact_at") >= utc_literal(start_of_day(day, zone))
         return F.col("d") >= date_literal(day)
 
     kept = facts.where(on_or_after(first))
@@ -38,7 +38,7 @@ def arrived_between(
 
 def trailing_days(facts: DataFrame, clock: ReportClock, days: int) -> DataFrame:
     """Keep the arrivals of the last `days` days, today included. Future dates stay too."""
-    return arrived_between(facts, clock, clock.days_ago(days - 1))
+    return arrived_between(facts, clock.zone, clock.days_ago(days - 1))
 
 
 def trailing_windows(facts: DataFrame, clock: ReportClock, lengths: Sequence[int]) -> DataFrame:

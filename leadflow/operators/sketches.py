@@ -14,6 +14,7 @@ from leadflow.functions.rows import one_row_each
 from leadflow.functions.times import in_seconds, local_date
 from leadflow.operators.activity import with_first_call_wait
 from leadflow.schemas import PRIVATE_COLUMNS
+from leadflow.storage.scratch import checkpoint
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _HLL_PRECISION = 14
@@ -21,9 +22,14 @@ _HLL_PRECISION = 14
 # Quantiles are off by at most 1/2,000 of the ranks.
 _QUANTILE_ACCURACY = 2000
 
-# A frequent-items sketch that tracks m values miscounts by at most 3.5/m of the rows. Tracking
-# this many for each value that can be frequent keeps that below a tenth of the threshold.
-_TRACKED_PER_FREQUENT_VALUE = 48
+# A frequent-items sketch that tracks m values miscounts by at most 3.5/m of the rows, and listing
+# only its top k misses at most 1/k. These sizes keep both together within a fifth of the share
+# that is looked for.
+_TRACKED_PER_SHARE = 48
+_LISTED_PER_SHARE = 8
+
+# Those sketches are too large to send them all to one task, so they are merged in groups.
+_MERGE_GROUPS = 1024
 
 
 def distinct_contacts(leads: DataFrame) -> DataFrame:
@@ -103,18 +109,16 @@ def overused_contacts(leads: DataFrame, share: float = 0.002) -> DataFrame:
     Every value held by `share` of the leads, and by two at least, is listed. None held by under
     half that share is. The result holds personal data and is not for publishing.
     """
-    most_frequent = F.lit(math.ceil(2 / share))
-    tracked = F.lit(math.ceil(_TRACKED_PER_FREQUENT_VALUE / share))
-    summary = leads.agg(
-        F.count("*").alias("all_leads"),
-        *(
-            F.call_function("approx_top_k", F.col(name), most_frequent, tracked).alias(name)
-            for name in PRIVATE_COLUMNS
-        ),
-    )
-    values = summary.unpivot("all_leads", list(PRIVATE_COLUMNS), "contact_column", "top").select(
-        "all_leads", "contact_column", F.inline("top").alias("contact_value", "leads")
+    sizes = [F.lit(math.ceil(size / share)) for size in (_LISTED_PER_SHARE, _TRACKED_PER_SHARE)]
+    tops = (F.call_function("approx_top_k", name, *sizes).alias(name) for name in PRIVATE_COLUMNS)
+    by_task = leads.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("tasks"))
+    summaries = checkpoint(by_task.agg(F.count("*").alias("leads"), *tops))
+    threshold = summaries.agg(F.greatest(F.sum("leads") * share * 0.75, F.lit(2))).scalar()
+    return (
+        summaries.unpivot([], list(PRIVATE_COLUMNS), "contact_column", "top")
+        .select("contact_column", F.inline("top").alias("contact_value", "count"))
+        .where(F.col("contact_value").isNotNull())
+        .groupBy("contact_column", "contact_value")
+        .agg(F.sum("count").alias("leads"))
+        .where(F.col("leads") >= threshold)
     )
-    threshold = F.greatest(F.col("all_leads") * share * 0.75, F.lit(2))
-    frequent = F.col("contact_value").isNotNull() & (F.col("leads") >= threshold)
-    return values.where(frequent).drop("all_leads")

@@ -123,7 +123,11 @@ def cost_per_lead_history(
 
 
 def campaign_cost_per_outcome(
-    resolved: DataFrame, touches: DataFrame, leads: DataFrame, clock: ReportClock
+    campaigns: DataFrame,
+    replies: DataFrame,
+    touches: DataFrame,
+    leads: DataFrame,
+    clock: ReportClock,
 ) -> DataFrame:
     """What each campaign paid per lead, handoff and win, crediting each lead to its first ad."""
     seen = (
@@ -132,14 +136,14 @@ def campaign_cost_per_outcome(
         .groupBy("lead_id", "campaign_id")
         .agg(F.min(touch_order()).alias("first_touch"))
     )
-    listed = resolved.select("campaign_id")
     credited = (
-        skew_join(seen, listed, ["campaign_id"], "left_semi", spread_by=["lead_id"])
+        skew_join(seen, campaigns, ["campaign_id"], "left_semi", spread_by=["lead_id"])
         .groupBy("lead_id")
         .agg(F.min_by("campaign_id", "first_touch").alias("campaign_id"))
     )
     costs = {"leads": "per_lead", "ventas": "per_handoff", "ganados": "per_win"}
     outcomes = credited.join(leads, "lead_id").groupBy("campaign_id").agg(*totals(costs))
+    resolved = resolve_spend(campaigns, replies, clock)
     return resolved.join(outcomes, "campaign_id", "left").select(
         "campaign_id",
         "source",

@@ -39,7 +39,7 @@ def lead_detail(leads: DataFrame, zone: str = DEFAULT_ZONE, key: str = "lead_id"
 
 def new_leads_today(leads: DataFrame, clock: ReportClock) -> DataFrame:
     """All of today's leads, numbered by close probability and then by latest activity."""
-    today = arrived_between(leads, clock, clock.today, clock.today)
+    today = arrived_between(leads, clock.zone, clock.today, clock.today)
     probability, activity = F.col("odoo_probability"), F.col("last_activity_at")
     most_promising_first = [
         probability.isNull(),

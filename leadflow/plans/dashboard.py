@@ -9,7 +9,7 @@ from leadflow.jobs import dashboard as jobs
 from leadflow.operators import dashboard, flow
 from leadflow.plans.inputs import DEFAULT_CLOCK
 from leadflow.sources.published_reports import parse_reports, usable_reports
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import read_to_parse
 from leadflow.storage.scratch import new_folder
 
 
@@ -72,7 +72,7 @@ def missed_refreshes(
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_documents")
+    return read_to_parse(spark, data_dir, "report_documents")
 
 
 def _flow_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from leadflow.functions.periods import FLOW_DAYS, TREND_DAYS
 from leadflow.jobs import ingest
 from leadflow.operators import cleaning, periods, worklists
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads, lead_source
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import read_table, read_to_parse
 from leadflow.storage.scratch import new_folder
 
 
@@ -20,7 +20,7 @@ def scan_leads(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 
 def import_lead_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each lead's last valid version in overlapping CSV dumps; bad lines are quarantined."""
-    lines = read_table(spark, data_dir, "lead_export_lines")
+    lines = read_to_parse(spark, data_dir, "lead_export_lines")
     return ingest.import_lead_export(lines, folder or new_folder(spark, "import"))
 
 

@@ -8,7 +8,7 @@ from leadflow.clock import ReportClock
 from leadflow.models import calibration, propensity, qa_discovery, segments, stages, volume
 from leadflow.operators.spend import daily_campaign_spend
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import read_table, read_to_parse
 
 
 def score_handoff_likelihood(
@@ -16,7 +16,7 @@ def score_handoff_likelihood(
 ) -> DataFrame:
     """Score this and last month's leads for reaching sales, having learned from older ones."""
     leads = clean_leads(spark, data_dir, clock)
-    return propensity.score_handoff_likelihood(leads, clock, clock.previous_month_start)
+    return propensity.score_handoff_likelihood(leads, clock.previous_month_start, clock.zone)
 
 
 def predict_call_answer(
@@ -26,7 +26,7 @@ def predict_call_answer(
     return propensity.predict_call_answer(
         read_table(spark, data_dir, "lead_touches"),
         clean_leads(spark, data_dir, clock),
-        clock.start_of(clock.month_start),
+        clock.month_start,
         clock.zone,
     )
 
@@ -54,7 +54,7 @@ def spend_response_fit(
     """How many more leads one more unit of weekly spend has brought each paid source."""
     return volume.spend_response_fit(
         read_table(spark, data_dir, "ad_campaigns"),
-        daily_campaign_spend(read_table(spark, data_dir, "spend_replies"), clock.zone),
+        daily_campaign_spend(read_to_parse(spark, data_dir, "spend_replies"), clock.zone),
         clean_leads(spark, data_dir, clock),
     )
 

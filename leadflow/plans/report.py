@@ -175,4 +175,5 @@ def backfill_headline_kpis(
     """Store the headline of every past report date, one partition per date."""
     dates = periods.report_dates(read_table(spark, data_dir, "report_runs"), clock.zone)
     leads = clean_leads(spark, data_dir, clock)
-    return report.backfill_headline_kpis(leads, dates, folder or new_folder(spark, "backfill"))
+    folder = folder or new_folder(spark, "backfill")
+    return report.backfill_headline_kpis(leads, dates, folder, clock.zone)

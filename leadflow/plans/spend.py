@@ -8,13 +8,13 @@ from leadflow.clock import ReportClock
 from leadflow.jobs import ingest, report
 from leadflow.operators import spend
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads, resolved_spend
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import read_table, read_to_parse
 from leadflow.storage.scratch import new_folder
 
 
 def ingest_spend(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The lifetime spend in each reply of the ad platform. Failed replies are recorded."""
-    replies = read_table(spark, data_dir, "spend_replies")
+    replies = read_to_parse(spark, data_dir, "spend_replies")
     readings = ingest.ingest_spend(replies, folder or new_folder(spark, "spend"))
     return spend.amounts_as_doubles(readings)
 
@@ -55,7 +55,7 @@ def daily_campaign_spend(
     spark: SparkSession, data_dir: str, clock: ReportClock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Spend per campaign and day, from the platform's lifetime readings."""
-    replies = read_table(spark, data_dir, "spend_replies")
+    replies = read_to_parse(spark, data_dir, "spend_replies")
     return spend.amounts_as_doubles(spend.daily_campaign_spend(replies, clock.zone))
 
 
@@ -63,7 +63,7 @@ def cost_per_lead_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paid source's cost per lead as it stood at every past report run."""
     history = spend.cost_per_lead_history(
         read_table(spark, data_dir, "ad_campaigns"),
-        read_table(spark, data_dir, "spend_replies"),
+        read_to_parse(spark, data_dir, "spend_replies"),
         clean_leads(spark, data_dir),
         read_table(spark, data_dir, "report_runs"),
     )
@@ -75,7 +75,8 @@ def campaign_cost_per_outcome(
 ) -> DataFrame:
     """What each campaign paid per lead, handoff and win, by first-touch attribution."""
     costs = spend.campaign_cost_per_outcome(
-        resolved_spend(spark, data_dir, clock),
+        read_table(spark, data_dir, "ad_campaigns"),
+        read_table(spark, data_dir, "spend_replies"),
         read_table(spark, data_dir, "lead_touches"),
         clean_leads(spark, data_dir, clock),
         clock,

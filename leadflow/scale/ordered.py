@@ -137,12 +137,19 @@ class OrderedGroups:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        drawn_from: DataFrame | None = None,
+    ) -> OrderedGroups:
         """Measure the groups of `rows` and cut the large ones. No keys make one group of all.
 
-        `order` ascends with nulls first, and must tell the rows of a group apart.
+        `order` ascends with nulls first, and must tell the rows of a group apart. If `rows` are
+        costly to compute, give the table they are `drawn_from`, and that is measured instead.
         """
-        cuts = _find_cuts(rows, keys, order)
+        cuts = _find_cuts(rows if drawn_from is None else drawn_from, keys, order)
         return cls(_with_slices(rows, keys, order, cuts) if cuts else rows, keys, order)
 
     @property
@@ -157,7 +164,8 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column for each named scan."""
         if _SLICE in self.frame.columns:
-            window = Window.partitionBy(_SLICE).orderBy(*self.order)
+            # Naming the flag lets a later summary skip the uncut groups before this window.
+            window = Window.partitionBy(_SLICE, _IS_CUT).orderBy(*self.order)
             frame = self.frame.join(F.broadcast(self._carried(scans)), _SLICE, "left")
             carried = {name: F.col("_carried")[name] for name in scans}
         else:
@@ -211,7 +219,9 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     while True:
         sample, per_task = size_sample(rows, [*keys, *order], task_rows)
         cuts = (
-            sample.withColumn("_rank", rank)
+            sample.select(*keys, *order)
+            .distinct()
+            .withColumn("_rank", rank)
             .where(F.col("_rank") % per_task == 0)
             .select(
                 _group_hash(keys).alias("group"),

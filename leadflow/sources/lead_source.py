@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ LOCATION_SETTING = "LEADFLOW_SOURCE_LOCATION"
 FORMAT_SETTING = "LEADFLOW_SOURCE_FORMAT"
 OPTION_SETTING_PREFIX = "LEADFLOW_SOURCE_OPTION_"
 
+# How a database is read unless its options say otherwise. Each partition is one connection.
+_DATABASE_DEFAULTS = {"dbtable": "lead_report", "numpartitions": "16", "fetchsize": "10000"}
+
 
 class LeadSourceError(ValueError):
     """The lead source is not configured, or does not have the shape of a lead table."""
@@ -37,9 +41,8 @@ class LeadSource:
     """Where the leads are read from.
 
     `location` is a path, a table name for the format `table`, or a connection URL for `jdbc`.
-    `options` go to Spark's reader. A database needs `dbtable`, and is read in parallel given
-    `partitionColumn`, `lowerBound`, `upperBound` and `numPartitions`. Both may hold credentials,
-    so neither is shown when a source is printed or logged.
+    `options` go to Spark's reader. Both may hold credentials, so neither is shown when a source
+    is printed or logged.
     """
 
     location: str = field(repr=False)
@@ -52,13 +55,23 @@ class LeadSource:
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, str]) -> LeadSource:
-        """The source named by `LEADFLOW_SOURCE_*` settings, usually the environment."""
+        """The source named by `LEADFLOW_SOURCE_*` settings, usually the environment.
+
+        A `postgresql://user:password@host/database` location needs no format. Its login is moved
+        into the options, where Spark masks it.
+        """
         options = {
             name.removeprefix(OPTION_SETTING_PREFIX).lower(): value
             for name, value in settings.items()
             if name.startswith(OPTION_SETTING_PREFIX)
         }
         location = settings.get(LOCATION_SETTING, "")
+        if location.startswith(("postgresql://", "postgres://")):
+            url = urlsplit(location)
+            login = {"user": url.username, "password": url.password}
+            public = url._replace(scheme="postgresql", netloc=url.netloc.rpartition("@")[2])
+            given = {name: unquote(value) for name, value in login.items() if value}
+            return cls(f"jdbc:{public.geturl()}", "jdbc", given | options)
         return cls(location, settings.get(FORMAT_SETTING) or cls.format, options)
 
     @property
@@ -69,12 +82,12 @@ class LeadSource:
 
 def scan_leads(spark: SparkSession, source: LeadSource) -> DataFrame:
     """Read the source as the 18 typed lead columns. Nothing is filtered or altered."""
+    if source.format == "jdbc":
+        return conform_leads(_read_database(spark, source))
     reader = spark.read.options(**source.options)
-    if source.is_files:
-        return conform_leads(reader.load(source.location, source.format))
     if source.format == "table":
         return conform_leads(reader.table(source.location))
-    return conform_leads(reader.option("url", source.location).load(format="jdbc"))
+    return conform_leads(reader.load(source.location, source.format))
 
 
 def conform_leads(found: DataFrame) -> DataFrame:
@@ -86,6 +99,18 @@ def conform_leads(found: DataFrame) -> DataFrame:
     return found.select(*(_convert(types[want.name], want).alias(want.name) for want in LEAD))
 
 
+def _read_database(spark: SparkSession, source: LeadSource) -> DataFrame:
+    """Read over several connections, each taking a range of lead ids."""
+    given = {name.lower(): value for name, value in source.options.items()}
+    options = _DATABASE_DEFAULTS | given | {"url": source.location}
+    if "partitioncolumn" not in options:
+        ids = f"(SELECT min(lead_id) AS lo, max(lead_id) AS hi FROM {options['dbtable']}) ids"
+        lowest, highest = spark.read.load(format="jdbc", **options | {"dbtable": ids}).first()
+        if lowest is not None:
+            options |= {"partitioncolumn": "lead_id", "lowerbound": lowest, "upperbound": highest}
+    return spark.read.load(format="jdbc", **options)
+
+
 def _convert(found: DataType, wanted: StructField) -> Column:
     column = F.col(wanted.name)
     if found == wanted.dataType:

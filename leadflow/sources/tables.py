@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.schemas import TABLES
-from leadflow.storage.files import child
+from leadflow.storage.files import Files, child
 
 # A backlog is worked off in micro-batches of at most this size, unless files are counted instead.
 _BYTES_PER_BATCH = 64 * 2**30
 
+# Parquet's usual row group, and the least compressed text that is worth a task of its own.
+_ROW_GROUP_BYTES = 128 * 2**20
+_MIN_BYTES_TO_PARSE = 128 * 2**10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(child(data_dir, f"{name}.parquet"))
 
 
+def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for JSON or CSV text, which takes far longer to parse than to read.
+
+    Such text compresses so well that one row group, and so one task, can hold minutes of work. A
+    table too small to give every core a row group is dealt out first. A larger one is not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(paths) >= cores:
+        return rows
+    size = sum(map(Files(spark).size, map(unquote, paths)))
+    tasks = min(cores, size // _MIN_BYTES_TO_PARSE)
+    return rows.repartition(tasks) if tasks > max(1, size // _ROW_GROUP_BYTES) else rows
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

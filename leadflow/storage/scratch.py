@@ -38,13 +38,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[None]:
     """Keep `rows` on the executors while they are read repeatedly. Lost blocks are recomputed."""
+    if not worthwhile or rows.is_cached:
+        yield
+        return
+    rows.persist()
     try:
-        yield rows.persist() if worthwhile else rows
+        yield
     finally:
-        if worthwhile:
-            rows.unpersist()
+        rows.unpersist()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

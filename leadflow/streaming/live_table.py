@@ -74,7 +74,7 @@ class Deliveries:
 
     def keep_new(self, batch: DataFrame, version: int) -> DataFrame:
         """Record and return one copy of each row that no earlier batch had."""
-        with cached(batch.distinct(), worthwhile=self.table.exists()) as rows:
-            known = self.table.rows_for(rows.select(self._id), version - 1)
-            self.table.commit(rows.join(known, self._id, "left_anti"), version)
+        with cached(batch, worthwhile=self.table.exists()):
+            known = self.table.rows_for(batch.select(self._id), version - 1)
+            self.table.commit(batch.distinct().join(known, self._id, "left_anti"), version)
         return self.table.changes(version)

@@ -14,7 +14,8 @@ from leadflow.jobs.lead_states import add_to_totals
 from leadflow.operators.activity import touches_of
 from leadflow.scale.skew import skew_join
 from leadflow.storage.files import child
-from leadflow.storage.scratch import cached
+from leadflow.storage.scratch import cached, scratch_folder
+from leadflow.storage.sinks import replace_table
 from leadflow.storage.versioned_table import DELETED, VersionedTable
 from leadflow.streaming.live_table import Deliveries, LiveTable
 
@@ -169,11 +170,11 @@ class ChatsWithoutCallback(LiveTable):
         return timed.select("touch_id", "lead_id", "occurred_at", *kinds)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        with cached(batch):
+        with cached(batch), scratch_folder(batch.sparkSession, "chats") as scratch:
             newest = self._advance_clock(batch, version)
             self._remember_calls(batch.where("is_call AND lead_id IS NOT NULL"), version)
-            with cached(self._chats_to_review(batch, version)) as chats:
-                self._chats.commit(self._judge(chats, newest, version), version)
+            chats = replace_table(self._chats_to_review(batch, version), scratch, "to_review")
+            self._chats.commit(self._judge(chats, newest, version), version)
 
     def read(self) -> DataFrame:
         return self._chats.read().where("overdue").drop("overdue")

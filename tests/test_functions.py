@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadflow import QaRules, ReportClock
+from leadflow.clock import start_of_day
 from leadflow.functions.numbers import money_per, parse_money, whole_percent
 from leadflow.functions.periods import period_tests
 from leadflow.functions.text import ascii_lower, json_text, parse_json_object
@@ -27,7 +28,7 @@ def test_clock_counts_days_locally():
     assert clock.at == at("2024-03-01 04:59")
     assert (clock.today, clock.previous_month_start) == (date(2024, 2, 29), date(2024, 1, 1))
     assert clock.stamp == "29/02/2024 23:59 (Cancún)"
-    assert clock.start_of(date(2014, 1, 10)) == at("2014-01-10 06:00")
+    assert start_of_day(date(2014, 1, 10), clock.zone) == at("2014-01-10 06:00")
     assert ReportClock(clock.at, "America/Mexico_City").stamp == "29/02/2024 22:59 (Mexico City)"
 
 

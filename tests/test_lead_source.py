@@ -17,10 +17,8 @@ from tests.support import assert_rows, at, lead, table, tuples
 
 # Made-up credentials for a database that does not exist.
 DATABASE_SETTINGS = {
-    "LEADFLOW_SOURCE_LOCATION": "jdbc:postgresql://db.example/crm?password=not-a-secret",
-    "LEADFLOW_SOURCE_FORMAT": "jdbc",
-    "LEADFLOW_SOURCE_OPTION_DBTABLE": "leads",
-    "LEADFLOW_SOURCE_OPTION_PASSWORD": "not-a-secret",
+    "LEADFLOW_SOURCE_LOCATION": "postgresql://reader:not%40secret@db.example/crm?sslmode=require",
+    "LEADFLOW_SOURCE_OPTION_DBTABLE": "sales.leads",
 }
 
 
@@ -30,15 +28,23 @@ def test_a_missing_location_is_an_error(configured):
         LeadSource.from_settings(configured)
 
 
-def test_credentials_reach_the_reader_but_are_never_printed(spark):
+def test_a_database_is_read_in_ranges_and_its_login_is_never_printed(spark):
     source = LeadSource.from_settings(DATABASE_SETTINGS)
     session = MagicMock()
-    with_url = session.read.options.return_value.option
-    with_url.return_value.load.return_value = table(spark, "lead_report", [lead(1)])
+    id_range, leads = spark.sql("SELECT 3, 9"), table(spark, "lead_report", [lead(3)])
+    session.read.load.side_effect = [id_range, leads]
     assert scan_leads(session, source).count() == 1
-    session.read.options.assert_called_once_with(dbtable="leads", password="not-a-secret")
-    with_url.assert_called_once_with("url", source.location)
-    assert "not-a-secret" not in f"{source} {source!r}"
+    expected = {
+        "url": "jdbc:postgresql://db.example/crm?sslmode=require",
+        "user": "reader",
+        "password": "not@secret",
+        "dbtable": "sales.leads",
+        "partitioncolumn": "lead_id",
+        "lowerbound": 3,
+        "upperbound": 9,
+    }
+    assert expected.items() <= session.read.load.call_args.kwargs.items()
+    assert "secret" not in f"{source} {source!r}"
 
 
 def test_a_missing_or_unusable_column_is_named(spark):

@@ -20,7 +20,7 @@ from leadflow.plans import predictions
 from leadflow.plans.inputs import clean_leads
 from leadflow.plans.sql import load_sql
 from leadflow.sources.tables import read_table
-from tests.support import CLOCK, assert_rows, at, lead, prepared, run_sql, table, touch, tuples
+from tests.support import assert_rows, lead, prepared, run_sql, table, touch, tuples
 
 LEADS = f"({load_sql('clean_leads')})"
 
@@ -63,7 +63,7 @@ def test_answer_scores_rank_newer_calls(spark, sample_dir):
 
 def test_handoff_scores_ignore_the_outcomes_they_predict(spark, odd_dir):
     def scores(leads):
-        return propensity.score_handoff_likelihood(leads, CLOCK, date(2024, 3, 20)).drop("handed")
+        return propensity.score_handoff_likelihood(leads, date(2024, 3, 20)).drop("handed")
 
     leads = clean_leads(spark, odd_dir)
     altered = F.expr("d >= date'2024-03-20' OR was_handed_off")
@@ -73,18 +73,18 @@ def test_handoff_scores_ignore_the_outcomes_they_predict(spark, odd_dir):
 def test_answer_scores_ignore_their_outcomes_and_how_work_is_split(spark, odd_dir, request):
     def scores(touches):
         leads = clean_leads(spark, odd_dir)
-        return propensity.predict_call_answer(touches, leads, at("2024-03-20")).drop("answered")
+        return propensity.predict_call_answer(touches, leads, date(2024, 3, 20)).drop("answered")
 
     touches = read_table(spark, odd_dir, "lead_touches")
     expected = tuples(scores(touches))
     request.getfixturevalue("tiny_tasks")
-    altered = F.expr("if(occurred_at >= timestamp_ntz'2024-03-20', 'answered', outcome)")
+    altered = F.expr("if(occurred_at >= timestamp_ntz'2024-03-20 05:00', 'answered', outcome)")
     assert_rows(scores(touches.withColumn("outcome", altered)), expected)
 
 
 def test_without_older_leads_every_score_is_even(spark):
     leads = prepared(spark, [lead(1, source=None, conversation_count=None)])
-    scored = propensity.score_handoff_likelihood(leads, CLOCK, date(2024, 2, 1))
+    scored = propensity.score_handoff_likelihood(leads, date(2024, 2, 1))
     assert_rows(scored, [(1, False, 0.5)])
 
 
