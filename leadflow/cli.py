@@ -8,6 +8,7 @@ import logging
 import os
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
         ReportClock(arguments.at, arguments.zone),
         campaigns=_optional_table(spark, arguments.campaigns, "ad_campaigns"),
         replies=_optional_table(spark, arguments.replies, "spend_replies"),
+        redact=arguments.redact,
     )
     print(document)
 
@@ -102,11 +104,17 @@ def _moment(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
 
 
+def _zone(name: str) -> str:
+    if name not in available_timezones():
+        raise argparse.ArgumentTypeError(f"unknown time zone {name}")
+    return name
+
+
 def _add_clock(command: argparse.ArgumentParser, default: str | None) -> None:
     command.add_argument(
         "--at", type=_moment, default=default, help="report time: ISO 8601, UTC by default, or now"
     )
-    command.add_argument("--zone", default=DEFAULT_ZONE, help="time zone that days are counted in")
+    command.add_argument("--zone", type=_zone, default=DEFAULT_ZONE, help="zone of the local days")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -118,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--campaigns", help="Parquet table of ad campaigns")
     refresh.add_argument("--replies", help="Parquet table of the ad platform's replies")
     refresh.add_argument("--output", required=True, help="folder for one report per date")
+    refresh.add_argument("--redact", action="store_true", help="hide pasted contact data")
     _add_clock(refresh, default="now")
     refresh.set_defaults(command=_refresh)
 

@@ -42,7 +42,8 @@ def local_date(moment: Column, zone: str) -> Column:
 
 def local_hour(moment: Column, zone: str) -> Column:
     """The hour, from 0 to 23, of a UTC time in `zone`."""
-    return F.pmod(F.floor(_wall_clock_seconds(moment, zone) / SECONDS_PER_HOUR), F.lit(24))
+    hours = F.floor(_wall_clock_seconds(moment, zone) / SECONDS_PER_HOUR)
+    return F.pmod(hours, F.lit(24)).cast("int")
 
 
 def in_seconds(span: Column) -> Column:

@@ -12,6 +12,7 @@ from leadflow.functions.leads import PAID_SOURCE
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 from leadflow.operators.cleaning import exclude_test_leads, measure_leads
 from leadflow.operators.kpis import headline_by_date
+from leadflow.operators.privacy import redact_leaks
 from leadflow.operators.rollup import lead_rollup
 from leadflow.operators.snapshot import report_snapshot
 from leadflow.operators.spend import cost_per_lead, resolve_spend
@@ -35,21 +36,24 @@ def refresh_report(
     replies: DataFrame | None = None,
     rules: QaRules = DEFAULT_RULES,
     paid_source: str = PAID_SOURCE,
+    redact: bool = False,
 ) -> str:
     """Write the report to `<folder>/<local date>/report.json`, and return that path.
 
     The source is read exactly once, into a copy of the clean leads without their contact columns.
     So all sections describe the same state of a live table, and none can publish those columns.
     Without `replies` the fallback spend is shown; without `campaigns` there is no spend section.
+    `redact` also hides free text into which a lead's contact data was pasted.
     """
-    clean = exclude_test_leads(scan_leads(spark, source), rules).drop(*PRIVATE_COLUMNS)
+    clean = exclude_test_leads(scan_leads(spark, source), rules)
+    publishable = (redact_leaks(clean) if redact else clean).drop(*PRIVATE_COLUMNS)
     resolved = resolve_spend(
         empty_table(spark, TABLES["ad_campaigns"]) if campaigns is None else campaigns,
         empty_table(spark, TABLES["spend_replies"]) if replies is None else replies,
         clock,
     )
     with scratch_folder(spark, "refresh") as scratch:
-        leads = measure_leads(replace_table(clean, scratch, "leads"), clock.zone)
+        leads = measure_leads(replace_table(publishable, scratch, "leads"), clock.zone)
         entries = report_snapshot(leads, resolved, clock, paid_source)
         document = write_snapshot(entries, child(folder, clock.today.isoformat()))
     _log.info("wrote the report of %s to %s", clock.stamp, document)

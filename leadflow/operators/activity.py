@@ -20,11 +20,11 @@ from leadflow.functions.events import (
     is_chat,
     touch_order,
 )
-from leadflow.functions.leads import UNASSIGNED
-from leadflow.functions.measures import total, totals
+from leadflow.functions.leads import UNASSIGNED, arrival_date
+from leadflow.functions.measures import totals
 from leadflow.functions.numbers import or_zero
-from leadflow.functions.times import duration_band, local_date, utc_literal
-from leadflow.scale.skew import skew_join
+from leadflow.functions.times import duration_band, local_date, local_hour, utc_literal
+from leadflow.scale.skew import salt_hot_keys, skew_join
 
 _WAIT_BANDS = {
     "under_15m": timedelta(minutes=15),
@@ -32,6 +32,7 @@ _WAIT_BANDS = {
     "under_4h": timedelta(hours=4),
     "under_24h": timedelta(hours=24),
 }
+_FOLLOW_UP_MEASURES = ("leads", "ventas", "no_answer", "ganados")
 
 # Long runs of attempt numbers are written out in blocks of this size, by different tasks.
 _ATTEMPTS_PER_BLOCK = 100_000
@@ -77,37 +78,44 @@ def with_first_call_wait(
     """Leads with a first contact, and the `wait` from it to their first outbound call.
 
     Calls logged before the first contact, or after `until`, do not count. The wait is null
-    without a call.
+    without a call. All columns of `leads` are shuffled, so pass only those that are needed.
     """
     called_at, contacted_at = F.col("occurred_at"), F.col("first_contact_at")
     calls = touches.where(is_call() & has_lead_and_time())
     if until is not None:
         calls = calls.where(called_at <= utc_literal(until))
-    contacted = leads.where(contacted_at.isNotNull())
-    waits = (
-        skew_join(
-            calls.select("lead_id", called_at).distinct(),
-            contacted.select("lead_id", contacted_at),
-            ["lead_id"],
-            spread_by=["occurred_at"],
-        )
-        .where(called_at >= contacted_at)
-        .groupBy("lead_id")
-        .agg(F.min(called_at - contacted_at).alias("wait"))
+    salted, repeated, keys = salt_hot_keys(
+        calls.select("lead_id", called_at).distinct(),
+        leads.where(contacted_at.isNotNull()),
+        ["lead_id"],
+        spread_by=["occurred_at"],
     )
-    return contacted.join(waits, "lead_id", "left")
+    wait = F.min(F.when(called_at >= contacted_at, called_at - contacted_at)).alias("wait")
+    return repeated.join(salted, keys, "left").groupBy(*leads.columns).agg(wait)
 
 
 def speed_to_first_call(leads: DataFrame, touches: DataFrame, clock: ReportClock) -> DataFrame:
     """Outcomes by source and by how long the lead waited for a first call."""
     band = duration_band(F.col("wait"), _WAIT_BANDS, missing="never", beyond="later")
+    by_band = _follow_ups(leads, touches, clock).groupBy("fuente", band.alias("wait_band"))
+    return by_band.agg(*totals(_FOLLOW_UP_MEASURES))
+
+
+def follow_up_by_arrival_hour(
+    leads: DataFrame, touches: DataFrame, clock: ReportClock
+) -> DataFrame:
+    """Follow-up and outcomes by the local `weekday` (Monday is 1) and `hour` of first contact.
+
+    It shows when leads arrive and nobody is there to call them.
+    """
+    hour = local_hour(F.col("first_contact_at"), clock.zone)
     return (
-        with_first_call_wait(leads, touches, clock.at)
-        .groupBy("fuente", band.alias("wait_band"))
+        _follow_ups(leads, touches, clock)
+        .groupBy((F.weekday(arrival_date(clock.zone)) + 1).alias("weekday"), hour.alias("hour"))
         .agg(
-            *totals(("leads", "ventas")),
-            total("leads", F.col("disposition") == "no_answer").alias("no_answer"),
-            total("ganados").alias("ganados"),
+            *totals(_FOLLOW_UP_MEASURES),
+            F.count_if(F.col("wait") < F.lit(_WAIT_BANDS["under_1h"])).alias("called_under_1h"),
+            F.count_if(F.col("wait").isNull()).alias("never_called"),
         )
     )
 
@@ -149,6 +157,12 @@ def call_attempt_yield(touches: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
+def _follow_ups(leads: DataFrame, touches: DataFrame, clock: ReportClock) -> DataFrame:
+    marked = leads.withColumn("no_answer", (F.col("disposition") == "no_answer").cast("int"))
+    narrow = marked.select("lead_id", "first_contact_at", "fuente", *_FOLLOW_UP_MEASURES)
+    return with_first_call_wait(narrow, touches, clock.at)
+
+
 def _call_series(touches: DataFrame) -> DataFrame:
     """Per lead: how many calls it got up to its first answer, and whether it ever answered."""
     calls = touches.where(is_call() & has_lead_and_time())

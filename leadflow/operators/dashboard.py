@@ -13,6 +13,7 @@ from leadflow.clock import DEFAULT_ZONE
 from leadflow.functions.leads import PAID_SOURCE
 from leadflow.functions.measures import DAY_MEASURES, MONTH_MEASURES
 from leadflow.functions.numbers import or_zero, percent_of_leads, whole_percent
+from leadflow.functions.periods import DAY_LABEL, TREND_DAYS
 from leadflow.functions.rows import one_row_each
 from leadflow.functions.times import local_date
 from leadflow.operators.worklists import HANDOFF_LIST_LENGTH
@@ -184,6 +185,31 @@ def missed_refreshes(parsed: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return gaps.where(F.col("days") > 0)
 
 
+def site_daily_series(reports: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Each site's leads and handoffs per day, pieced together from its reports' short trends.
+
+    A day takes its figures from the latest report that covered it, and `first_leads` and
+    `first_ventas` from the earliest. A day missing from a trend had no leads. A report's own
+    date is left out, because that day was not over.
+    """
+    dated = reports.withColumn("as_of", _report_date())
+    covered = F.sequence(F.date_sub("as_of", days - 1), F.date_sub("as_of", 1))
+    place = F.array_position("daily.lbl", F.date_format("d", DAY_LABEL))
+    counts = F.get("daily", place.cast("int") - 1)
+    upload = F.struct("published_at", "document_id")
+    figures = (
+        pick(or_zero(F.col("counts")[measure]), upload).alias(prefix + measure)
+        for prefix, pick in (("", F.max_by), ("first_", F.min_by))
+        for measure in ("leads", "ventas")
+    )
+    return (
+        dated.withColumn("d", F.explode(covered))
+        .withColumn("counts", counts)
+        .groupBy("site_id", "d")
+        .agg(*figures, F.count("*").alias("reports"))
+    )
+
+
 def _list_sum(numbers: str) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.measures import totals
 from leadflow.functions.numbers import or_zero
+from leadflow.scale.skew import skew_join
 
 RUN_NUMBER = "run_number"
 
+# One row for each run and each day between runs, of about 40 bytes.
+_MAX_BROADCAST_SPANS = 500_000
+
 
 def number_runs(runs: DataFrame) -> DataFrame:
     """`run_id` and `run_at`, with a `run_number` from 1 in order of time."""
@@ -38,14 +42,15 @@ def first_seen_by(events: DataFrame, time: str, runs: DataFrame) -> DataFrame:
         .select(RUN_NUMBER, until, F.lag(until).over(in_time_order).alias("_since"))
         .withColumn("_day", F.explode(days))
     )
+    size, first_day = spans.agg(F.count("*"), F.min("_day").cast("string")).first()
     moment = F.col(time)
-    day = F.greatest(moment, runs.agg(F.min(until)).scalar()).cast("date")
-    return (
-        events.withColumn("_day", day)
-        .join(spans, "_day")
-        .where((moment <= until) & (since.isNull() | (moment > since)))
-        .select(*events.columns, RUN_NUMBER)
-    )
+    dated = events.withColumn("_day", F.greatest(moment.cast("date"), F.to_date(F.lit(first_day))))
+    if size <= _MAX_BROADCAST_SPANS:
+        same_day = dated.join(F.broadcast(spans), "_day")
+    else:
+        same_day = skew_join(dated, spans, ["_day"], spread_by=events.columns)
+    in_span = (moment <= until) & (since.isNull() | (moment > since))
+    return same_day.where(in_span).select(*events.columns, RUN_NUMBER)
 
 
 def steps_between_runs(

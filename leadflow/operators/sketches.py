@@ -91,7 +91,7 @@ def first_call_quantiles(
     minutes = in_seconds(F.col("wait")).cast("double") / 60
     fractions = [percent / 100 for percent in percents]
     summary = (
-        with_first_call_wait(leads, touches)
+        with_first_call_wait(leads.select("lead_id", "first_contact_at", "fuente"), touches)
         .where(F.col("wait").isNotNull())
         .groupBy("fuente")
         .agg(

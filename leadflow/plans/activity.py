@@ -26,6 +26,14 @@ def speed_to_first_call(
     return activity.speed_to_first_call(leads, _touches(spark, data_dir), clock)
 
 
+def follow_up_by_arrival_hour(
+    spark: SparkSession, data_dir: str, clock: ReportClock = DEFAULT_CLOCK
+) -> DataFrame:
+    """How quickly leads are called, and how they end, by the weekday and hour they arrive."""
+    leads = clean_leads(spark, data_dir, clock)
+    return activity.follow_up_by_arrival_hour(leads, _touches(spark, data_dir), clock)
+
+
 def call_attempt_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the first, second and later call attempts reach a lead."""
     return activity.call_attempt_yield(_touches(spark, data_dir), clean_leads(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.clock import ReportClock
 from leadflow.jobs import quality
-from leadflow.operators import audits
+from leadflow.operators import audits, privacy
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads
 from leadflow.sources.tables import read_table
 from leadflow.storage.scratch import new_folder
@@ -30,7 +30,7 @@ def lead_quality_checks(
 
 def privacy_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean leads whose contact data was pasted into a published column."""
-    return audits.privacy_leaks(clean_leads(spark, data_dir))
+    return privacy.privacy_leaks(clean_leads(spark, data_dir))
 
 
 def reconcile_activity_counters(

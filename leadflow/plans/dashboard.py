@@ -71,6 +71,12 @@ def missed_refreshes(
     return dashboard.missed_refreshes(parsed, clock.zone)
 
 
+def site_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's daily leads and handoffs over all its reports, as last and first published."""
+    reports = usable_reports(_documents(spark, data_dir), ["today_lbl", "daily"])
+    return dashboard.site_daily_series(reports)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_to_parse(spark, data_dir, "report_documents")
 

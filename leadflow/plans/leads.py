@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflow.clock import ReportClock
 from leadflow.functions.periods import FLOW_DAYS, TREND_DAYS
 from leadflow.jobs import ingest
-from leadflow.operators import cleaning, periods, worklists
+from leadflow.operators import cleaning, periods, privacy, worklists
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads, lead_source
 from leadflow.sources.tables import read_table, read_to_parse
 from leadflow.storage.scratch import new_folder
@@ -75,3 +75,11 @@ def lead_detail(
 ) -> DataFrame:
     """The publishable view of every clean lead."""
     return worklists.lead_detail(clean_leads(spark, data_dir, clock), clock.zone)
+
+
+def redacted_lead_detail(
+    spark: SparkSession, data_dir: str, clock: ReportClock = DEFAULT_CLOCK
+) -> DataFrame:
+    """The publishable view, hiding any text into which the lead's contact data was pasted."""
+    redacted = privacy.redact_leaks(exclude_test_leads(spark, data_dir))
+    return worklists.lead_detail(redacted, clock.zone)

@@ -1,12 +1,3 @@
-WITH waits AS (
-    SELECT *, (
-        SELECT min(occurred_at) FROM lead_touches t
-        WHERE t.lead_id = l.lead_id AND kind = 'outbound_call'
-            AND occurred_at BETWEEN first_contact_at AND TIMESTAMP '2024-03-22 15:00'
-    ) - first_contact_at AS wait
-    FROM {{clean_leads}} l
-    WHERE first_contact_at IS NOT NULL
-)
 SELECT fuente,
     CASE
         WHEN wait IS NULL THEN 'never'
@@ -20,5 +11,5 @@ SELECT fuente,
     count(*) FILTER (was_handed_off) AS ventas,
     count(*) FILTER (disposition = 'no_answer') AS no_answer,
     count(*) FILTER (odoo_won) AS ganados
-FROM waits
+FROM {{first_call_waits}}
 GROUP BY ALL

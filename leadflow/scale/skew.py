@@ -49,21 +49,29 @@ def skew_join(
     *,
     spread_by: Sequence[str],
 ) -> DataFrame:
-    """`left.join(right, on, how)`, with the hot keys of `left` spread over many tasks.
+    """`left.join(right, on, how)`, with the hot keys of `left` spread over many tasks."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would keep the repeated right rows")
+    salted, repeated, keys = salt_hot_keys(left, right, on, spread_by)
+    return salted.join(repeated, keys, how).drop(_SALT)
+
+
+def salt_hot_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join made ready for it, and the columns to join them on.
 
     A sampling pass finds the keys too large for a task. Their left rows are salted by a hash of
     `spread_by`, columns that tell the rows of one key apart, and only their right rows are
     repeated for every salt. A hash, unlike a random salt, is the same when a task is retried.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would keep the repeated right rows")
     sample, per_task = size_sample(left, spread_by, rows_per_task(left.sparkSession))
     # Both sides hash the key in the left side's types, which the join would not require of them.
     key = F.xxhash64(*(F.col(name).try_cast(left.schema[name].dataType) for name in on))
     sizes = sample.groupBy(key.alias("key")).agg(F.count("*").alias("size"))
     hot = sizes.where(F.col("size") > per_task).orderBy(F.desc("size")).take(_MAX_SALTED_KEYS)
     if not hot:
-        return left.join(right, list(on), how)
+        return left, right, list(on)
 
     keys_by_ways = defaultdict(list)
     for row in hot:
@@ -72,4 +80,4 @@ def skew_join(
     ways = F.coalesce(*tiers, F.lit(1)).cast("long")
     salted = left.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), ways))
     repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+    return salted, repeated, [*on, _SALT]

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from leadflow.operators import runs
+from leadflow.plans import history
 from leadflow.scale import ordered
 from leadflow.scale.ordered import (
     Following,
@@ -18,7 +20,8 @@ from leadflow.scale.ordered import (
     number_rows,
 )
 from leadflow.scale.skew import ROWS_PER_TASK_SETTING, skew_join
-from tests.support import assert_rows, plan_of, settings, tuples
+from leadflow.storage import versioned_table
+from tests.support import assert_matches_sql, assert_rows, plan_of, settings, tuples
 
 ROWS = 6000
 
@@ -115,6 +118,16 @@ def test_a_salted_join_equals_the_plain_join(spark, rows, how):
     assert largest_task(joined) < joined.count() / 4
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_sides_too_large_to_broadcast_are_shuffled_instead(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(runs, "_MAX_BROADCAST_SPANS", 1)
+    monkeypatch.setattr(versioned_table, "_MAX_BROADCAST_IDS", 1)
+    past_funnels = history.funnel_as_it_stood(spark, odd_dir)
+    assert "Broadcast" not in plan_of(past_funnels)
+    assert_matches_sql(past_funnels, odd_dir, "funnel_as_it_stood")
+    assert_matches_sql(history.merge_lead_changes(spark, odd_dir), odd_dir, "merge_lead_changes")
+
+
 def test_joins_that_keep_right_rows_are_refused(rows):
     with pytest.raises(ValueError, match="full"):
         skew_join(rows, rows, ["key"], "full", spread_by=["id"])

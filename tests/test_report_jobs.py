@@ -39,10 +39,10 @@ CAMPAIGN = {
 }
 
 
-def refresh(spark, tmp_path, rows, clock=CLOCK, **spend) -> Path:
+def refresh(spark, tmp_path, rows, clock=CLOCK, **options) -> Path:
     inputs = tmp_path / f"in-{len(list(tmp_path.glob('in-*')))}"
     source = lead_source(write_tables(inputs, lead_report=rows))
-    return Path(report.refresh_report(spark, source, str(tmp_path / "out"), clock, **spend))
+    return Path(report.refresh_report(spark, source, str(tmp_path / "out"), clock, **options))
 
 
 def test_the_document_is_nested_json_without_contact_data(spark, tmp_path):
@@ -76,6 +76,15 @@ def test_the_document_is_nested_json_without_contact_data(spark, tmp_path):
     assert audit_reports(loaded).isEmpty()
 
 
+def test_pasted_contact_data_can_be_hidden(spark, tmp_path):
+    # A made-up customer and phone number.
+    pasted = {"source": "friend of XILO QUENAR", "disposition": "call +9995550101"}
+    rows = [lead(1, customer_name="Xilo Quenar ", contact_key="+9995550101", **pasted), lead(2)]
+    text = refresh(spark, tmp_path, rows, redact=True).read_text(encoding="utf-8")
+    assert not any(value in text for value in pasted.values())
+    assert [row["fuente"] for row in json.loads(text)["fuentes"]] == ["(oculto)", "meta_ad"]
+
+
 def test_without_leads_or_campaigns_lists_are_empty_and_spend_is_absent(spark, tmp_path):
     text = refresh(spark, tmp_path, []).read_text(encoding="utf-8")
     assert list(json.loads(text)) == [name for name in REPORT.names if name != "meta"]
