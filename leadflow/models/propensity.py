@@ -23,7 +23,7 @@ from leadflow.functions.leads import is_set
 from leadflow.functions.times import local_date, local_hour, utc_literal
 from leadflow.operators.activity import touches_of
 from leadflow.scale.ordered import OrderedGroups, Previous, RunningSum
-from leadflow.storage.scratch import checkpoint
+from leadflow.storage.scratch import checkpoint, staged
 
 _HASH_BUCKETS = 2**14
 _RIDGE_PENALTY = 0.02
@@ -62,7 +62,7 @@ def predict_call_answer(
 
     A call is described only by what was known when it was dialled.
     """
-    calls = checkpoint(_calls_in_context(touches, leads))
+    calls = staged(_calls_in_context(touches, leads))
     dialled = F.col("occurred_at")
     traits = {
         "source": F.col("source"),
@@ -99,7 +99,7 @@ def _calls_in_context(touches: DataFrame, leads: DataFrame) -> DataFrame:
         chats_before=RunningSum(F.col("is_chat").cast("int")),
         before=Previous(F.struct("occurred_at", "is_call")),
     )
-    calls = checkpoint(history.rows.where("is_call"))
+    calls = staged(history.rows.where("is_call"))
     return touches_of(calls, leads, "source", "ai_handled", "first_contact_at")
 
 

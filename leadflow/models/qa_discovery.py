@@ -15,7 +15,7 @@ from leadflow.functions.numbers import or_zero
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 from leadflow.functions.rows import one_row_each
 from leadflow.scale.skew import skew_join
-from leadflow.storage.scratch import checkpoint
+from leadflow.storage.scratch import staged
 
 # Three standard errors: among a million traits few pass by luck, and none seen only a few times.
 _CONFIDENCE_Z = 3.0
@@ -62,7 +62,7 @@ def suspected_test_leads(
     `advice` is `keep` where the lead was won or someone really talked to it on the phone, which a
     monitor does not do, and `exclude` otherwise. A rule with many keeps is too broad.
     """
-    proposals = checkpoint(propose_qa_rules(raw, rules, min_score))
+    proposals = staged(propose_qa_rules(raw, rules, min_score))
     kept = _traits(raw.where(rules.is_clean()), rules)
     strongest = F.max(F.struct("score", "proposed_rule", "test_records", "kept_leads"))
     suspects = (

@@ -26,7 +26,7 @@ from leadflow.functions.rows import record
 from leadflow.functions.times import SECONDS_PER_HOUR, in_seconds, local_date, utc_literal
 from leadflow.operators.runs import first_seen_by, steps_between_runs, totals_at_runs
 from leadflow.scale.ordered import Following, OrderedGroups, Previous, RunningSum, exact_median
-from leadflow.storage.scratch import checkpoint
+from leadflow.storage.scratch import staged
 
 _STATUS_COLUMNS = ("disposition", "was_handed_off", "odoo_stage", "odoo_won", "odoo_salesperson")
 
@@ -132,7 +132,7 @@ def stage_moves(changes: DataFrame, rules: QaRules = DEFAULT_RULES) -> DataFrame
 def stage_transitions(changes: DataFrame, rules: QaRules = DEFAULT_RULES) -> DataFrame:
     """How often leads move from one CRM stage to another, and how long they wait first."""
     pair = ["from_stage", "to_stage"]
-    moves = checkpoint(stage_moves(changes, rules))
+    moves = staged(stage_moves(changes, rules))
     counts = moves.groupBy(*pair).agg(
         F.count("*").alias("moves"),
         F.count_distinct("lead_id").alias("leads"),

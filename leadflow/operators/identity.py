@@ -9,7 +9,7 @@ from leadflow.functions.measures import total
 from leadflow.functions.text import comparable
 from leadflow.scale.components import connected_components
 from leadflow.scale.skew import skew_join
-from leadflow.storage.scratch import checkpoint
+from leadflow.storage.scratch import staged
 
 # Anything shorter is a placeholder or an extension rather than a phone number.
 _MIN_NUMBER_LENGTH = 7
@@ -32,23 +32,30 @@ def contact_points(leads: DataFrame) -> DataFrame:
 def linked_leads(leads: DataFrame) -> DataFrame:
     """The leads that share a contact with another, and their `person_id`, the lowest lead id.
 
-    The leads of one contact are linked to the lowest of them rather than to each other, so a
-    number shared by millions makes millions of links and not trillions.
+    The lowest lead of a shared contact is its anchor and stands for all the others, however many
+    they are. Only leads with several anchors join contacts together, so the graph that remains
+    to be searched is far smaller than the table.
     """
-    points = contact_points(leads)
-    shared = (
+    points = staged(contact_points(leads))
+    shared = staged(
         points.groupBy("contact")
-        .agg(F.min("lead_id").alias("a"), F.count("*").alias("leads"))
+        .agg(F.min("lead_id").alias("anchor"), F.count("*").alias("leads"))
         .where(F.col("leads") > 1)
     )
-    links = skew_join(points, shared, ["contact"], spread_by=["lead_id"])
-    components = connected_components(links.select("a", F.col("lead_id").alias("b")))
-    return components.toDF("lead_id", "person_id")
+    anchored = staged(
+        skew_join(points, shared, ["contact"], spread_by=["lead_id"])
+        .groupBy("lead_id")
+        .agg(F.min("anchor").alias("anchor"), F.collect_set("anchor").alias("anchors"))
+    )
+    bridges = anchored.select(F.col("anchor").alias("a"), F.explode("anchors").alias("b"))
+    persons = connected_components(bridges).toDF("anchor", "person_id")
+    joined = skew_join(anchored, persons, ["anchor"], "left", spread_by=["lead_id"])
+    return joined.select("lead_id", F.coalesce("person_id", "anchor").alias("person_id"))
 
 
 def duplicate_lead_clusters(leads: DataFrame) -> DataFrame:
     """Every lead's person, through chains of any length, and how many leads that person has."""
-    linked = linked_leads(leads)
+    linked = staged(linked_leads(leads))
     sizes = linked.groupBy("person_id").agg(F.count("*").alias("person_leads"))
     sized = skew_join(linked, sizes, ["person_id"], spread_by=["lead_id"])
     return leads.join(sized, "lead_id", "left").select(
@@ -89,13 +96,11 @@ def mistyped_contact_pairs(leads: DataFrame) -> DataFrame:
     No two leads are ever compared, so a common name costs no more per lead than a rare one. Near
     keys are found among distinct spellings and then joined back to the leads that use them.
     """
-    keyed = leads.select(
-        "lead_id",
-        comparable(F.col("customer_name")).alias("name"),
-        F.col("contact_key").alias("key"),
-    ).where((F.col("name") != "") & (F.length("key") >= _MIN_NUMBER_LENGTH))
-    one_side = checkpoint(
-        skew_join(keyed, _near_keys(keyed), ["name", "key"], spread_by=["lead_id"]).select(
+    name, key = comparable(F.col("customer_name")), F.col("contact_key")
+    usable = leads.where((F.trim("customer_name") != "") & (F.length(key) >= _MIN_NUMBER_LENGTH))
+    keyed = staged(usable.select("lead_id", name.alias("name"), key.alias("key")))
+    one_side = staged(
+        skew_join(keyed, staged(_near_keys(keyed)), ["name", "key"], spread_by=["lead_id"]).select(
             "lead_id", "name", F.col("rarer_key").alias("key"), "differs_at"
         )
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.rows import one_row_each
 from leadflow.scale.skew import rows_per_task, skew_join
-from leadflow.storage.scratch import checkpoint
+from leadflow.storage.scratch import staged
 
 # An edge is only two numbers, so a task can take several times as many as it takes full rows.
 _EDGES_PER_ROW = 4
@@ -29,16 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are bigints. Edges from a node to itself are ignored.
     """
     edges_per_task = _EDGES_PER_ROW * rows_per_task(edges.sparkSession)
-    remaining = checkpoint(_simple(edges))
+    remaining = staged(_simple(edges))
     merges: list[DataFrame] = []
     while remaining.count() > edges_per_task:
-        merges.append(checkpoint(_merge_targets(remaining, seed=len(merges))))
-        remaining = checkpoint(_contract(remaining, merges[-1]))
+        merges.append(staged(_merge_targets(remaining, seed=len(merges))))
+        remaining = staged(_contract(remaining, merges[-1]))
 
-    labels = checkpoint(_finish_in_one_task(remaining))
+    labels = staged(_finish_in_one_task(remaining))
     for merge in reversed(merges):
-        labels = checkpoint(_undo(merge, labels))
-    return checkpoint(_named_after_lowest(labels)) if merges else labels
+        labels = staged(_undo(merge, labels))
+    return staged(_named_after_lowest(labels)) if merges else labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges between merge targets. A hub has many edges, so both joins are skew joins."""
-    half = checkpoint(skew_join(edges, merge.toDF("a", "new_a"), ["a"], spread_by=["b"]))
+    half = staged(skew_join(edges, merge.toDF("a", "new_a"), ["a"], spread_by=["b"]))
     moved = skew_join(half, merge.toDF("b", "new_b"), ["b"], spread_by=["a"])
     return _simple(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
 

@@ -66,6 +66,11 @@ class Files:
         system, path = self._resolve(location)
         system.delete(path, True)
 
+    def discard_at_exit(self, location: str) -> None:
+        """`discard` when the application ends."""
+        system, path = self._resolve(location)
+        system.deleteOnExit(path)
+
     def _resolve(self, location: str):
         path = self._hadoop.fs.Path(str(location))
         return path.getFileSystem(self._conf), path

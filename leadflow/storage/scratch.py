@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.storage.files import Files, child
+from leadflow.storage.sinks import replace_table
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +38,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """`checkpoint` for results that grow with the input, as a Parquet table.
+
+    That is a little slower to set up but several times faster to read again, and Spark learns its
+    true size. The table is removed when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, "staged")
+    try:
+        return replace_table(rows, folder, "rows")
+    finally:
+        Files(rows.sparkSession).discard_at_exit(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[None]:
     """Keep `rows` on the executors while they are read repeatedly. Lost blocks are recomputed."""
