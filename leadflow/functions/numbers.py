@@ -33,7 +33,7 @@ def percent_of_leads(part: Column, leads: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """Decimal text rounded to cents, halves away from zero; null for any other text."""
-    # Rescaling 1e-999999999 as a decimal would not finish, so the size is judged as a double.
+    # Rescaling 1e-999999999 as a decimal would not finish, so the size is checked as a double.
     size = F.abs(text.try_cast("double"))
     amount = F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e30, text.try_cast(MONEY))
     return F.when(text.rlike(rf"^\s*{DECIMAL_NUMBER}\s*\z"), amount)
@@ -42,7 +42,7 @@ def parse_money(text: Column) -> Column:
 def money_per(amount: Column, count: Column) -> Column:
     """`amount / count` rounded to cents, halves away from zero; 0 where `count` is 0.
 
-    Spark rounds a decimal quotient to a few places, and rounding that again can be a cent off.
+    A decimal quotient is rounded to a few places, and rounding that again can be a cent off.
     Taking the remainder out first makes the division exact.
     """
     numerator = F.abs(amount) * 200 + count

@@ -214,15 +214,18 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
     """About one row, as JSON, for every task's worth of rows in a group."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    group = Window.partitionBy(*keys)
+    rank = F.row_number().over(group.orderBy(*order))
+    # A huge group takes at most half of the cuts allowed, so that one pass is nearly always enough.
+    least_stride = F.ceil(F.count("*").over(group) * 2 / _MAX_CUTS)
     task_rows = rows_per_task(rows.sparkSession)
     while True:
         sample, per_task = size_sample(rows, [*keys, *order], task_rows)
         cuts = (
             sample.select(*keys, *order)
             .distinct()
-            .withColumn("_rank", rank)
-            .where(F.col("_rank") % per_task == 0)
+            .withColumn("_chosen", rank % F.greatest(least_stride, F.lit(per_task)) == 0)
+            .where("_chosen")
             .select(
                 _group_hash(keys).alias("group"),
                 F.to_json(F.struct(*keys, *order), _EXACT_TIMES).alias("point"),

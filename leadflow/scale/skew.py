@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK_SETTING = "spark.leadflow.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
 
-# Enough sampled rows per task's worth of data to judge a size to within about a fifth.
+# Enough sampled rows per task's worth of data to estimate a size to within about a fifth.
 _SAMPLES_PER_TASK = 32
 
 # Salting the largest keys is enough: any other holds less than 1/10,000 of the rows.
@@ -31,7 +31,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def size_sample(rows: DataFrame, identity: Sequence[str], task_rows: int) -> tuple[DataFrame, int]:
-    """A sample for judging group sizes, and how many of its rows stand for `task_rows` rows.
+    """A sample for estimating group sizes, and how many of its rows stand for `task_rows` rows.
 
     It only ever decides how work is divided, never a result. Rows are picked by a hash of the
     columns that identify them, a filter that Spark pushes below joins and aggregations.

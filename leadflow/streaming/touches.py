@@ -174,7 +174,7 @@ class ChatsWithoutCallback(LiveTable):
             newest = self._advance_clock(batch, version)
             self._remember_calls(batch.where("is_call AND lead_id IS NOT NULL"), version)
             chats = replace_table(self._chats_to_review(batch, version), scratch, "to_review")
-            self._chats.commit(self._judge(chats, newest, version), version)
+            self._chats.commit(self._with_status(chats, newest, version), version)
 
     def read(self) -> DataFrame:
         return self._chats.read().where("overdue").drop("overdue")
@@ -213,7 +213,7 @@ class ChatsWithoutCallback(LiveTable):
         stored = waiting.unionByName(called.where("overdue")).select(columns)
         return stored.unionByName(new).distinct()
 
-    def _judge(self, chats: DataFrame, newest: Column, version: int) -> DataFrame:
+    def _with_status(self, chats: DataFrame, newest: Column, version: int) -> DataFrame:
         """Mark each chat as overdue or not, and as deleted if a call followed in time."""
         chatted_at = F.col("occurred_at")
         dated = chats.withColumns(

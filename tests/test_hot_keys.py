@@ -86,6 +86,7 @@ def test_scans_over_cut_groups_equal_plain_windows(rows):
 def test_slices_grow_when_there_would_be_too_many_cuts(rows, monkeypatch):
     monkeypatch.setattr(ordered, "_MAX_CUTS", 5)
     assert_scans_equal_plain_windows(rows)
+    assert_scans_equal_plain_windows(rows.withColumn("key", F.col("key") % 8))
 
 
 def test_small_groups_get_just_the_plain_window(rows):

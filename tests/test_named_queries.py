@@ -7,8 +7,8 @@ import re
 import pytest
 
 from leadflow.plans.catalog import named_queries
-from leadflow.plans.sql import has_sql
-from tests.support import assert_matches_sql, plan_of, write_tables
+from leadflow.plans.sql import has_sql, load_sql
+from tests.support import assert_matches_sql, plan_of, run_sql, write_tables
 
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_sql(name)]
@@ -30,6 +30,7 @@ def test_on_the_sample_tables(spark, data_root, name):
 @pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, name):
+    assert run_sql(odd_dir, load_sql(name)).num_rows > 0
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, name)
 
 
