@@ -34,23 +34,24 @@ def list_table(reports: DataFrame, section: str) -> DataFrame:
 
 def summarize_reports(parsed: DataFrame) -> DataFrame:
     """One row per document: whether it is usable and, if so, its main figures and list lengths."""
-    figures = {
-        "report_date": _report_date(),
-        "leads_today": F.col("hoy.leads"),
-        "leads_mtd": F.col("mtd.leads"),
-        "leads_total": F.col("funnel.leads"),
-        "p50": F.col("hot.p50"),
-        "p70": F.col("hot.p70"),
-        "n_sources": F.size("fuentes"),
-        "n_days": F.size("daily"),
-        "n_flows": F.size("sankey"),
-        "n_new": F.size("detalle_nuevos"),
-        "n_handoffs": F.size("detalle_ventas"),
-        "spend": F.col("meta.spend"),
-        "auto": F.col("meta.auto"),
-    }
-    shown = (F.when(F.col("usable"), value).alias(name) for name, value in figures.items())
-    return parsed.select("document_id", "site_id", "usable", *shown)
+    return parsed.select(
+        "document_id",
+        "site_id",
+        "usable",
+        _report_date().alias("report_date"),
+        F.col("hoy.leads").alias("leads_today"),
+        F.col("mtd.leads").alias("leads_mtd"),
+        F.col("funnel.leads").alias("leads_total"),
+        "hot.p50",
+        "hot.p70",
+        F.array_size("fuentes").alias("n_sources"),
+        F.array_size("daily").alias("n_days"),
+        F.array_size("sankey").alias("n_flows"),
+        F.array_size("detalle_nuevos").alias("n_new"),
+        F.array_size("detalle_ventas").alias("n_handoffs"),
+        "meta.spend",
+        "meta.auto",
+    )
 
 
 def kpi_deltas(reports: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def kpi_deltas(reports: DataFrame) -> DataFrame:
 
 
 def funnel_shares(reports: DataFrame) -> DataFrame:
-    """Each funnel stage as a percentage of all leads. Stages overlap, so these exceed 100."""
+    """Each funnel stage as a percentage of all leads. Stages overlap, so they add up to more."""
     stages = one_row_each(
         {
             "position": position,
@@ -228,7 +229,7 @@ def _coverage() -> list[Column]:
 
 
 def _report_date() -> Column:
-    """`today_lbl` as a date. `try_to_date` would raise on text that older Sparks accepted."""
+    """`today_lbl` as a date. `try_to_date` would raise on text that Spark 2 accepted."""
     day_month_year = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
     iso = F.regexp_replace("today_lbl", day_month_year, "$3-$2-$1")
     return F.when(F.col("today_lbl").rlike(day_month_year), iso.try_cast("date"))

@@ -10,8 +10,7 @@ from leadflow.clock import ReportClock
 from leadflow.operators.cleaning import prepare_leads
 from leadflow.operators.spend import resolve_spend
 from leadflow.sources.lead_source import LeadSource
-from leadflow.sources.tables import read_table
-from leadflow.storage.files import child
+from leadflow.sources.tables import read_table, table_path
 
 # The report time of a query that is given no other. It is fixed so that results can be repeated.
 DEFAULT_CLOCK = ReportClock(datetime(2024, 3, 22, 15))
@@ -22,7 +21,7 @@ SEASON_START = date(2023, 9, 1)
 
 def lead_source(data_dir: str) -> LeadSource:
     """The folder's lead table, as a source whose schema is checked when it is read."""
-    return LeadSource(child(data_dir, "lead_report.parquet"))
+    return LeadSource(table_path(data_dir, "lead_report"))
 
 
 def clean_leads(

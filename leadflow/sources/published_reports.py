@@ -39,9 +39,9 @@ def read_document_files(spark: SparkSession, location: str, site_id: int = 0) ->
 def parse_reports(documents: DataFrame, sections: Iterable[str] = REPORT.names) -> DataFrame:
     """Replace each document's `body` by one typed column per section, with defaults applied.
 
-    Missing numbers become 0 and missing lists empty. `usable` says whether the document can be
-    drawn and `reason` why not; `has_handoff_list` tells an absent list from an empty one. Asking
-    for fewer `sections` lets the parser skip over the others.
+    Missing numbers become 0 and missing lists empty; `has_handoff_list` tells an absent list from
+    an empty one. A document that cannot be drawn is not `usable`, and has a `reason` and null
+    sections. Asking for fewer `sections` lets the parser skip over the others.
     """
     wanted = list(sections)
     needed = StructType([field for field in REPORT if field.name in (*wanted, *_REQUIRED_SECTIONS)])
@@ -50,11 +50,15 @@ def parse_reports(documents: DataFrame, sections: Iterable[str] = REPORT.names)
         (or_zero(F.octet_length("body")) == 0).alias(_IS_EMPTY),
         evaluated_once(parse_json_object(F.col("body"), needed)).alias(_PARSED),
     )
-    columns = {"usable": _reason().isNull(), "reason": _reason()}
+    content = {name: _section(name) for name in wanted}
     if "detalle_ventas" in wanted:
-        columns["has_handoff_list"] = F.col(_PARSED)["detalle_ventas"].isNotNull()
-    columns |= {name: _section(name) for name in wanted}
-    return parsed.withColumns(columns).drop("body", _IS_EMPTY, _PARSED)
+        content["has_handoff_list"] = F.col(_PARSED)["detalle_ventas"].isNotNull()
+    usable = F.col("usable")
+    return (
+        parsed.withColumns({"usable": _reason().isNull(), "reason": _reason()})
+        .withColumns({name: F.when(usable, value) for name, value in content.items()})
+        .drop("body", _IS_EMPTY, _PARSED)
+    )
 
 
 def usable_reports(documents: DataFrame, sections: Iterable[str] = REPORT.names) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.schemas import TABLES
@@ -17,9 +15,14 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_BYTES_TO_PARSE = 128 * 2**10
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return child(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(child(data_dir, f"{name}.parquet"))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,12 +32,10 @@ def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table too small to give every core a row group is dealt out first. A larger one is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if len(paths) >= cores:
-        return rows
-    size = sum(map(Files(spark).size, map(unquote, paths)))
-    tasks = min(cores, size // _MIN_BYTES_TO_PARSE)
-    return rows.repartition(tasks) if tasks > max(1, size // _ROW_GROUP_BYTES) else rows
+    usage = Files(spark).usage(table_path(data_dir, name))
+    row_groups = max(usage.files, usage.bytes // _ROW_GROUP_BYTES)
+    tasks = min(spark.sparkContext.defaultParallelism, usage.bytes // _MIN_BYTES_TO_PARSE)
+    return rows.repartition(tasks) if tasks > row_groups else rows
 
 
 def stream_table(
@@ -47,4 +48,4 @@ def stream_table(
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source rejects the plain path of a single file, but takes a pattern matching it.
-    return reader.parquet(child(data_dir, f"{{{name}}}.parquet"))
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))

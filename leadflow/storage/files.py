@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,13 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+class Usage(NamedTuple):
+    """A number of files and their total size."""
+
+    files: int
+    bytes: int
+
+
 class Files:
     """Hadoop's file system API under the settings of a Spark session."""
 
@@ -33,10 +41,11 @@ class Files:
         system, path = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
-    def size(self, location: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
+    def usage(self, location: str) -> Usage:
+        """What a file takes up, or everything below a folder."""
         system, path = self._resolve(location)
-        return system.getContentSummary(path).getLength()
+        summary = system.getContentSummary(path)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def touch(self, location: str) -> None:
         """Create an empty file."""

@@ -137,7 +137,7 @@ class VersionedTable:
         layers = self._layers()
         if len(layers) <= self._min_layers:
             return False
-        bottom, *upper = (self._files.size(self._path(layer)) for layer in layers)
+        bottom, *upper = (self._files.usage(self._path(layer)).bytes for layer in layers)
         return 2 * sum(upper) >= bottom or len(layers) > _MAX_LAYERS
 
     def _save_in_full(self, rows: DataFrame, version: int) -> None:

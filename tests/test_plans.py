@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow.plans import analysis, dashboard, leads, report
+from leadflow.sources.tables import read_to_parse
 from tests.support import plan_of
 
 
@@ -56,6 +58,12 @@ def test_documents_are_parsed_once_and_never_shuffled(spark, odd_dir, query):
     assert plan.count("from_json") == 1 and "Exchange" not in plan
 
 
+def test_one_file_with_much_text_to_parse_is_dealt_out(spark, data_root):
+    documents = read_to_parse(spark, str(data_root / "sf0.1"), "report_documents")
+    tasks = documents.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize(
     "query", [analysis.filled_daily_trend, analysis.funnel_cube, analysis.source_period_comparison]
 )
