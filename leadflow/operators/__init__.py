@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame transformations. They read no inputs and write no results."""
+"""DataFrame-to-DataFrame transformations. They read no inputs and write no results.
+
+Most only build a plan. Those that must know the size of a group first, or use a result twice, run
+a Spark job when they are called.
+"""

@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from leadflow.plans.catalog import named_queries
 from leadflow.sources.tables import stream_table
 from leadflow.storage.files import Files
-from leadflow.streaming.leads import CurrentLeads, RecentHandoffs
+from leadflow.streaming.leads import CurrentLeads, DailyKpis, RecentHandoffs
 from leadflow.streaming.spend import CampaignSpend
 from leadflow.streaming.touches import ChatsWithoutCallback, ContactSessions
 from tests.odd_tables import odd_tables
 from tests.support import (
+    CLOCK,
     add_file,
     assert_matches_sql,
     assert_rows,
@@ -84,6 +85,15 @@ def feed(spark, tmp_path):
     return deliver
 
 
+def test_totals_stay_right_when_their_layers_are_merged(spark, tmp_path, feed):
+    changes = odd_tables(seed=4)["lead_changes"]
+    data_dir = write_tables(tmp_path / "in")
+    files = [changes[n::10] for n in range(10)]
+    days = feed(DailyKpis(spark, str(tmp_path / "out"), CLOCK), *files)
+    assert list((tmp_path / "out" / "totals").glob("*-full"))
+    assert_matches_sql(days, data_dir, "stream_daily_kpis")
+
+
 def test_only_a_change_newer_than_a_delete_revives_a_lead(spark, tmp_path, feed):
     leads = CurrentLeads(spark, str(tmp_path / "out"))
     assert feed(leads, [change(5, 1, "2024-03-02", "delete")]).isEmpty()
