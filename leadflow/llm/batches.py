@@ -23,6 +23,19 @@ class Texts:
     data: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, texts: pa.Array) -> Texts:
+        """A column of strings or bytes, with null as the empty text."""
+        raw = pc.fill_null(texts.cast(pa.large_binary()), b"")
+        _, offset_buffer, data_buffer = raw.buffers()
+        offsets = np.frombuffer(offset_buffer, np.int64, len(raw) + 1, 8 * raw.offset)
+        return cls(np.frombuffer(data_buffer or b"", np.uint8), offsets).part(0, len(raw))
+
+    def part(self, first: int, last: int) -> Texts:
+        """The texts from `first` to before `last`."""
+        offsets = self.offsets[first : last + 1]
+        return Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -79,13 +92,9 @@ class Words:
 
 def text_slices(texts: pa.Array) -> Iterator[Texts]:
     """A column of texts about a megabyte at a time. No text is cut, and null is empty."""
-    raw = pc.fill_null(texts.cast(pa.large_binary()), b"")
-    _, offset_buffer, data_buffer = raw.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64, len(raw) + 1, 8 * raw.offset)
-    data = np.frombuffer(data_buffer or b"", np.uint8)
-    for first, last in bounded_ranges(np.diff(offsets) + _ROW_BYTES, _SLICE_BYTES):
-        start = offsets[first]
-        yield Texts(data[start : offsets[last]], offsets[first : last + 1] - start)
+    whole = Texts.of(texts)
+    for first, last in bounded_ranges(np.diff(whole.offsets) + _ROW_BYTES, _SLICE_BYTES):
+        yield whole.part(first, last)
 
 
 def bounded_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

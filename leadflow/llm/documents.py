@@ -37,3 +37,8 @@ def key_columns() -> list[Column]:
 def keyed_rows(documents: DataFrame) -> DataFrame:
     """The `KEY` beside a struct `row` of the caller's columns, where their names cannot clash."""
     return documents.select(*key_columns(), F.struct("*").alias("row"))
+
+
+def id_of(order: Column) -> Column:
+    """The `doc_id` behind the first `KEY` column."""
+    return F.nullif(order, F.lit(_LAST_ID))

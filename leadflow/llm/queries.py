@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import decontamination, language, quality, simhash
+from leadflow.functions.rows import one_row_each
+from leadflow.llm import (
+    decontamination,
+    language,
+    lines,
+    mixing,
+    quality,
+    simhash,
+    substrings,
+    toxicity,
+    urls,
+)
 from leadflow.llm.staging import stored
 from leadflow.sources.tables import table_path
 
@@ -67,6 +78,22 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four fifths; the rest are `held_out`."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(0, of=5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix takes from each document when sources weigh 1, 2 and 3 by turns."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return mixing.plan_mix(documents, mixing.cyclic_weights(documents)).usage()
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and the smallest id among its near copies."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
@@ -89,6 +116,61 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more seen earlier, and a digest of the rest."""
+    cut = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"), length=100)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+# The crawl's rules, each a verdict, a host and the beginning of a path.
+URL_RULES = (
+    (urls.ALLOW, "org", "/"),
+    (urls.BLOCK, "example.org", "/es/"),
+    (urls.BLOCK, "example.org", "/en/1"),
+    (urls.ALLOW, "com", "/fr/"),
+    (urls.BLOCK, "com", "/de/"),
+)
+
+# A host with one of these words in its name goes on the block list.
+UNWANTED_HOST = r"(^|[.-])(ads|adult|bets|betting|casino|pills|porn|spam|xxx)([.-]|$)"
+
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, domain, prefix) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule,
+       coalesce(verdict, if(regexp_matches(host, '{UNWANTED_HOST}'), 'block', 'allow')) AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
+"""
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: by the rules, or else by a block list of the crawl's unwanted hosts."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    rules = spark.range(1).select(
+        one_row_each(dict(zip(("verdict", "host", "path"), rule, strict=True)) for rule in URL_RULES)
+    )
+    hosts = pages.select(urls.url_host(F.col("url")).alias("host"))
+    return urls.judge_urls(pages, rules, hosts.where(F.col("host").rlike(UNWANTED_HOST)).distinct())
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occurred earlier, and how many lines went."""
+    return lines.dedup_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
