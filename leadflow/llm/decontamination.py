@@ -94,7 +94,7 @@ def drop_contaminated(
 
 
 def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Join rows of equal `width` whose `fingerprint`s differ in at most `radius` bits.
+    """Join rows of equal `width` whose `fingerprint`s are at a `distance` of at most `radius`.
 
     The caller must have bounded the size of `indexed`, which is broadcast. A pair appears once for
     each block that finds it.
@@ -109,7 +109,7 @@ def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFr
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed_fingerprint")))
     pairs = windows.select("*", _block_keys()).join(F.broadcast(index), "block_key")
-    return pairs.where(distance <= radius).drop("block_key")
+    return pairs.where(distance <= radius).withColumn("distance", distance).drop("block_key")
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -143,7 +143,11 @@ def _candidates(corpus: DataFrame, items: DataFrame, search: LeakSearch) -> Data
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [1]
     sized = items.select("item", "words", "width", F.lit(1).alias("stride"))
     indexed = _fingerprinted_windows(_with_hashes(sized), widths[-1]).select(
-        "item", "width", "fingerprint", F.col("start").alias("offset"), F.size("words").alias("size")
+        "item",
+        "width",
+        "fingerprint",
+        F.col("start").alias("offset"),
+        F.size("words").alias("size"),
     )
     shapes = one_row_each({"width": width, "stride": _stride(width)} for width in widths)
     windows = _fingerprinted_windows(_with_hashes(corpus).select("*", shapes), widths[-1])
@@ -158,8 +162,9 @@ def _candidates(corpus: DataFrame, items: DataFrame, search: LeakSearch) -> Data
         "item",
         F.greatest(aligned, F.lit(0)).alias("first_word"),
         F.slice("words", first + 1, end - first).alias("stretch"),
+        "distance",
     )
-    return placed.distinct()
+    return placed.groupBy(placed.columns[:-1]).agg(F.min("distance").alias("distance"))
 
 
 def _verify(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -175,7 +180,7 @@ def _verify(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> Data
         .select("*", evaluated_once(similarity).alias("similarity"))
         .where(F.round("similarity", 12) >= search.min_similarity)
     )
-    best = F.min(F.struct(-F.col("similarity"), "first_word"))
+    best = F.min(F.struct(-F.col("similarity"), "distance", "first_word"))
     return scored.groupBy("doc_id", *KEY, "item_id").agg(
         F.max("similarity").alias("similarity"), best["first_word"].alias("first_word")
     )
@@ -200,7 +205,7 @@ def _fingerprinted_windows(rows: DataFrame, widest: int) -> DataFrame:
 
 
 def _block_keys() -> Column:
-    """For `select`: a `block_key` row for each block, made of the width, its number and its bits."""
+    """For `select`: a `block_key` row per block, made of the width, its number and its bits."""
 
     def key(block: int) -> Column:
         bits = F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
