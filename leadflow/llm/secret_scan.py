@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions.numbers import or_zero
 from leadflow.functions.rows import evaluated_once
 from leadflow.llm.documents import readable_text
 from leadflow.llm.staging import stored
@@ -36,12 +37,14 @@ _OPAQUE_TOKEN = r"(?=[\w+/-]{16})(?=.[a-z_+/-]*+[0-9A-Z])[\w+/-]++(?:\.[\w-]{8,}
 _CANDIDATE = rf"(?<![\w+/-])(?:{_PRIVATE_KEY}|{_ASSIGNED_VALUE}|{_OPAQUE_TOKEN})"
 
 # The published beginnings of well-known kinds of credential.
-_KNOWN_PREFIX = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|eyJ|-----BEGIN)"
+_KNOWN_PREFIX = (
+    r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|eyJ|-----BEGIN)"
+)
 
 # Words near a candidate that speak for a credential, for some other code, or for a mere example.
 _NEIGHBOURS = {
     "secret": "secret|token|passw(?:or)?d|pwd|key|auth|bearer|credential",
-    "harmless": r"commit|revision|sha\d*|md5|hash|digest|checksum|etag|uuid|(?<![a-z])id|order|version",
+    "harmless": r"commit|revision|sha\d*|md5|hash|digest|checksum|etag|uuid|(?<![a-z])id|order",
     "example": "example|sample|dummy|fake|placeholder",
 }
 
@@ -80,6 +83,7 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     These are the findings to review and label. `start` counts characters from 0.
     """
     matches = evaluated_once(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)).alias("matches")
+    gaps = evaluated_once(F.split("text", _CANDIDATE)).alias("gaps")
     named = F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path")
     lengths = F.transform("matches", lambda match, i: F.length(F.get("gaps", i)) + F.length(match))
     number = F.col("number")
@@ -87,7 +91,7 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
         documents.select("doc_id", named, readable_text().alias("text"))
         .select("*", matches)
         .where(F.size("matches") > 0)
-        .select("doc_id", "path", "matches", evaluated_once(F.split("text", _CANDIDATE)).alias("gaps"))
+        .select("doc_id", "path", "matches", gaps)
         .select("*", evaluated_once(_running_totals(lengths, F.size("matches"))).alias("ends"))
         .select("*", F.posexplode("matches").alias("number", "candidate"))
         .select(
@@ -108,7 +112,7 @@ def train_secret_filter(
     dictionary: tuple[str, ...] = DICTIONARY,
     seed: int = 0,
 ) -> SecretFilter:
-    """Fit a forest to at most `max_findings` candidates, picked by hash, that have an `is_secret`."""
+    """Fit a forest to at most `max_findings` candidates with an `is_secret`, picked by hash."""
     texts = ["candidate", "path", "before", "after"]
     sample = (
         findings.where("is_secret IS NOT NULL")
@@ -120,8 +124,11 @@ def train_secret_filter(
     examples = stored(stored(sample).select("label", _features(dictionary).alias("values")))
     if examples.select("label").distinct().count() < 2:
         return SecretFilter(None, dictionary)
-    forest = RandomForestClassifier(numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", seed=seed)
-    return SecretFilter(forest.fit(examples.withColumn("features", array_to_vector("values"))), dictionary)
+    forest = RandomForestClassifier(
+        numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", seed=seed
+    )
+    vectors = examples.withColumn("features", array_to_vector("values"))
+    return SecretFilter(forest.fit(vectors), dictionary)
 
 
 def scan_secrets(documents: DataFrame, model: SecretFilter, path: str = "source") -> DataFrame:
@@ -173,12 +180,14 @@ def _features(dictionary: tuple[str, ...]) -> Column:
         rate("(?i)[aeiou](?=[b-df-hj-np-tv-z])"),
         rate(r"(.)(?=\1)"),
     ]
+    # The parts of a host name are no neighbouring words.
+    around = F.regexp_replace(F.concat_ws(" ", before, after), r"\w+(?:\.\w+)+", "")
     neighbours = [
         before.rlike(r"""[=:]\s*["']?\z"""),
         before.rlike(r"""["']\z""") & after.rlike(r"""^["']"""),
         before.rlike(r"://[^\s/]+:\z"),
         *(before.rlike(rf"(?:{kind})\w*\W*\z") for kind in _NEIGHBOURS.values()),
-        *(F.concat_ws(" ", before, after).rlike(rf"\b(?:{kind})\b") for kind in _NEIGHBOURS.values()),
+        *(around.rlike(rf"\b(?:{kind})\b") for kind in _NEIGHBOURS.values()),
     ]
     places = [F.lower("path").rlike(pattern) for pattern in _PATHS.values()]
     values = [*shape, *transitions, share(f"(?i){words}"), *places, *neighbours]
@@ -190,6 +199,6 @@ def _running_totals(values: Column, size: Column) -> Column:
 
     def add_earlier(totals: Column, sweep: Column) -> Column:
         back = F.call_function("shiftleft", F.lit(1), sweep)
-        return F.transform(totals, lambda own, i: own + F.coalesce(F.get(totals, i - back), F.lit(0)))
+        return F.transform(totals, lambda own, i: own + or_zero(F.get(totals, i - back)))
 
     return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(size)).cast("int")), values, add_earlier)
