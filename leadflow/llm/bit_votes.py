@@ -36,7 +36,7 @@ def with_majority(rows: DataFrame, votes: Sequence[str], name: str) -> DataFrame
         rows, by_weight = computed(rows, by_weight)
         while any(len(level) >= 3 for level in by_weight):
             rows, by_weight = computed(rows, _add_triples(by_weight))
-        # A generator starts a new method in the compiled code. The JVM leaves long ones unoptimized.
+        # A generator starts a new compiled method. The JVM would leave one long one unoptimized.
         rows = rows.selectExpr("inline(array(struct(*)))")
     return rows.selectExpr(*carried, f"{by_weight[-1][0]} AS {name}")
 

@@ -65,8 +65,8 @@ def drop_repeated_lines(documents: DataFrame, size: RunSize = RunSize()) -> Data
     """The rows with their `text` shortened, except those of which no word is left."""
     cleaned = _without_runs(documents, size)
     emptied = (F.col("n_removed_lines") > 0) & (F.btrim("text", F.lit(BLANKS)) == "")
-    rows = cleaned.where(~emptied).select(F.col("row").withField("text", F.col("text")).alias("row"))
-    return rows.select("row.*")
+    shortened = F.col("row").withField("text", F.col("text")).alias("row")
+    return cleaned.where(~emptied).select(shortened).select("row.*")
 
 
 def _without_runs(documents: DataFrame, size: RunSize) -> DataFrame:
@@ -137,17 +137,17 @@ def _stretches(documents: DataFrame, size: RunSize) -> DataFrame:
     lines = stored(split.withColumns(digest).drop("line"))
     recurring = lines.groupBy(*digest).count().where("count > 1").drop("count")
     named = stored(recurring.withColumn("id", F.monotonically_increasing_id()))
-    kept = stored(skew_join(lines, named, list(digest), spread_by=[*KEY, "number"]).drop("high", "low"))
+    kept = skew_join(lines, named, list(digest), spread_by=[*KEY, "number"]).drop("high", "low")
 
     island = F.col("number") - F.dense_rank().over(Window.partitionBy(*KEY).orderBy("number"))
-    members = F.sort_array(F.collect_list(F.struct("number", F.struct("id", "chars").alias("line"))))
+    member = F.struct("number", F.struct("id", "chars").alias("line"))
     return (
         kept.withColumn("island", island)
         .distinct()
         .groupBy(*KEY, "island")
         .agg(
             F.min("number").alias("first_line"),
-            members["line"].alias("lines"),
+            F.sort_array(F.collect_list(member))["line"].alias("lines"),
             F.sum("chars").alias("chars"),
         )
         .where((F.size("lines") >= size.min_lines) & (F.col("chars") >= size.min_chars))
@@ -163,8 +163,8 @@ def _symbols(originals: DataFrame, size: RunSize) -> DataFrame:
     """
     count, index = F.size("lines"), F.col("index")
     directions = one_row_each(
-        {"sequence": mark(F.col("stretch")), "position": position, "symbol": mark(F.col("entry.id"))}
-        for mark, position in ((F.lit, index), (F.bitwise_not, count - 1 - index))
+        {"sequence": mark(F.col("stretch")), "position": place, "symbol": mark(F.col("entry.id"))}
+        for mark, place in ((F.lit, index), (F.bitwise_not, count - 1 - index))
     )
     symbols = (
         originals.select("*", "earliest.*", F.posexplode("lines").alias("index", "entry"))
@@ -206,10 +206,11 @@ def _runs_in_intervals(symbols: DataFrame) -> DataFrame:
     intervals = entries.groupBy("interval").agg(
         F.min("earliest").alias("earliest"), F.min("shared").alias("n_lines")
     )
-    by_rank = skew_join(entries.select("rank", "interval"), intervals, ["interval"], spread_by=["rank"])
-    later = skew_join(suffixes, by_rank, ["rank"], spread_by=PLACE).where(place != F.col("earliest"))
+    ranks = entries.select("rank", "interval")
+    by_rank = skew_join(ranks, intervals, ["interval"], spread_by=["rank"])
+    copies = skew_join(suffixes, by_rank, ["rank"], spread_by=PLACE)
     back = F.when(F.col("sequence") < 0, F.col("n_lines") - 1).otherwise(0)
-    return later.select(
+    return copies.where(place != F.col("earliest")).select(
         *KEY,
         (F.col("line") - back).alias("first_line"),
         "n_lines",

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 
 def with_sum_before(
-    rows: DataFrame, name: str, value: str, keys: Sequence[str], bucket: Column, order: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    value: str,
+    keys: Sequence[str],
+    bucket: Column,
+    order: Sequence[str],
 ) -> DataFrame:
     """Add the sum of `value` over the rows of the group that come before, by bucket and `order`.
 

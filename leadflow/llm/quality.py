@@ -103,7 +103,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 
 def keep_good_documents(documents: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """The rows that a policy keeps, unchanged. Their bits travel with them, so nothing is joined."""
+    """The rows that a policy keeps, unchanged. Their bits travel with them, without a join."""
     ledger = _assessed(documents, F.struct("*").alias("row"))
     return apply_policy(ledger, policy).where("kept").select("row.*")
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.rows import one_row_each
 from leadflow.llm import (
     decontamination,
     language,
@@ -117,7 +116,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats 100 bytes or more seen earlier, and a digest of the rest."""
+    """How much of each document repeats 100 or more earlier bytes, and a digest of the rest."""
     cut = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"), length=100)
     return cut.select(
         "doc_id",
@@ -159,9 +158,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict: by the rules, or else by a block list of the crawl's unwanted hosts."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    rules = spark.range(1).select(
-        one_row_each(dict(zip(("verdict", "host", "path"), rule, strict=True)) for rule in URL_RULES)
-    )
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
     hosts = pages.select(urls.url_host(F.col("url")).alias("host"))
     return urls.judge_urls(pages, rules, hosts.where(F.col("host").rlike(UNWANTED_HOST)).distinct())
 

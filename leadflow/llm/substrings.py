@@ -61,9 +61,11 @@ def remove_repeats(
     phrases = stored(_compared(parsed))
     disputed = stored(_with_bytes(phrases.where("NOT copy"), texts, length, phrases_per_trigger))
 
-    by_trigger = disputed.where("NOT crowded").repartition("trigger").sortWithinPartitions("trigger")
     ranges = (
-        by_trigger.mapInArrow(partial(_order_suffixes, parsing), _longs(_RANGE))
+        disputed.where("NOT crowded")
+        .repartition("trigger")
+        .sortWithinPartitions("trigger")
+        .mapInArrow(partial(_order_suffixes, parsing), _longs(_RANGE))
         .unionByName(_repeats_by_string(disputed.where("crowded"), length))
         .unionByName(phrases.where("copy").select(*_RANGE))
     )
@@ -71,7 +73,7 @@ def remove_repeats(
 
 
 def _compared(phrases: DataFrame) -> DataFrame:
-    """The phrases that are a `copy` or disputed. A trigger's `crowd` bounds its disputed phrases."""
+    """The phrases that are a `copy` or disputed. `crowd` bounds a trigger's disputed phrases."""
     variants, context = F.col("variants"), F.col("context")
     order = Window.partitionBy("trigger", F.when(variants <= _APART, context)).orderBy(
         context, *KEY, "first"
@@ -92,7 +94,7 @@ def _compared(phrases: DataFrame) -> DataFrame:
 
 
 def _with_bytes(disputed: DataFrame, texts: DataFrame, length: int, limit: int) -> DataFrame:
-    """Disputed phrases with the bytes of their `context`, and whether their trigger is `crowded`."""
+    """Disputed phrases with their `context` as bytes, and whether their trigger is `crowded`."""
     crowded = disputed.where(F.col("crowd") > limit).select("trigger").distinct()
     marked = disputed.join(crowded.withColumn("crowded", F.lit(True)), "trigger", "left")
     phrase = F.struct("first", "count", "lead", "trigger", F.isnotnull("crowded").alias("crowded"))
@@ -136,7 +138,9 @@ def _cut(texts: DataFrame, spans: DataFrame) -> DataFrame:
 
         return pa.array(map(rest, raw.to_pylist(), cuts.to_pylist()), pa.binary())
 
-    joined = texts.join(spans, list(KEY), "left").withColumn("spans", F.coalesce("spans", F.array()))
+    joined = texts.join(spans, list(KEY), "left").withColumn(
+        "spans", F.coalesce("spans", F.array())
+    )
     kept = F.arrow_udf(outside, "binary")("text", "spans").alias("kept")
     return joined.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept)
 

@@ -35,7 +35,7 @@ _Z = 1.96
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. It sees at most `max_examples` labelled documents, picked by hash."""
+    """How a model is fitted. It sees at most `max_examples` labelled documents, picked by hash."""
 
     max_examples: int = 30_000
     max_terms: int = 20_000
@@ -59,7 +59,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`."""
     examples = stored(_examples(documents, labels, training))
-    sizes = {(row.fold, row.toxic): row["count"] for row in examples.groupBy("fold", "toxic").count().collect()}
+    cells = examples.groupBy("fold", "toxic").count().collect()
+    sizes = {(fold, toxic): size for fold, toxic, size in cells}
     n_examples = sum(sizes.values())
     base_rate = sum(size for (_, toxic), size in sizes.items() if toxic) / max(n_examples, 1)
     if {toxic for fold, toxic in sizes if fold != _CALIBRATION_FOLD} != {0, 1}:
@@ -89,7 +90,9 @@ def train_toxicity(
     # One certain example at each end keeps the curve defined when the fold lacks a class.
     ends = documents.sparkSession.range(2).select(F.col("id").cast("double"), "id")
     points = unseen.select("raw_score", "toxic").union(ends)
-    calibration = IsotonicRegression(featuresCol="raw_score", labelCol="toxic", predictionCol="score")
+    calibration = IsotonicRegression(
+        featuresCol="raw_score", labelCol="toxic", predictionCol="score"
+    )
     return ToxicityModel(base_rate, lexicon, trees, calibration.fit(points))
 
 
@@ -120,7 +123,9 @@ def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> Da
     )
 
 
-def _learn_lexicons(examples: DataFrame, base_rate: float, max_terms: int) -> list[dict[str, float]]:
+def _learn_lexicons(
+    examples: DataFrame, base_rate: float, max_terms: int
+) -> list[dict[str, float]]:
     """The `max_terms` heaviest terms by all examples, and then by all but each fold in turn."""
     uses = examples.select("fold", "toxic", F.explode(distinct_terms(F.col("text"))).alias("term"))
     subsets = [F.lit(True), *(F.col("fold") != fold for fold in range(_FOLDS))]

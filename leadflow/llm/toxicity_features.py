@@ -130,7 +130,7 @@ def _undisguised(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _terms(plain: pa.Array) -> list[pa.Array]:
-    """The words and their stems of each length, ending in a hyphen; null where they are too short."""
+    """The words and their stems of each length, ending in a hyphen; null where too short."""
     lengths = pc.utf8_length(plain)
     forms = [(1, plain)]
     forms += [(size, pc.utf8_replace_slice(plain, size, 2**31 - 1, "-")) for size in _STEM_LETTERS]

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.rows import evaluated_once, record
+from leadflow.functions.rows import evaluated_once, one_row_each, record
 from leadflow.functions.text import ascii_lower
 from leadflow.llm.bloom_cascade import build_cascade, hashed
 from leadflow.llm.staging import stored
@@ -53,11 +53,9 @@ def judge_urls(
     broadcast, so lists of more than `keys_per_cascade` entries are applied in several passes.
     """
     entries = stored(_entries(rules, blocked_hosts))
-    url = F.col("url")
-    judged = (
-        pages.select("page_id", F.inline(F.array(record({"host": url_host(url), "path": url_path(url)}))))
-        .select("*", evaluated_once(_offers(entries)).alias("offers"))
-    )
+    parts = {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
+    parsed = pages.select("page_id", one_row_each([parts]))
+    judged = parsed.select("*", evaluated_once(_offers(entries)).alias("offers"))
     passes = max(1, math.ceil(entries.count() / keys_per_cascade))
     for turn in range(passes):
         judged = _drop_unlisted(stored(judged) if turn else judged, entries, turn, passes)
@@ -100,7 +98,8 @@ def _offers(entries: DataFrame) -> Column:
 
     def offer(shape: Column) -> Column:
         domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-        return record({"kind": shape["kind"], "host": domain, "path": F.left("path", shape["length"])})
+        beginning = F.left("path", shape["length"])
+        return record({"kind": shape["kind"], "host": domain, "path": beginning})
 
     return F.transform(shapes, offer)
 
@@ -117,7 +116,8 @@ def _drop_unlisted(pages: DataFrame, entries: DataFrame, turn: int, passes: int)
     keys = F.transform("offers", key)
     listed = entries.select(key(F.struct("kind", "host", "path")).alias("key"))
     universe = pages.select(F.explode(keys).alias("key"))
-    cascade = build_cascade(listed.where(is_due(F.col("key"))), universe.where(is_due(F.col("key"))))
+    due = is_due(F.col("key"))
+    cascade = build_cascade(listed.where(due), universe.where(due))
     kept = F.filter("offers", lambda offer, i: F.get("flags", i) | ~is_due(key(offer)))
     flagged = pages.withColumn("flags", cascade.flags(pages.sparkSession, keys))
     return flagged.withColumn("offers", kept).drop("flags")

@@ -43,7 +43,9 @@ def test_items_of_any_length_are_found_at_any_offset(spark, index_rows):
     items = {n: prose(("item", n), n) for n in (5, 6, 8, 9, 13, 14, 19, 29, 30, 41, 62, 83, 400)}
     places = [(n, offset) for n in items for offset in range(22)]
     texts = [f"{prose((n, k), k)} {items[n]} {prose((k, n), k % 2 * 30)}" for n, k in places]
-    benchmark, search = frame(spark, items.items(), ITEMS), LeakSearch(index_rows_per_pass=index_rows)
+    benchmark, search = frame(spark, items.items(), ITEMS), LeakSearch(
+        index_rows_per_pass=index_rows
+    )
     found = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark, search)
     assert_rows(found, [(i, n, 1.0, offset) for i, (n, offset) in enumerate(places)])
 
@@ -83,7 +85,8 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
 
 def test_the_query_matches_searching_every_document_for_every_item(spark, sample_dir, ask):
     sql = r"""
-        CREATE OR REPLACE MACRO plain(text) AS regexp_replace(lower(text || ' '), '[^\pL\pN]+', ' ', 'g');
+        CREATE OR REPLACE MACRO plain(text) AS
+            regexp_replace(lower(text || ' '), '[^\pL\pN]+', ' ', 'g');
         WITH texts AS MATERIALIZED (SELECT doc_id, plain(text) AS text FROM documents),
              items AS MATERIALIZED (SELECT plain(text) AS item FROM benchmark)
         SELECT doc_id, bool_or(contains(text, item)) FROM texts, items GROUP BY doc_id"""

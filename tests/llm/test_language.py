@@ -35,7 +35,9 @@ def test_a_profile_is_the_sum_of_bound_rotated_letter_vectors():
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(i, prose(i, 30, parts), name) for name, parts in SYLLABLES.items() for i in range(9)]
-    return documents(spark, [*rows, (1, "no label", None), (2, None, "dd"), (3, "1", "dd")], LABELLED)
+    return documents(
+        spark, [*rows, (1, "no label", None), (2, None, "dd"), (3, "1", "dd")], LABELLED
+    )
 
 
 def test_prototypes_do_not_depend_on_partitioning(examples):
@@ -51,8 +53,10 @@ def test_odd_texts_get_a_language_only_if_they_have_a_letter(spark, examples):
     found = tuples(language.identify_languages(documents(spark, rows), model))
     assert [row[:2] for row in found[:2]] == [(None, "cc")] * 2
     for (_, text), (_, guess, score, _) in zip(rows[:-2], found[2:], strict=True):
-        has_letter = any(map(str.isalpha, text or ""))
-        assert guess in SYLLABLES and 0 <= score <= 1 if has_letter else (guess, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert guess in SYLLABLES and 0 <= score <= 1
+        else:
+            assert (guess, score) == ("und", 0)
 
 
 def test_ties_go_to_the_first_language_and_no_training_to_none(spark):

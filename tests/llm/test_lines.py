@@ -35,7 +35,9 @@ def test_ranks_and_common_prefixes_match_sorting_the_suffixes(spark):
     shared = dice.choices(range(3), k=11)
     sequences = [[7] * 9, [7] * 6, [0, *shared, 1], [2, *shared, 0], shared, shared, [5]]
     sequences += [dice.choices(range(2), k=dice.randint(1, 14)) for _ in range(25)]
-    rows = [(i, place, symbol) for i, one in enumerate(sequences) for place, symbol in enumerate(one)]
+    rows = [
+        (i, place, symbol) for i, one in enumerate(sequences) for place, symbol in enumerate(one)
+    ]
     found = tuples(suffix_array(frame(spark, rows, "sequence long, position int, symbol long")))
 
     alphabet = {sequences[i][place]: rank for i, place, rank, _ in found}

@@ -86,13 +86,18 @@ def test_a_rerun_on_other_partitions_agrees(spark, mix):
 
 
 def test_the_query_matches_resharing_step_by_step(spark, sample_dir, ask):
-    rows = [(i, len(words_of(text)), s) for i, text, s in tuples(ask("SELECT doc_id, text, source FROM documents"))]
+    rows = [
+        (i, len(words_of(text)), s)
+        for i, text, s in tuples(ask("SELECT doc_id, text, source FROM documents"))
+    ]
     sizes = Counter()
     for _, size, source in rows:
         sizes[source] += size
     weights, full = {source: i % 3 + 1 for i, source in enumerate(sorted(sizes))}, {}
     while True:
-        level = (sizes.total() - sum(full.values())) / sum(weights[s] for s in sizes if s not in full)
+        level = (sizes.total() - sum(full.values())) / sum(
+            weights[s] for s in sizes if s not in full
+        )
         targets = {source: full.get(source, level * weight) for source, weight in weights.items()}
         if not (over := {s: 3.0 * sizes[s] for s in sizes if targets[s] > 3 * sizes[s]}):
             break

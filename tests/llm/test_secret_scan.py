@@ -29,7 +29,8 @@ def made_up(number):
 def files(spark, numbers):
     def row(number):
         line, path, _ = KINDS[number % len(KINDS)]
-        return number, f"{prose(number, 9)} {line.format(made_up(number))} {prose(-number, 9)}", path
+        text = f"{prose(number, 9)} {line.format(made_up(number))} {prose(-number, 9)}"
+        return number, text, path
 
     return documents(spark, map(row, numbers), FILES)
 
@@ -38,7 +39,9 @@ def files(spark, numbers):
 def model(spark):
     findings = secret_scan.find_candidates(files(spark, range(200)))
     label = F.when(F.col("doc_id") > 3, F.col("doc_id") % len(KINDS) == 0)
-    return secret_scan.train_secret_filter(findings.withColumn("is_secret", label), max_findings=150)
+    return secret_scan.train_secret_filter(
+        findings.withColumn("is_secret", label), max_findings=150
+    )
 
 
 def test_candidates_of_each_kind_with_their_place(spark):

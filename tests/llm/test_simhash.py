@@ -74,7 +74,9 @@ def test_fingerprints_of_odd_texts(spark):
 @pytest.mark.usefixtures("tiny_tasks")
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 3_000)
-    copies = [(5, text), (5, text), (None, text.upper()), *((i, text + " more") for i in range(9, 30))]
+    copies = [
+        (5, text), (5, text), (None, text.upper()), *((i, text + " more") for i in range(9, 30))
+    ]
     others = [(5, prose(2, 50)), (None, prose(3, 50)), (7, None), (8, "")]
     rows = documents(spark, copies + others)
     kept = simhash.drop_near_duplicates(rows)
@@ -82,7 +84,9 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_the_query_matches_all_pairs(spark, sample_dir, ask):
-    prints = {i: plain_fingerprint(text) for i, text in tuples(ask("SELECT doc_id, text FROM documents"))}
+    prints = {
+        i: plain_fingerprint(text) for i, text in tuples(ask("SELECT doc_id, text FROM documents"))
+    }
     close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     expected = [(i, f"{prints[i]:016x}", min(group)) for i, group in groups(prints, close).items()]
     assert_rows(queries.simhash_near_dedup(spark, sample_dir), expected)

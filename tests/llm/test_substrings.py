@@ -43,7 +43,9 @@ def tangled_texts(length):
     periodic = ["a" * length, "a" * (length + 1), "ab" * 3 * length, "\0" * 2 * length]
     halves = [prose("split", length)[: length // 2 + 1], prose("split", length)[length // 2 + 1 :]]
     coin_flips = ["".join(dice.choices("01", k=3 * length)) for _ in range(20)]
-    return [*ODD_TEXTS, *spliced, *exact, *periodic, *halves, "".join(halves), *coin_flips, *spliced[:3]]
+    return [
+        *ODD_TEXTS, *spliced, *exact, *periodic, *halves, "".join(halves), *coin_flips, *spliced[:3]
+    ]
 
 
 @pytest.mark.parametrize("length", [9, 10, 31, 100])
@@ -68,7 +70,9 @@ def test_dictionary_and_parse_combine_into_suffix_order(length):
     assert np.diff(run).tolist() == [a != b for a, b in zip(strings, strings[1:], strict=False)]
 
 
-@pytest.mark.parametrize(("length", "crowd", "batch_rows"), [(100, 512, 1_000), (100, 2, 4), (12, 6, 9)])
+@pytest.mark.parametrize(
+    ("length", "crowd", "batch_rows"), [(100, 512, 1_000), (100, 2, 4), (12, 6, 9)]
+)
 def test_tangled_repeats_match_a_plain_search(spark, length, crowd, batch_rows):
     texts = tangled_texts(length)
     rows = [*enumerate(texts), (None, texts[20] + " without an id")]
@@ -87,8 +91,9 @@ def test_a_repeat_at_the_far_end_of_a_very_long_text(spark):
 
 
 def test_the_query_matches_a_plain_search(spark, sample_dir, ask):
+    rows = tuples(ask("SELECT doc_id, text FROM documents"))
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in cut_plainly(tuples(ask("SELECT doc_id, text FROM documents")), 100)
+        for doc_id, size, spans, kept in cut_plainly(rows, 100)
     ]
     assert_rows(queries.substring_dedup(spark, sample_dir), expected)

@@ -41,7 +41,9 @@ def test_a_learned_insult_is_caught_anywhere_and_in_disguise(spark):
     texts = [prose(i, 5 + i * 7 % 400) + " zorg" * (i % 4 == 0) for i in range(200)]
     labels = [*((i, int(i % 4 == 0)) for i in range(200)), (0, 0), (None, 1), (1, None), (999, 1)]
     training = toxicity.Training(max_examples=150, trees=5)
-    model = toxicity.train_toxicity(documents(spark, enumerate(texts)), frame(spark, labels, LABELS), training)
+    model = toxicity.train_toxicity(
+        documents(spark, enumerate(texts)), frame(spark, labels, LABELS), training
+    )
     assert max(model.lexicon, key=model.lexicon.get) == "zorg"
 
     rude = [(None, "what a Z0RG!"), (50, "zorg"), (50, "zorg"), (51, "fine " * 300_000 + "zorg")]

@@ -34,7 +34,9 @@ CASES = {
 
 
 def test_a_cascade_is_exact_and_small(spark):
-    universe = spark.range(30_000).select("id", hashed((F.col("id") % 20_000).cast("string")).alias("key"))
+    universe = spark.range(30_000).select(
+        "id", hashed((F.col("id") % 20_000).cast("string")).alias("key")
+    )
     cascade = build_cascade(universe.where("id % 10 = 0"), universe)
     listed = cascade.flags(spark, F.array("key"))[0]
     assert universe.where(listed != (F.col("id") % 10 == 0)).isEmpty()
@@ -56,7 +58,9 @@ def test_rules_come_before_the_block_list(spark, keys_per_cascade):
 
 def test_without_lists_everything_is_allowed(spark):
     pages = frame(spark, [(1, "http://a.test/x")], "page_id long, url string")
-    assert_rows(urls.judge_urls(pages, frame(spark, [], RULES)), [(1, "a.test", "/x", None, "allow")])
+    assert_rows(
+        urls.judge_urls(pages, frame(spark, [], RULES)), [(1, "a.test", "/x", None, "allow")]
+    )
 
 
 def test_the_query_matches_its_sql_without_a_join(spark, sample_dir, ask):
