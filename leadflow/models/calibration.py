@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import IsotonicRegression
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.leads import is_open
 from leadflow.functions.measures import totals
-from leadflow.storage.scratch import checkpoint
+from leadflow.scale.ordered import Latest, OrderedGroups
+from leadflow.scale.skew import rows_per_task
+from leadflow.storage.scratch import staged
+
+_LEVEL = "odoo_probability"
 
 
 def calibrate_close_probability(leads: DataFrame) -> DataFrame:
@@ -17,15 +24,35 @@ def calibrate_close_probability(leads: DataFrame) -> DataFrame:
     This is the isotonic fit: the never-decreasing curve closest to the outcomes. Leads are counted
     per stated value first, which leaves the fit unchanged.
     """
-    decided = leads.where(F.col("odoo_probability").isNotNull() & ~is_open())
-    levels = checkpoint(decided.groupBy("odoo_probability").agg(*totals(("leads", "ganados"))))
-    if levels.isEmpty():
-        return levels.withColumn("win_probability", F.lit(None).cast("double"))
-    regression = IsotonicRegression(
-        featuresCol="odoo_probability",
-        labelCol="win_rate",
-        weightCol="leads",
-        predictionCol="win_probability",
-    )
-    model = regression.fit(levels.withColumn("win_rate", F.col("ganados") / F.col("leads")))
-    return model.transform(levels)
+    decided = leads.where(F.col(_LEVEL).isNotNull() & ~is_open())
+    levels = staged(decided.groupBy(_LEVEL).agg(*totals(("leads", "ganados"))))
+    rates = _pooled(levels).select(_LEVEL, (F.col("ganados") / F.col("leads")).alias("rate"))
+    in_order = OrderedGroups.of(levels.join(rates, _LEVEL, "left"), (), [_LEVEL], drawn_from=levels)
+    return in_order.scan(win_probability=Latest(F.col("rate"))).rows.drop("rate")
+
+
+def _pooled(levels: DataFrame) -> DataFrame:
+    """Blocks of adjacent levels with strictly rising win rates, each under its first level.
+
+    Neighbours that violate the order may be pooled in any sequence. So ranges are pooled apart, and
+    what is left is counted and pooled in ever fewer ranges. Little is left, since `n` leads can
+    make only about `n ** (2 / 3)` different rates.
+    """
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: list[tuple[float, int, int]] = []
+        for batch in batches:
+            for level, leads, wins in zip(*batch.to_pydict().values(), strict=True):
+                while blocks and blocks[-1][2] * leads >= wins * blocks[-1][1]:
+                    level, more_leads, more_wins = blocks.pop()
+                    leads, wins = leads + more_leads, wins + more_wins
+                blocks.append((level, leads, wins))
+        if blocks:
+            yield pa.record_batch(list(zip(*blocks, strict=True)), batch.schema)
+
+    per_task, tasks = rows_per_task(levels.sparkSession), math.inf
+    while tasks > 1:
+        tasks = max(1, math.ceil(min(levels.count() / per_task, tasks / 2)))
+        ranges = levels.repartitionByRange(tasks, _LEVEL).sortWithinPartitions(_LEVEL)
+        levels = staged(ranges.mapInArrow(pool, levels.schema))
+    return levels

@@ -94,13 +94,13 @@ def _calls_in_context(touches: DataFrame, leads: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    history = OrderedGroups.of(log, ["lead_id"], TOUCH_ORDER).scan(
+    described = touches_of(log, leads, "source", "ai_handled", "first_contact_at")
+    history = OrderedGroups.of(described, ["lead_id"], TOUCH_ORDER, drawn_from=log).scan(
         attempt=RunningSum(F.col("is_call").cast("int")),
         chats_before=RunningSum(F.col("is_chat").cast("int")),
         before=Previous(F.struct("occurred_at", "is_call")),
     )
-    calls = staged(history.rows.where("is_call"))
-    return touches_of(calls, leads, "source", "ai_handled", "first_contact_at")
+    return history.rows.where("is_call")
 
 
 def _fit_and_score(

@@ -22,8 +22,8 @@ WON = "won"
 CLOSED = "closed"
 _STAGE_PREFIX = "stage:"
 
-# A chain with up to this many kinds of move is solved as one small linear system.
-_MAX_DIRECT_MOVES = 2000
+# A chain with up to this many states is solved as one linear system, of at most 8 MB.
+_MAX_DIRECT_STATES = 1000
 
 
 def stage_win_probability(changes: DataFrame, rules: QaRules = DEFAULT_RULES) -> DataFrame:
@@ -52,7 +52,7 @@ def stage_win_probability(changes: DataFrame, rules: QaRules = DEFAULT_RULES) ->
     )
 
 
-def win_chances(moves: DataFrame, max_direct_moves: int = _MAX_DIRECT_MOVES) -> DataFrame:
+def win_chances(moves: DataFrame, max_direct_states: int = _MAX_DIRECT_STATES) -> DataFrame:
     """The exact `chance` that a walk from a `state` reaches `WON`; 0 for states not listed.
 
     `moves` has one `weight` for each `origin` and different `target`. Stages are free text, so
@@ -60,12 +60,12 @@ def win_chances(moves: DataFrame, max_direct_moves: int = _MAX_DIRECT_MOVES) ->
     bypassed by joins, and afterwards each gets the mean chance of the states it led to.
     """
     bypassed: list[DataFrame] = []
-    while (few := moves.limit(max_direct_moves + 1).toArrow()).num_rows > max_direct_moves:
+    while _ends(moves).distinct().count() > max_direct_states:
         states = checkpoint(_least_connected(moves))
         bypassed.append(checkpoint(_exits(moves, states)))
         moves = checkpoint(_bypass(moves, states, bypassed[-1]))
 
-    chances = moves.sparkSession.createDataFrame(_solve(few))
+    chances = moves.sparkSession.createDataFrame(_solve(moves.toArrow()))
     for exits in reversed(bypassed):
         known = chances.withColumnRenamed("state", "exit")
         onward = skew_join(exits, known, ["exit"], spread_by=["state"])
@@ -94,10 +94,14 @@ def _is_ending(state: str) -> Column:
     return F.col(state).isin(WON, CLOSED)
 
 
+def _ends(moves: DataFrame) -> DataFrame:
+    return moves.select(F.explode(F.array("origin", "target")).alias("state"))
+
+
 def _least_connected(moves: DataFrame) -> DataFrame:
     """States with fewer moves than all their neighbours. No two touch, so all can go at once."""
     degrees = (
-        moves.select(F.explode(F.array("origin", "target")).alias("state"))
+        _ends(moves)
         .where(~_is_ending("state"))
         .groupBy("state")
         .agg(F.struct(F.count("*"), F.xxhash64("state"), "state").alias("rank"))

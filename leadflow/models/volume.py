@@ -13,23 +13,23 @@ from leadflow.functions.times import date_literal
 from leadflow.operators.trends import source_series
 from leadflow.storage.scratch import checkpoint
 
-_HISTORY = timedelta(weeks=26)
-
 # A source's own weekday pattern outweighs the common one once a weekday has had this many leads.
 _PATTERN_PRIOR_LEADS = 200
 
 
-def forecast_daily_leads(facts: DataFrame, learn_until: date, days: int = 7) -> DataFrame:
+def forecast_daily_leads(
+    facts: DataFrame, first_day: date, learn_until: date, days: int = 7
+) -> DataFrame:
     """Each source's `forecast` for the `days` after `learn_until`, beside the `actual` leads.
 
-    The forecast is a straight trend times a weekday factor, fitted per source on half a year of
-    ordinary days. Small sources borrow the weekday pattern of all sources together.
+    The forecast is a straight trend times a weekday factor, fitted per source on all ordinary
+    days from `first_day` on. Small sources borrow the weekday pattern of all sources together.
     """
     is_past = F.col("d") <= date_literal(learn_until)
     daily = checkpoint(facts.groupBy("fuente", "d").agg(*totals(("leads", "ventas"))))
     series = source_series(
         daily.join(daily.where(is_past), "fuente", "left_semi"),
-        learn_until - _HISTORY + timedelta(days=1),
+        min(first_day, learn_until),
         learn_until + timedelta(days=days),
     )
     source = Window.partitionBy("fuente")
@@ -63,10 +63,12 @@ def spend_response_fit(campaigns: DataFrame, daily_spend: DataFrame, leads: Data
     )
     arrivals = leads.groupBy("source", F.trunc("d", "week").alias("week"))
     weeks = spend.join(arrivals.agg(total("leads").alias("leads")), ["source", "week"], "left")
+    # Merging partial results can leave a flat budget a tiny variance, and with it a huge slope.
+    varied = F.min("spend") < F.max("spend")
     return weeks.groupBy("source").agg(
         F.count("*").alias("weeks"),
-        F.regr_slope(or_zero("leads"), "spend").alias("slope"),
-        F.regr_intercept(or_zero("leads"), "spend").alias("intercept"),
+        F.when(varied, F.regr_slope(or_zero("leads"), "spend")).alias("slope"),
+        F.when(varied, F.regr_intercept(or_zero("leads"), "spend")).alias("intercept"),
     )
 
 

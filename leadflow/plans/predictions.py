@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflow.clock import ReportClock
 from leadflow.models import calibration, propensity, qa_discovery, segments, stages, volume
 from leadflow.operators.spend import daily_campaign_spend
-from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads
+from leadflow.plans.inputs import DEFAULT_CLOCK, SEASON_START, clean_leads
 from leadflow.sources.tables import read_table, read_to_parse
 
 
@@ -45,7 +45,8 @@ def forecast_daily_leads(
     spark: SparkSession, data_dir: str, clock: ReportClock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Forecast each source's last seven complete days from the days before, to check the fit."""
-    return volume.forecast_daily_leads(clean_leads(spark, data_dir, clock), clock.days_ago(8))
+    leads = clean_leads(spark, data_dir, clock)
+    return volume.forecast_daily_leads(leads, SEASON_START, clock.days_ago(8))
 
 
 def spend_response_fit(
