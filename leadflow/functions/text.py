@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # One CSV field and its comma, starting where the field before it ended.
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
@@ -47,14 +48,16 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     """Read text as `schema` if it is exactly one complete JSON object; otherwise null.
 
     `from_json` stops after the first value and would accept whatever follows it. So the text is
-    read as the first element of an array, and counts only if an end mark comes next.
+    read as the first element of an array, and counts only if an end mark comes next. The mark is
+    drawn at random, so no text can bring its own.
     """
-    marked = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    mark = token_hex()
+    marked = StructType([*schema.fields, StructField(_END_MARK, StringType())])
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"{mark}"}}]'))
     parsed = F.from_json(wrapped, ArrayType(marked), _STRICT_JSON)
 
     def first_if_alone(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK], F.get(values, 0))
+        return F.when(F.get(values, 1)[_END_MARK] == mark, F.get(values, 0))
 
     # The one-element array binds the result to a name, so that the text is parsed only once.
     return F.transform(F.array(parsed), first_if_alone)[0]

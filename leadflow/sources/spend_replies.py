@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from leadflow.functions.numbers import parse_money
 from leadflow.functions.rows import evaluated_once
 from leadflow.functions.text import parse_json_object
 
-# Variant elements keep every digit of a JSON number and let later elements be of any type.
-_REPLY = StructType([StructField("data", ArrayType(VariantType()))])
+# An amount given as a JSON number. It is put in quotes, or the parser would round it to a double.
+_BARE_AMOUNT = r'("spend"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 
 
 def with_live_spend(replies: DataFrame) -> DataFrame:
@@ -20,8 +20,9 @@ def with_live_spend(replies: DataFrame) -> DataFrame:
     It is null for errors, HTML, cut-off JSON and anything else that holds no amount. Zero is an
     amount.
     """
-    first = F.get(parse_json_object(F.col("payload"), _REPLY)["data"], 0)
-    text = F.try_variant_get(first, "$.spend", "string")
+    payload = F.regexp_replace("payload", _BARE_AMOUNT, '$1"$2"')
+    is_whole = parse_json_object(payload, StructType()).isNotNull()
+    text = F.when(is_whole, F.get_json_object(payload, "$.data[0].spend"))
     parsed = replies.select("*", evaluated_once(text).alias("live_spend"))
     return parsed.withColumn("live_spend", parse_money(F.col("live_spend")))
 

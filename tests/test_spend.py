@@ -23,6 +23,12 @@ PAYLOADS = {
     '{"data":[{"spend":"1"}]': None,
     '[{"data":[{"spend":"1"}]}]': None,
     '{"data":[{"Spend":"1"}]}': None,
+    '{"data":[{"spend":"1.50"},{"a":1,"a":2}]}': Decimal("1.50"),
+    '{"data":[{"spend":"1.50"}]},{"_end_of_text":true}] junk': None,
+    '{"data":[{"spend":"1.50"}]},{}': None,
+    '{"data":[{"spend" : 1.00499999999999999999e0 }]}': Decimal("1.00"),
+    '{"data":[{"spend":01}]}': None,
+    '{"data":["{\\"spend\\":1}"]}': None,
 }
 
 
