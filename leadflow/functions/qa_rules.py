@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadflow.functions.reuse import built_once
+from leadflow.functions.traits import has_trait
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,9 @@ class QaRules:
     email_suffixes: tuple[str, ...] = ("@test.com", "@test.example")
     short_key_digits: int = 3
 
+    # Further rules in the form that `propose_qa_rules` returns, such as `source is: monitor`.
+    traits: tuple[str, ...] = ()
+
     @built_once
     def is_marked(self) -> Column:
         """Whether a row bears any mark of test traffic; never null."""
@@ -66,6 +70,7 @@ class QaRules:
             "web_visitor": _starts_with("customer_name", self.name_prefixes),
             "test_email": _contains("customer_email", self.email_suffixes, at_end=True),
             "short_key": short_key,
+            **{trait: has_trait(trait) for trait in self.traits},
         }
 
 

@@ -3,6 +3,7 @@
 Every lead is broken into traits that could serve as a filter rule, such as a word in the phone
 field or the email's domain. A trait that known test records have far more often than other leads
 becomes a proposed rule, and the kept leads that have it become suspects for someone to look at.
+Rules that pass that review go into `QaRules(traits=...)` as they are.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from leadflow.functions.leads import is_set, source_label
 from leadflow.functions.numbers import or_zero
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 from leadflow.functions.rows import one_row_each
+from leadflow.functions.traits import SEPARATOR, trait_values
 from leadflow.scale.skew import skew_join
 from leadflow.storage.scratch import staged
 
@@ -85,45 +87,23 @@ def suspected_test_leads(
 
 def _traits(raw: DataFrame, rules: QaRules) -> DataFrame:
     """One row per lead and trait. Rows dropped only for a missing name or key teach nothing."""
-    email = F.lower(F.trim("customer_email"))
-    address = F.when(email.contains("@"), email)
-    domain = F.substring_index(address, "@", -1)
-    key_digits = F.length(F.regexp_replace("contact_key", "[^0-9]+", ""))
-    values = {
-        "source is": F.array("source"),
-        "name has word": _words("customer_name"),
-        "phone has word": _words("customer_phone"),
-        "email domain is": F.array(domain),
-        "email domain starts with": F.array(F.substring_index(domain, ".", 1)),
-        "email name looks like": F.array(_shape(F.substring_index(address, "@", 1))),
-        "contact key has digits": F.array(key_digits.cast("string")),
-    }
     lead = {
         "lead_id": F.col("lead_id"),
         "is_test": rules.is_marked(),
         "fuente": source_label(),
         "won": is_set("odoo_won"),
     }
-    kinds = one_row_each({"kind": kind, "values": found} for kind, found in values.items())
+    kinds = one_row_each({"kind": kind, "values": found} for kind, found in trait_values().items())
     return (
         raw.where(rules.is_clean() | rules.is_marked())
         .withColumns(lead)
         .select(*lead, kinds)
         .select(*lead, "kind", F.explode("values").alias("value"))
         .where(F.col("value").isNotNull())
-        .select(*lead, F.concat_ws(": ", "kind", "value").alias("proposed_rule"))
+        .select(*lead, F.concat_ws(SEPARATOR, "kind", "value").alias("proposed_rule"))
     )
 
 
-def _words(column: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(r"\p{L}+"), 0))
-
-
-def _shape(text: Column) -> Column:
-    """Text with its numbers masked, so that `qa17` and `qa204` are the same trait."""
-    return F.regexp_replace(text, "[0-9]+", "#")
-
-
 def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
     z_squared = _CONFIDENCE_Z**2
     spread = _CONFIDENCE_Z * F.sqrt(hits * (1 - hits / trials) + z_squared / 4)

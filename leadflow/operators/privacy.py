@@ -18,6 +18,8 @@ REDACTED = "(oculto)"
 # A shorter private value, such as a first name, turns up in other text by chance.
 _MIN_LEAK_LENGTH = 7
 
+_NUMBER_COLUMNS = ("customer_phone", "contact_key")
+
 
 def privacy_leaks(leads: DataFrame) -> DataFrame:
     """Where a published column of a lead contains that lead's own name, phone, email or key.
@@ -34,11 +36,15 @@ def privacy_leaks(leads: DataFrame) -> DataFrame:
 
 
 def redact_leaks(raw: DataFrame) -> DataFrame:
-    """Replace each value that `privacy_leaks` would report, whole. Use it before normalizing."""
+    """Replace, whole, each value that gives its lead away. Use it before normalizing.
+
+    Besides what `privacy_leaks` reports, that is the lead's own number in any other notation.
+    """
 
     def redacted(shown: str) -> Column:
-        leaks = reduce(or_, (_leaks(shown, private) for private in PRIVATE_COLUMNS))
-        return F.when(leaks, REDACTED).otherwise(F.col(shown))
+        copied = [_leaks(shown, private) for private in PRIVATE_COLUMNS]
+        retyped = [_has_number(shown, private) for private in _NUMBER_COLUMNS]
+        return F.when(reduce(or_, copied + retyped), REDACTED).otherwise(F.col(shown))
 
     masked = {name: redacted(name) for name in PUBLISHED_COLUMNS}
     return _with_folded_text(raw).withColumns(masked).select(*raw.columns)
@@ -54,3 +60,10 @@ def _with_folded_text(leads: DataFrame) -> DataFrame:
 def _leaks(shown: str, private: str) -> Column:
     secret = F.col(f"_{private}")
     return F.col(f"_{shown}").contains(secret) & (F.length(secret) >= _MIN_LEAK_LENGTH)
+
+
+def _has_number(shown: str, private: str) -> Column:
+    """Whether the last digits, which are left without country and area code, are in the text."""
+    ending = F.right(F.regexp_replace(private, "[^0-9]+", ""), F.lit(_MIN_LEAK_LENGTH))
+    unspaced = F.regexp_replace(shown, r"[^\p{L}0-9]+", "")
+    return (F.length(ending) == _MIN_LEAK_LENGTH) & unspaced.contains(ending)

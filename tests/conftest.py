@@ -35,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,7 +48,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Make a handful of rows count as a hot key, and every unhinted join a shuffle."""
-    changed = {ROWS_PER_TASK_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Make a handful of rows a hot key, and every unhinted join a shuffle to many tasks."""
+    changed = {
+        ROWS_PER_TASK_SETTING: "5",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with settings(spark, changed):
         yield

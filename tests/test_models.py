@@ -14,13 +14,24 @@ from pyspark.sql import functions as F
 
 from leadflow import QaRules
 from leadflow.models import propensity, qa_discovery, stages
+from leadflow.models.calibration import calibrate_close_probability
 from leadflow.models.segments import segment_leads
-from leadflow.models.volume import forecast_daily_leads
+from leadflow.models.volume import forecast_daily_leads, spend_response_fit
 from leadflow.plans import predictions
-from leadflow.plans.inputs import clean_leads
+from leadflow.plans.inputs import SEASON_START, clean_leads
 from leadflow.plans.sql import load_sql
 from leadflow.sources.tables import read_table
-from tests.support import assert_rows, lead, prepared, run_sql, table, touch, tuples
+from tests.support import (
+    assert_rows,
+    at,
+    lead,
+    prepared,
+    run_sql,
+    table,
+    touch,
+    tuples,
+    write_tables,
+)
 
 LEADS = f"({load_sql('clean_leads')})"
 
@@ -105,6 +116,19 @@ def test_calibration_is_the_isotonic_fit(spark, data_dir):
     assert_rows(predictions.calibrate_close_probability(spark, data_dir), expected)
 
 
+def test_calibration_is_exact_on_a_million_distinct_probabilities(spark):
+    # The nth thousand begins with n wins, so it pools into one block with a rate of n in 1,000.
+    leads = spark.range(1_001_000).selectExpr(
+        "id / 1e4 AS odoo_probability",
+        "'lost' AS disposition",
+        "false AS odoo_won",
+        "1 AS leads",
+        "int(id % 1000 < id div 1000) AS ganados",
+    )
+    right = "win_probability = floor(round(odoo_probability * 1e4) / 1000) / 1e3"
+    assert calibrate_close_probability(leads).where(right).count() == 1_001_000
+
+
 def chances_by_walking(moves: dict[tuple, float], won) -> dict:
     """Where walks have ended up after 2^40 steps."""
     states = list({won, *(state for move in moves for state in move)})
@@ -149,10 +173,48 @@ def test_a_chain_too_large_to_solve_directly_gets_the_same_chances(spark):
     moves = {move: weight for move, weight in moves.items() if move[0] != move[1]}
     rows = [(*move, weight) for move, weight in moves.items()]
     chain = spark.createDataFrame(rows, "origin string, target string, weight long")
-    found = stages.win_chances(chain, max_direct_moves=14).where("chance > 0")
+    found = stages.win_chances(chain, max_direct_states=6).where("chance > 0")
     assert_rows(found, [item for item in chances_by_walking(moves, stages.WON).items() if item[1]])
 
 
+def test_a_dense_chain_of_a_hundred_stages_is_solved_directly(spark, monkeypatch):
+    monkeypatch.delattr(stages, "_bypass")
+    draw, names = random.Random(6), list(map(str, range(100)))
+    targets = [*names, stages.WON, stages.CLOSED]
+    moves = {(a, b): draw.randint(1, 9) for a in names for b in targets if a != b}
+    rows = [(*move, weight) for move, weight in moves.items()]
+    found = stages.win_chances(
+        spark.createDataFrame(rows, "origin string, target string, weight long")
+    )
+    assert_rows(found, [item for item in chances_by_walking(moves, stages.WON).items() if item[1]])
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_flat_budget_has_no_response_line(spark):
+    campaigns = spark.range(40).selectExpr("id AS campaign_id", "string(id) AS source")
+    weeks = spark.range(40 * 26).selectExpr(
+        "id % 40 AS campaign_id",
+        "date_add(date'2023-09-04', int(id div 40 * 7)) AS spend_day",
+        "113.80 + id % 40 * 0.37 AS day_spend",
+        "id % 7 AS leads",
+    )
+    leads = weeks.selectExpr("string(campaign_id) AS source", "spend_day AS d", "leads")
+    fit = spend_response_fit(campaigns, weeks, leads)
+    assert_rows(fit.drop("source"), [(26, None, None)] * 40)
+
+
+def test_the_first_days_of_the_season_move_the_forecast(spark, tmp_path):
+    def forecast(early_leads: int) -> float:
+        days = [at("2023-09-01 12:00") + timedelta(days=n) for n in range(196)]
+        arrivals = days[:14] * early_leads + days[14:] * 2
+        rows = [lead(n, first_contact_at=time) for n, time in enumerate(arrivals)]
+        data_dir = write_tables(tmp_path / str(early_leads), lead_report=rows)
+        return predictions.forecast_daily_leads(spark, data_dir).agg(F.avg("forecast")).first()[0]
+
+    assert forecast(2) == pytest.approx(2)
+    assert forecast(4) < 1.9
+
+
 def test_the_forecast_is_close_to_the_held_out_week(spark, sample_dir):
     days = predictions.forecast_daily_leads(spark, sample_dir).toPandas()
     actual = f"""
@@ -176,7 +238,7 @@ def test_the_forecast_follows_growth_and_weekdays_but_not_rushes_or_the_future(s
     rows = [("ads", day, usual(day) * (5 if day >= last else 1), 0) for day in days]
     rows += [("stray", date(1970, 1, 1), 1, 0), ("new", days[-1], 1, 0), ("undated", None, 1, 0)]
     facts = spark.createDataFrame(rows, "fuente string, d date, leads long, ventas long")
-    found = tuples(forecast_daily_leads(facts, last))
+    found = tuples(forecast_daily_leads(facts, SEASON_START, last))
     assert [row[0] for row in found] == ["ads"] * 7 + ["stray"] * 7
     assert [row[2] for row in found] == pytest.approx([*map(usual, days[-7:]), *[0] * 7], rel=0.02)
 
@@ -223,3 +285,14 @@ def test_a_real_conversation_speaks_for_a_suspect(spark):
     assert_rows(qa_discovery.propose_qa_rules(raw).drop("score"), [("source is: monitor", 40, 2)])
     advice = suspects.select("lead_id", "conversations", "advice")
     assert_rows(advice, [(200, 0, "exclude"), (201, 1, "keep")])
+
+
+def test_proposed_rules_can_be_handed_to_the_filter(spark):
+    rows = [lead(n, customer_name="Test", customer_email=f"qa{n}@x.example") for n in range(40)]
+    rows += [lead(n, customer_email="ana@x.example") for n in range(40, 200)]
+    raw = table(spark, "lead_report", [*rows, lead(200, customer_email="QA7@x.example"), lead(201)])
+    rules = QaRules(traits=tuple(row[0] for row in tuples(qa_discovery.propose_qa_rules(raw))))
+    dropped = raw.where(QaRules().is_clean() & ~rules.is_clean())
+    assert_rows(dropped.select("lead_id", rules.verdict()), [(200, "email name looks like: qa#")])
+    with pytest.raises(ValueError, match="starts with none of"):
+        QaRules(traits=("moon is: full",)).is_clean()
