@@ -1,7 +1,8 @@
 """Bringing stored tables up to date from the changes since an extract.
 
 Both jobs start their table from the extract on the first run and write only what changed after
-that. Changes may be given again, in any order and split over any number of runs.
+that. Changes may be given again, in any order and split over any number of runs. An extract with
+another time starts afresh, beside the tables of the earlier one.
 """
 
 from __future__ import annotations
@@ -16,17 +17,25 @@ from leadflow.clock import ReportClock
 from leadflow.functions.leads import arrival_date, source_label
 from leadflow.functions.measures import STORED_DAY_MEASURES
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
-from leadflow.jobs.lead_states import EXTRACT_VERSION, LeadStates, RunningTotals, whole_row
+from leadflow.jobs.lead_states import (
+    EXTRACT_VERSION,
+    LeadStates,
+    RunningTotals,
+    extract_folder,
+    whole_row,
+)
 from leadflow.operators.history import changes_after
 from leadflow.schemas import LEAD_COLUMNS
 from leadflow.storage.files import child
+from leadflow.storage.versioned_table import VersionedTable
 
 
 def merge_lead_changes(
     extract: DataFrame, changes: DataFrame, folder: str, extracted: ReportClock
 ) -> DataFrame:
     """Upsert into and delete from the stored table `merged_leads`, and return its leads."""
-    leads = LeadStates(extract.sparkSession, child(folder, "merged_leads"), whole_row())
+    stored_in = extract_folder(child(folder, "merged_leads"), extracted)
+    leads = LeadStates(extract.sparkSession, stored_in, whole_row())
     leads.seed(extract)
     leads.apply(leads.narrow(changes_after(changes, extracted)), leads.table.next_version())
     return leads.read().select(*LEAD_COLUMNS)
@@ -44,14 +53,18 @@ def update_daily_totals(
     `changed` marks the groups that are new or differ from the extract's.
     """
     groups = {"d": arrival_date(extracted.zone), "fuente": source_label()}
-    daily = RunningTotals(
-        extract.sparkSession, child(folder, "daily_totals"), groups, STORED_DAY_MEASURES, rules
-    )
+    spark = extract.sparkSession
+    stored_in = extract_folder(child(folder, "daily_totals"), extracted)
+    daily = RunningTotals(spark, stored_in, groups, STORED_DAY_MEASURES, rules)
     daily.seed(extract)
+    # In a table of their own, the extract's totals outlast the old versions of the running ones.
+    seeded = daily.table.read(EXTRACT_VERSION)
+    baseline = VersionedTable(spark, child(stored_in, "extract_totals"), seeded.schema)
+    baseline.replace(seeded, EXTRACT_VERSION)
     recent = daily.states.narrow(changes_after(changes, extracted))
     daily.apply(recent, daily.states.table.next_version())
 
-    now, then = daily.table.read().alias("now"), daily.table.read(EXTRACT_VERSION).alias("then")
+    now, then = daily.table.read().alias("now"), baseline.read().alias("then")
     same = (F.col(f"now.{name}").eqNullSafe(F.col(f"then.{name}")) for name in now.columns)
     compared = now.join(then, reduce(and_, same), "left")
     return compared.select("now.*", F.col("then.leads").isNull().alias("changed"))

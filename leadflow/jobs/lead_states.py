@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.clock import ReportClock
 from leadflow.functions.events import CHANGE_ORDER, change_order, is_delete
 from leadflow.functions.measures import lead_measures, totals
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
@@ -21,6 +22,15 @@ from leadflow.storage.versioned_table import DELETED, VersionedTable
 EXTRACT_VERSION = 0
 
 
+def extract_folder(folder: str, extracted: ReportClock) -> str:
+    """Where the tables that start from the extract of that moment are kept.
+
+    A newer extract already holds changes that the stored tables may never have been given, and
+    that will not be offered again. So each extract starts tables of its own.
+    """
+    return child(folder, f"extract-{extracted.at:%Y%m%dT%H%M%S.%f}")
+
+
 def whole_row() -> Column:
     """A `state` for `LeadStates` that keeps every lead column."""
     return F.struct(*(name for name in LEAD_COLUMNS if name != "lead_id"))
@@ -64,9 +74,13 @@ class LeadStates:
             newer = last_changes(narrowed).join(stored, "lead_id", "left").where(is_newer)
             self.table.commit(newer, version)
 
-    def read(self) -> DataFrame:
-        """The leads that have a state: their id, its fields and the change that set it."""
-        present = self.table.read().where(F.col("state").isNotNull())
+    def read(self, changed_in: int | None = None) -> DataFrame:
+        """The leads that have a state: their id, its fields and the change that set it.
+
+        `changed_in` narrows them to the states which that version set.
+        """
+        rows = self.table.read() if changed_in is None else self.table.changes(changed_in)
+        present = rows.where(F.col("state").isNotNull())
         return present.select("lead_id", "state.*", "change_id", "changed_at")
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.schemas import TABLES
 from leadflow.storage.files import Files, child
 
+_log = logging.getLogger(__name__)
+
 # A backlog is worked off in micro-batches of at most this size, unless files are counted instead.
 _BYTES_PER_BATCH = 64 * 2**30
 
@@ -25,6 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_optional(spark: SparkSession, location: str | None, name: str) -> DataFrame | None:
+    """An input table that a job can do without; nothing if none is named or found."""
+    if location is None:
+        return None
+    if not Files(spark).matching(location):
+        _log.warning("found no %s at %s; going on without them", name, location)
+        return None
+    return spark.read.schema(TABLES[name]).parquet(location)
+
+
 def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table` for JSON or CSV text, which takes far longer to parse than to read.
 
@@ -47,5 +61,7 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source rejects the plain path of a single file, but takes a pattern matching it.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    if Files(spark).is_file(table_path(data_dir, name)):
+        # The file source rejects the plain path of a single file, but takes a pattern matching it.
+        return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return reader.option("recursiveFileLookup", True).parquet(table_path(data_dir, name))

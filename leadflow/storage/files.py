@@ -41,6 +41,11 @@ class Files:
         system, path = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
+    def is_file(self, location: str) -> bool:
+        """Whether there is a file at `location`, as opposed to a folder or nothing."""
+        system, path = self._resolve(location)
+        return system.isFile(path)
+
     def usage(self, location: str) -> Usage:
         """What a file takes up, or everything below a folder."""
         system, path = self._resolve(location)

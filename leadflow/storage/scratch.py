@@ -5,7 +5,9 @@ They all go below the shared folder that the cluster names in `spark.checkpoint.
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,13 +22,18 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    """The session's checkpoint folder.
+
+    Only a single-machine session may go without naming one. It gets a new temporary folder, which
+    is removed when Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="leadflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -13,12 +13,13 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from leadflow.schemas import empty_table
 from leadflow.storage.files import Files, child
+from leadflow.storage.lookups import only_keys
 
 # A true value in this column of a committed row removes the row's key from the table.
 DELETED = "_deleted"
@@ -27,9 +28,6 @@ _MARKER = "_COMMITTED"
 _CHANGES = "changes"
 _FULL = "full"
 
-# The most ids that are broadcast to spare the stored rows a shuffle, at 8 bytes each.
-_MAX_BROADCAST_IDS = 4_000_000
-
 # However small the commits are, no more than this many pile up.
 _MAX_LAYERS = 512
 
@@ -80,10 +78,11 @@ class VersionedTable:
         """Upsert `rows`, of which there must be one per key."""
         if version < self.next_version():
             return
-        self._write(rows, _Layer(version, _CHANGES))
+        # Sorted by the first column, so that lookups can skip most pages and files.
+        leading = self._schema.names[0]
+        self._write(rows.sortWithinPartitions(leading), _Layer(version, _CHANGES))
         if self._is_worth_merging():
-            # Sorted files have narrow ranges of ids, so that lookups can skip most of them.
-            self._save_in_full(self.read().orderBy(self._schema.names[0]), version)
+            self._save_in_full(self.read().orderBy(leading), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
@@ -98,22 +97,12 @@ class VersionedTable:
         """The table as it is now, or as it was after `version`."""
         return self._merge(self._layers(version), lambda rows: rows)
 
-    def rows_for(self, ids: DataFrame, version: int) -> DataFrame:
-        """The rows, as of `version`, that have one of `ids`: a bigint column no upsert alters.
-
-        The range of the ids reaches the scan, so files of other ids are skipped. Few enough ids
-        are broadcast, and then the other stored rows are never shuffled.
-        """
+    def rows_for(self, keys: DataFrame, version: int, also: Column | None = None) -> DataFrame:
+        """The rows, as of `version`, that `only_keys` picks by columns no upsert alters."""
         layers = self._layers(version)
         if not layers:
             return empty_table(self._spark, self._schema)
-        (name,) = ids.columns
-        wanted = ids.where(F.col(name).isNotNull()).distinct()
-        count, lowest, highest = wanted.agg(F.count("*"), F.min(name), F.max(name)).first()
-        if count <= _MAX_BROADCAST_IDS:
-            wanted = F.broadcast(wanted)
-        in_range = F.col(name).between(lowest, highest)
-        return self._merge(layers, lambda rows: rows.where(in_range).join(wanted, name, "semi"))
+        return self._merge(layers, only_keys(keys, also))
 
     def _merge(self, layers: list[_Layer], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Only the upper layers are aggregated. The large bottom one just loses their keys."""

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.clock import DEFAULT_ZONE, ReportClock
-from leadflow.functions.events import change_order, leaves_clean_lead
+from leadflow.functions.events import leaves_clean_lead
 from leadflow.functions.leads import (
     HOT,
     VERY_HOT,
@@ -23,12 +24,13 @@ from leadflow.functions.measures import FUNNEL_MEASURES, HOT_MEASURES, STORED_DA
 from leadflow.functions.periods import TREND_DAYS
 from leadflow.functions.qa_rules import DEFAULT_RULES, QaRules
 from leadflow.functions.rows import record
-from leadflow.jobs.lead_states import LeadStates, RunningTotals, whole_row
+from leadflow.jobs.lead_states import LeadStates, RunningTotals, extract_folder, whole_row
 from leadflow.operators.history import changes_after
 from leadflow.operators.periods import trailing_days
 from leadflow.operators.worklists import HANDOFF_LIST_LENGTH, most_recently_active
 from leadflow.schemas import DETAIL
 from leadflow.storage.files import child
+from leadflow.storage.scratch import cached
 from leadflow.storage.versioned_table import VersionedTable
 from leadflow.streaming.live_table import LiveTable
 
@@ -53,7 +55,10 @@ class CurrentLeads(LiveTable):
 
 
 class SourceFunnel(LiveTable):
-    """The all-time funnel per source, starting from an extract of the lead table."""
+    """The all-time funnel per source, starting from an extract of the lead table.
+
+    An extract with another time starts afresh, and reads the feed from its beginning.
+    """
 
     feed = "lead_changes"
 
@@ -64,6 +69,7 @@ class SourceFunnel(LiveTable):
         extracted: ReportClock,
         rules: QaRules = DEFAULT_RULES,
     ):
+        folder = extract_folder(folder, extracted)
         super().__init__(folder)
         self._extract, self._extracted = extract, extracted
         groups, measures = {"fuente": source_label()}, FUNNEL_MEASURES + HOT_MEASURES
@@ -112,7 +118,8 @@ class DailyKpis(LiveTable):
 class RecentHandoffs(LiveTable):
     """The most recently active handoffs, without contact columns.
 
-    The publishable columns of every handoff are kept, to refill the list when a lead drops out.
+    A batch merges its changed leads into the stored list. Only if a listed lead drops out or moves
+    down can an unlisted one be due, and then the publishable columns of all handoffs are searched.
     """
 
     feed = "lead_changes"
@@ -130,7 +137,7 @@ class RecentHandoffs(LiveTable):
         shown = record({"last_activity_at": F.col("last_activity_at"), **detail_columns(zone)})
         state = F.when(F.col("was_handed_off") & rules.is_clean(), shown)
         self._handoffs = LeadStates(spark, child(folder, "leads"), state)
-        schema = f"position int, lead_id bigint, {DETAIL.toDDL()}"
+        schema = f"position int, lead_id bigint, last_activity_at timestamp_ntz, {DETAIL.toDDL()}"
         self._list = VersionedTable(spark, child(folder, "list"), schema, ["position"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -138,24 +145,35 @@ class RecentHandoffs(LiveTable):
 
     def update(self, batch: DataFrame, version: int) -> None:
         self._handoffs.apply(batch, version)
-        self._list.replace(most_recently_active(self._handoffs.read(), self._limit), version)
+        self._list.replace(most_recently_active(self._contenders(version), self._limit), version)
 
     def read(self) -> DataFrame:
-        return self._list.read()
+        return self._list.read().drop("last_activity_at")
+
+    def _contenders(self, version: int) -> DataFrame:
+        listed = self._list.read(version - 1).drop("position")
+        changed = self._handoffs.table.changes(version).join(F.broadcast(listed), "lead_id")
+        was, now = F.col("last_activity_at"), F.col("state.last_activity_at")
+        holds = F.col("state").isNotNull() & F.greatest(was, now).eqNullSafe(now)
+        verdicts = dict(changed.select("lead_id", holds).take(self._limit))
+        if not all(verdicts.values()):
+            return self._handoffs.read()
+        fresh = self._handoffs.read(changed_in=version).select(*listed.columns)
+        return listed.where(~F.col("lead_id").isin(list(verdicts))).unionByName(fresh)
 
 
 class HotLeadAlerts(LiveTable):
     """One alert per lead and threshold, from the earliest change that left it open and hot.
 
-    This is a plain streaming aggregation: few leads ever turn hot, so Spark's state store can hold
-    them. A late earlier change corrects an alert, and nothing withdraws one.
+    A late earlier change corrects an alert, and nothing withdraws one. Alerts never expire, so they
+    are looked up in their own table and not held in a state store.
     """
 
     feed = "lead_changes"
 
     _SCHEMA = (
         "lead_id bigint, threshold int, hot_at timestamp_ntz, odoo_probability double, "
-        "cerrador string"
+        "cerrador string, change_id bigint"
     )
 
     def __init__(
@@ -171,25 +189,26 @@ class HotLeadAlerts(LiveTable):
         self._alerts = VersionedTable(spark, child(folder, "alerts"), self._SCHEMA, key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        alert = F.struct(
-            F.col("changed_at").alias("hot_at"),
-            "odoo_probability",
-            closer_label().alias("cerrador"),
-        )
         return (
             stream.where(is_hot(min(self._thresholds)) & is_open() & leaves_clean_lead(self._rules))
             .withColumn("threshold", F.explode(F.lit(self._thresholds)))
             .where(is_hot(F.col("threshold")))
-            .groupBy("lead_id", "threshold")
-            .agg(F.min_by(alert, change_order()).alias("alert"))
-            .select("lead_id", "threshold", "alert.*")
+            .withColumns({"hot_at": F.col("changed_at"), "cerrador": closer_label()})
+            .select("lead_id", "threshold", "hot_at", "odoo_probability", "cerrador", "change_id")
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
-        if version < self._alerts.next_version():
-            # A replayed batch has nothing to write, but Spark saves its state only if it is run.
-            batch.count()
-        self._alerts.commit(batch, version)
+        # A redelivered change sorts after its stored self, so it is not written again.
+        earliest = F.min(F.struct("hot_at", "change_id", "is_new", "odoo_probability", "cerrador"))
+        with cached(batch, worthwhile=self._alerts.exists()):
+            stored = self._alerts.rows_for(batch.select("lead_id"), version - 1)
+            alerts = (
+                batch.withColumn("is_new", F.lit(True))
+                .unionByName(stored.withColumn("is_new", F.lit(False)))
+                .groupBy("lead_id", "threshold")
+                .agg(earliest.alias("alert"))
+            )
+            self._alerts.commit(alerts.select("*", "alert.*").where("is_new"), version)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("change_id")

@@ -2,7 +2,7 @@
 
 A lead can change months after it arrived and rows can be any number of days late, so no watermark
 would be safe. What a job must remember is therefore kept in Parquet tables beside its result, and
-each micro-batch writes only the rows it changes.
+each micro-batch looks up only the keys it brings and writes only the rows it changes.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.jobs.lead_states import EXTRACT_VERSION
@@ -66,15 +67,20 @@ class LiveTable(ABC):
 
 
 class Deliveries:
-    """A record of the rows a stream has delivered. `schema` starts with their bigint id."""
+    """A record of the rows a stream has delivered. `schema` starts with their bigint id.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._id = schema.split()[0]
-        self.table = VersionedTable(spark, child(folder, "delivered"), schema)
+    A redelivered row is an exact copy, so it has the same `time`, a column that is never null. The
+    record is sorted by that day, and a batch reads only the days it has rows for.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, time: str):
+        self._id, self._time = schema.split()[0], time
+        self._table = VersionedTable(spark, child(folder, "delivered"), f"day date, {schema}")
 
     def keep_new(self, batch: DataFrame, version: int) -> DataFrame:
-        """Record and return one copy of each row that no earlier batch had."""
-        with cached(batch, worthwhile=self.table.exists()):
-            known = self.table.rows_for(batch.select(self._id), version - 1)
-            self.table.commit(batch.distinct().join(known, self._id, "left_anti"), version)
-        return self.table.changes(version)
+        """Record and return one copy of each row that no earlier batch had, with its `day`."""
+        dated = batch.withColumn("day", F.col(self._time).cast("date"))
+        with cached(dated, worthwhile=self._table.exists()):
+            known = self._table.rows_for(dated.select("day", self._id), version - 1)
+            self._table.commit(dated.distinct().join(known, self._id, "left_anti"), version)
+        return self._table.changes(version)

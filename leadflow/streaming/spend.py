@@ -10,10 +10,12 @@ from leadflow.operators.spend import REPLY_ORDER
 from leadflow.scale.skew import skew_join
 from leadflow.sources.spend_replies import with_live_spend
 from leadflow.storage.files import child
-from leadflow.storage.versioned_table import VersionedTable
+from leadflow.storage.scratch import cached
+from leadflow.storage.versioned_table import DELETED, VersionedTable
 from leadflow.streaming.live_table import Deliveries, LiveTable
 
 _REPLY = f"reply_id bigint, campaign_id bigint, fetched_at timestamp_ntz, spend {MONEY}"
+_FAILURE = "campaign_id bigint, reply_id bigint, fetched_at timestamp_ntz"
 _CAMPAIGN = (
     f"campaign_id bigint, replies bigint, spend {MONEY}, "
     "last_good struct<fetched_at: timestamp_ntz, reply_id: bigint>, failures_since bigint"
@@ -23,15 +25,18 @@ _CAMPAIGN = (
 class CampaignSpend(LiveTable):
     """Each campaign's last good spend, and how many of its requests have failed since.
 
-    A late good reply can land in the middle of a run of failures, so for the campaigns of a batch
-    the failures are counted again from the record of delivered replies.
+    A late good reply can land in the middle of a run of failures, so the failures since the last
+    good reply are kept. They are looked at only when their campaign gets a good one.
     """
 
     feed = "spend_replies"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._delivered = Deliveries(spark, folder, _REPLY)
+        self._delivered = Deliveries(spark, folder, _REPLY, "fetched_at")
+        self._failures = VersionedTable(
+            spark, child(folder, "failures"), _FAILURE, ["campaign_id", "reply_id"]
+        )
         self._campaigns = VersionedTable(
             spark, child(folder, "campaigns"), _CAMPAIGN, ["campaign_id"]
         )
@@ -41,34 +46,49 @@ class CampaignSpend(LiveTable):
         return with_live_spend(stream).select("campaign_id", *REPLY_ORDER, spend)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        place, last_good = F.struct(*REPLY_ORDER), F.col("last_good")
-        new = self._delivered.keep_new(batch, version).select(
+        new = self._delivered.keep_new(batch, version)
+        campaigns = self._with_replies(new, version)
+        with cached(campaigns):
+            failures = self._judged_failures(new, campaigns, version)
+            self._failures.commit(failures.where(F.col("is_new") != F.col(DELETED)), version)
+            cleared = failures.where(DELETED).groupBy("campaign_id").count()
+            left = F.col("failures_since") - or_zero("count")
+            updated = campaigns.join(cleared, "campaign_id", "left")
+            self._campaigns.commit(updated.withColumn("failures_since", left), version)
+
+    def read(self) -> DataFrame:
+        spend_at = F.col("last_good.fetched_at").alias("spend_at")
+        campaigns = self._campaigns.read()
+        return campaigns.select("campaign_id", "replies", "spend", spend_at, "failures_since")
+
+    def _with_replies(self, new: DataFrame, version: int) -> DataFrame:
+        """The batch's campaigns with its replies added, as if no failure had been cleared."""
+        is_good = F.col("spend").isNotNull()
+        added = new.select(
             "campaign_id",
             F.lit(1).alias("replies"),
             "spend",
-            F.when(F.col("spend").isNotNull(), place).alias("last_good"),
+            F.when(is_good, F.struct(*REPLY_ORDER)).alias("last_good"),
+            (~is_good).cast("long").alias("failures_since"),
         )
         stored = self._campaigns.rows_for(new.select("campaign_id"), version - 1)
-        campaigns = (
-            new.unionByName(stored.select(*new.columns))
+        return (
+            added.unionByName(stored)
             .groupBy("campaign_id")
             .agg(
                 F.sum("replies").alias("replies"),
-                F.max_by("spend", last_good).alias("spend"),
-                F.max(last_good).alias("last_good"),
+                F.max_by("spend", "last_good").alias("spend"),
+                F.max("last_good").alias("last_good"),
+                F.sum("failures_since").alias("failures_since"),
             )
         )
-        failed = self._delivered.table.read(version).where(F.col("spend").isNull())
-        failures = (
-            skew_join(failed, campaigns, ["campaign_id"], spread_by=["reply_id"])
-            .where(last_good.isNull() | (place > last_good))
-            .groupBy("campaign_id")
-            .count()
-        )
-        updated = campaigns.join(failures, "campaign_id", "left")
-        self._campaigns.commit(updated.withColumn("failures_since", or_zero("count")), version)
 
-    def read(self) -> DataFrame:
-        spend_at = F.col("last_good.fetched_at").alias("spend_at")
-        campaigns = self._campaigns.read()
-        return campaigns.select("campaign_id", "replies", "spend", spend_at, "failures_since")
+    def _judged_failures(self, new: DataFrame, campaigns: DataFrame, version: int) -> DataFrame:
+        """The failures that the batch can affect, marked as deleted if a good reply came after."""
+        answered = new.where("spend IS NOT NULL").select("campaign_id")
+        stored = self._failures.rows_for(answered, version - 1)
+        fresh = new.where("spend IS NULL").select(*stored.columns, F.lit(True).alias("is_new"))
+        failures = fresh.unionByName(stored.withColumn("is_new", F.lit(False)))
+        placed = skew_join(failures, campaigns, ["campaign_id"], spread_by=["reply_id"])
+        is_cleared = F.struct(*REPLY_ORDER) < F.col("last_good")
+        return placed.withColumn(DELETED, F.coalesce(is_cleared, F.lit(False)))

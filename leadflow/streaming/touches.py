@@ -14,7 +14,8 @@ from leadflow.jobs.lead_states import add_to_totals
 from leadflow.operators.activity import touches_of
 from leadflow.scale.skew import skew_join
 from leadflow.storage.files import child
-from leadflow.storage.scratch import cached, scratch_folder
+from leadflow.storage.lookups import only_keys
+from leadflow.storage.scratch import cached, scratch_folder, staged
 from leadflow.storage.sinks import replace_table
 from leadflow.storage.versioned_table import DELETED, VersionedTable
 from leadflow.streaming.live_table import Deliveries, LiveTable
@@ -40,23 +41,25 @@ class HourlyActivity(LiveTable):
     def __init__(self, leads: DataFrame, folder: str):
         super().__init__(folder)
         spark = leads.sparkSession
-        self._leads = leads.select("lead_id", "fuente")
-        self._delivered = Deliveries(spark, folder, _COUNTED_TOUCH)
+        self._leads = _lookup_table(leads, "fuente")
+        self._delivered = Deliveries(spark, folder, _COUNTED_TOUCH, "occurred_at")
         self._hours = VersionedTable(spark, child(folder, "hours"), self._SCHEMA, self._KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _counted(stream)
 
     def update(self, batch: DataFrame, version: int) -> None:
+        new = self._delivered.keep_new(batch, version).withColumn(
+            "hour_start", F.window("occurred_at", "1 hour")["start"]
+        )
         # Summing per lead and hour first leaves the busiest lead one row an hour in the join.
         increments = (
-            self._delivered.keep_new(batch, version)
-            .groupBy("lead_id", F.window("occurred_at", "1 hour")["start"].alias("hour_start"))
+            new.groupBy("lead_id", "hour_start")
             .agg(*totals(self._COUNTS))
-            .join(self._leads, "lead_id")
+            .join(only_keys(new.select("lead_id"))(self._leads), "lead_id")
             .drop("lead_id")
         )
-        stored = self._hours.read(version - 1)
+        stored = self._hours.rows_for(new.select("hour_start"), version - 1)
         self._hours.commit(add_to_totals(stored, increments, self._KEY), version)
 
     def read(self) -> DataFrame:
@@ -66,7 +69,7 @@ class HourlyActivity(LiveTable):
 class ContactSessions(LiveTable):
     """Each lead's touches in sessions, which end at a pause longer than `gap`.
 
-    A batch's touches are merged with the stored sessions of the same leads, so a late touch can
+    A batch's touches are merged with the stored sessions within their reach, so a late touch can
     extend a session or join two. `session_window` would need a watermark to do that in update
     mode, and would gather all of a lead's touches in one task.
     """
@@ -82,7 +85,7 @@ class ContactSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(folder)
         self._gap = gap
-        self._delivered = Deliveries(spark, folder, _COUNTED_TOUCH)
+        self._delivered = Deliveries(spark, folder, _COUNTED_TOUCH, "occurred_at")
         self._sessions = VersionedTable(
             spark, child(folder, "sessions"), self._SCHEMA, ["lead_id", "started_at"]
         )
@@ -92,7 +95,7 @@ class ContactSessions(LiveTable):
 
     def update(self, batch: DataFrame, version: int) -> None:
         new = self._delivered.keep_new(batch, version)
-        stored = self._sessions.rows_for(new.select("lead_id"), version - 1)
+        stored = self._within_reach(new, version - 1)
         pieces = self._pieces(new).withColumn("is_new", F.lit(True))
         spans = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
 
@@ -116,6 +119,16 @@ class ContactSessions(LiveTable):
     def read(self) -> DataFrame:
         return self._sessions.read()
 
+    def _within_reach(self, touches: DataFrame, version: int) -> DataFrame:
+        """The sessions that come within the gap of a lead's new touches of one day."""
+        gap = F.lit(self._gap)
+        reach = touches.groupBy("lead_id", "day").agg(
+            (F.min("occurred_at") - gap).alias("reach_from"),
+            (F.max("occurred_at") + gap).alias("reach_until"),
+        )
+        overlaps = F.expr("started_at <= reach_until AND ended_at >= reach_from")
+        return self._sessions.rows_for(reach, version, overlaps)
+
     def _pieces(self, touches: DataFrame) -> DataFrame:
         """Sum touches in slots as long as the gap, within which no session can end.
 
@@ -142,24 +155,22 @@ class ChatsWithoutCallback(LiveTable):
 
     Such a call is either the lead's last on the chat's UTC day or its first on the next, if there
     is one at all. So two calls per lead and day are all that is remembered, and chats meet them
-    in an equi-join. Unanswered chats are stored at once, and turn overdue as the log's newest
-    time passes their deadline.
+    in an equi-join. Unanswered chats wait in a table of their own, about a day's worth, and move to
+    the overdue ones as the log's newest time passes their deadline.
     """
 
     feed = "lead_touches"
 
     _CALL_DAYS = "lead_id bigint, day date, last_call timestamp_ntz, next_day_call timestamp_ntz"
-    _CHATS = (
-        "touch_id bigint, lead_id bigint, occurred_at timestamp_ntz, due_at timestamp_ntz, "
-        "overdue boolean"
-    )
+    _CHATS = "lead_id bigint, day date, touch_id bigint, occurred_at timestamp_ntz"
 
     def __init__(self, leads: DataFrame, folder: str):
         super().__init__(folder)
         spark = leads.sparkSession
-        self._leads = leads
+        self._leads = _lookup_table(leads)
         self._clock = VersionedTable(spark, child(folder, "clock"), "newest timestamp_ntz")
-        self._chats = VersionedTable(spark, child(folder, "chats"), self._CHATS, ["touch_id"])
+        self._waiting = VersionedTable(spark, child(folder, "waiting"), self._CHATS, ["touch_id"])
+        self._overdue = VersionedTable(spark, child(folder, "overdue"), self._CHATS, ["touch_id"])
         self._call_days = VersionedTable(
             spark, child(folder, "calls"), self._CALL_DAYS, ["lead_id", "day"]
         )
@@ -173,11 +184,19 @@ class ChatsWithoutCallback(LiveTable):
         with cached(batch), scratch_folder(batch.sparkSession, "chats") as scratch:
             newest = self._advance_clock(batch, version)
             self._remember_calls(batch.where("is_call AND lead_id IS NOT NULL"), version)
-            chats = replace_table(self._chats_to_review(batch, version), scratch, "to_review")
-            self._chats.commit(self._with_status(chats, newest, version), version)
+            review = replace_table(self._chats_to_review(batch, newest, version), scratch, "review")
+            chats = replace_table(self._with_callbacks(review, version), scratch, "judged")
+            is_due, unanswered = _deadline() <= newest, ~F.col("called_back")
+            for table, was_there, belongs in (
+                (self._waiting, F.col("was_waiting"), unanswered & ~is_due),
+                (self._overdue, F.col("was_overdue"), unanswered & is_due),
+            ):
+                moved = chats.where(was_there != belongs)
+                table.commit(moved.withColumn(DELETED, ~belongs), version)
 
     def read(self) -> DataFrame:
-        return self._chats.read().where("overdue").drop("overdue")
+        due_at = _deadline().alias("due_at")
+        return self._overdue.read().select("touch_id", "lead_id", "occurred_at", due_at)
 
     def _advance_clock(self, batch: DataFrame, version: int) -> Column:
         times = self._clock.read(version - 1).union(batch.select("occurred_at"))
@@ -193,10 +212,9 @@ class ChatsWithoutCallback(LiveTable):
                 {"day": F.date_sub(day, 1), "last_call": never, "next_day_call": called_at},
             ]
         )
-        stored = self._call_days.rows_for(calls.select("lead_id"), version - 1)
+        new = calls.select("lead_id", roles)
         merged = (
-            calls.select("lead_id", roles)
-            .unionByName(stored)
+            new.unionByName(self._call_days.rows_for(new.select("lead_id", "day"), version - 1))
             .groupBy("lead_id", "day")
             .agg(
                 F.max("last_call").alias("last_call"), F.min("next_day_call").alias("next_day_call")
@@ -204,25 +222,41 @@ class ChatsWithoutCallback(LiveTable):
         )
         self._call_days.commit(merged, version)
 
-    def _chats_to_review(self, batch: DataFrame, version: int) -> DataFrame:
-        """New chats, stored chats that are not yet due, and those of leads who were just called."""
-        columns = ["touch_id", "lead_id", "occurred_at"]
-        new = touches_of(batch.where("is_chat").select(columns).distinct(), self._leads)
-        waiting = self._chats.read(version - 1).where(~F.col("overdue"))
-        called = self._chats.rows_for(batch.where("is_call").select("lead_id"), version - 1)
-        stored = waiting.unionByName(called.where("overdue")).select(columns)
-        return stored.unionByName(new).distinct()
-
-    def _with_status(self, chats: DataFrame, newest: Column, version: int) -> DataFrame:
-        """Mark each chat as overdue or not, and as deleted if a call followed in time."""
-        chatted_at = F.col("occurred_at")
-        dated = chats.withColumns(
-            {"day": chatted_at.cast("date"), "due_at": chatted_at + F.lit(timedelta(days=1))}
+    def _chats_to_review(self, batch: DataFrame, newest: Column, version: int) -> DataFrame:
+        """New chats, waiting ones that have come due, and stored ones on a day with a new call."""
+        day = F.col("occurred_at").cast("date").alias("day")
+        chats = batch.where("is_chat").select("lead_id", day, "touch_id", "occurred_at").distinct()
+        new = touches_of(chats, only_keys(chats.select("lead_id"))(self._leads))
+        called = self._call_days.changes(version).select("lead_id", "day")
+        come_due = self._waiting.read(version - 1).where(_deadline() <= newest)
+        waiting = come_due.unionByName(self._waiting.rows_for(called, version - 1))
+        overdue = self._overdue.rows_for(called, version - 1)
+        return (
+            new.withColumn("origin", F.lit("batch"))
+            .unionByName(waiting.withColumn("origin", F.lit("waiting")))
+            .unionByName(overdue.withColumn("origin", F.lit("overdue")))
+            .groupBy(*chats.columns)
+            .agg(
+                F.bool_or(F.col("origin") == "waiting").alias("was_waiting"),
+                F.bool_or(F.col("origin") == "overdue").alias("was_overdue"),
+            )
         )
-        call_days = self._call_days.rows_for(chats.select("lead_id"), version)
-        matched = skew_join(dated, call_days, ["lead_id", "day"], "left", spread_by=["touch_id"])
-        called_back = F.expr("(last_call >= occurred_at OR next_day_call <= due_at) IS TRUE")
-        return matched.withColumns({DELETED: called_back, "overdue": F.col("due_at") <= newest})
+
+    def _with_callbacks(self, chats: DataFrame, version: int) -> DataFrame:
+        """Mark the chats that were `called_back` in time."""
+        call_days = self._call_days.rows_for(chats.select("lead_id", "day"), version)
+        matched = skew_join(chats, call_days, ["lead_id", "day"], "left", spread_by=["touch_id"])
+        in_time = F.expr("last_call >= occurred_at") | (F.col("next_day_call") <= _deadline())
+        return matched.withColumn("called_back", F.coalesce(in_time, F.lit(False)))
+
+
+def _deadline() -> Column:
+    return F.col("occurred_at") + F.lit(timedelta(days=1))
+
+
+def _lookup_table(leads: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the leads, filtered and stored once per run, for batches to look up by id."""
+    return staged(leads.select("lead_id", *columns).sortWithinPartitions("lead_id"))
 
 
 def _counted(touches: DataFrame) -> DataFrame:

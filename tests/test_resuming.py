@@ -5,12 +5,17 @@ The odd rows come in random order with repeats, so every batch holds late and re
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadflow import ReportClock
 from leadflow.plans.catalog import named_queries
 from leadflow.sources.tables import stream_table
 from leadflow.storage.files import Files
+from leadflow.storage.versioned_table import VersionedTable
 from leadflow.streaming.leads import CurrentLeads, DailyKpis, RecentHandoffs
 from leadflow.streaming.spend import CampaignSpend
 from leadflow.streaming.touches import ChatsWithoutCallback, ContactSessions
@@ -18,6 +23,7 @@ from tests.odd_tables import odd_tables
 from tests.support import (
     CLOCK,
     add_file,
+    arrow_table,
     assert_matches_sql,
     assert_rows,
     at,
@@ -26,12 +32,13 @@ from tests.support import (
     prepared,
     reply,
     touch,
+    tuples,
     write_tables,
 )
 
 QUERIES = named_queries()
-RESUMABLE = ["merge_lead_changes", "update_daily_totals"]
-RESUMABLE += [name for name in QUERIES if name.startswith("stream_")]
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
+RESUMABLE = ["merge_lead_changes", "update_daily_totals", *STREAMS]
 FEEDS = ("lead_changes", "lead_touches", "spend_replies")
 
 
@@ -72,6 +79,55 @@ def test_three_deliveries_with_a_stop_after_every_commit(spark, tmp_path, monkey
     assert_matches_sql(run(), data_dir, name)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_feed_may_be_partitioned_into_folders(spark, odd_dir, tmp_path, name):
+    tables = odd_tables(seed=1)
+    add_file(tmp_path, "lead_report", tables["lead_report"])
+    for feed in FEEDS:
+        for day in range(3):
+            folder = tmp_path / f"{feed}.parquet" / f"day={day}"
+            folder.mkdir(parents=True)
+            pq.write_table(arrow_table(feed, tables[feed][day::3]), folder / "rows.parquet")
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), odd_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["merge_lead_changes", "update_daily_totals", "stream_source_funnel"]
+)
+def test_the_next_day_s_extract_takes_the_place_of_the_stored_one(spark, tmp_path, name):
+    def run(data_dir, when, folder):
+        return tuples(QUERIES[name](spark, data_dir, ReportClock(at(when)), str(tmp_path / folder)))
+
+    first = run(write_tables(tmp_path / "22", lead_report=[lead(1)]), "2024-03-22 15:00", "kept")
+    overnight = [
+        change(1, 2, "2024-03-23 10:00", "insert", source="voice"),
+        change(2, 1, "2024-03-23 10:00", "delete"),
+        change(3, 3, "2024-03-23 16:00", "insert", source="organic"),
+    ]
+    newer = write_tables(
+        tmp_path / "23", lead_report=[lead(2, source="voice")], lead_changes=overnight
+    )
+    second = run(newer, "2024-03-23 15:00", "kept")
+    assert second == run(newer, "2024-03-23 15:00", "fresh")
+    assert len(second) == 2 and first[0] not in second
+
+
+def test_unchanged_totals_stay_so_when_old_versions_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "_is_worth_merging", lambda table: table.next_version() > 1)
+    changes = [change(1, 2, "2024-03-23", "insert", source="voice")]
+    data_dir = write_tables(tmp_path / "in", lead_report=[lead(1)], lead_changes=changes)
+    QUERIES["update_daily_totals"](spark, data_dir, folder=str(tmp_path / "out"))
+
+    superseded = list((tmp_path / "out").rglob("*-changes"))
+    assert superseded
+    for version in superseded:
+        shutil.rmtree(version)
+    totals = QUERIES["update_daily_totals"](spark, data_dir, folder=str(tmp_path / "out"))
+    assert_rows(
+        totals.select("fuente", "leads", "changed"), [("meta_ad", 1, False), ("voice", 1, True)]
+    )
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Deliver files to a live table, one micro-batch each, and return its result."""
@@ -111,6 +167,22 @@ def test_the_handoff_list_is_refilled_and_stores_no_contact_data(spark, tmp_path
     assert stored and not any(b"customer_" in data or b"contact_key" in data for data in stored)
 
 
+def test_a_listed_handoff_can_move_up_or_down(spark, tmp_path, feed):
+    def active(change_id, lead_id, day):
+        activity = day and at(f"2024-03-0{day}")
+        return change(
+            change_id, lead_id, "2024-03-10", was_handed_off=True, last_activity_at=activity
+        )
+
+    def listed(*changes):
+        return [row[1] for row in tuples(feed(handoffs, changes))]
+
+    handoffs = RecentHandoffs(spark, str(tmp_path / "out"), limit=2)
+    assert listed(active(1, 1, 5), active(2, 2, 4), active(3, 3, 3)) == [1, 2]
+    assert listed(active(4, 2, 7), active(5, 4, 6)) == [2, 4]
+    assert listed(active(6, 2, None)) == [4, 1]
+
+
 def test_a_late_touch_bridges_two_sessions(spark, tmp_path, feed):
     sessions = ContactSessions(spark, str(tmp_path / "out"))
     apart = [touch(1, 1, "chat", "2024-03-01 10:00"), touch(2, 1, "chat", "2024-03-01 11:00")]

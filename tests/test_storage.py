@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadflow.storage.files import Files
 from leadflow.storage.scratch import scratch_folder, shared_folder
 from leadflow.storage.versioned_table import DELETED, VersionedTable
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 SCHEMA = "id bigint, value int"
 
@@ -44,6 +44,15 @@ def test_the_table_behaves_like_a_dictionary_across_merges(spark, tmp_path):
     assert len(layers(tmp_path)) < 11
 
 
+def test_one_old_key_does_not_widen_a_lookup_to_the_whole_table(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    stored.commit(spark.range(1_000).withColumn("value", F.lit(0)), 0)
+    found = stored.rows_for(rows(spark, {3: 0, 990: 0, 995: 0}).select("id"), 0)
+    assert_rows(found, [(3, 0), (990, 0), (995, 0)])
+    assert "LessThanOrEqual(id,3)" in plan_of(found)
+    assert "GreaterThanOrEqual(id,990)" in plan_of(found)
+
+
 def test_a_large_table_is_not_rewritten_for_small_changes(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["id"], min_layers=1)
     stored.commit(spark.range(50_000).withColumn("value", F.hash("id")), 0)
@@ -91,3 +100,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(session)
+
+
+def test_a_single_machine_s_temporary_folder_is_removed_at_exit(monkeypatch):
+    session, register = MagicMock(), MagicMock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "local[2]"
+    monkeypatch.setattr("atexit.register", register)
+    folder = Path(shared_folder(session))
+    assert folder.is_dir()
+    (at_exit, *arguments), options = register.call_args
+    at_exit(*arguments, **options)
+    assert not folder.exists()
