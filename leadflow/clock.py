@@ -52,6 +52,12 @@ class ReportClock:
         """The first day of the month before, the earliest day any headline figure covers."""
         return (self.month_start - timedelta(days=1)).replace(day=1)
 
+    @property
+    def month_ago(self) -> date:
+        """Today's day number in the month before, or that month's last day if it is shorter."""
+        last = self.month_start - timedelta(days=1)
+        return last.replace(day=min(last.day, self.today.day))
+
     @property
     def stamp(self) -> str:
         """The report time as the document prints it, such as `22/03/2024 10:00 (Cancún)`."""

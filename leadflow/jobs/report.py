@@ -18,7 +18,7 @@ from leadflow.operators.snapshot import report_snapshot
 from leadflow.operators.spend import cost_per_lead, resolve_spend
 from leadflow.schemas import PRIVATE_COLUMNS, TABLES, empty_table
 from leadflow.sources.lead_source import LeadSource, scan_leads
-from leadflow.sources.report_file import write_snapshot
+from leadflow.sources.report_file import keep_latest, write_snapshot
 from leadflow.storage.files import Files, child
 from leadflow.storage.scratch import scratch_folder
 from leadflow.storage.sinks import replace_partitions, replace_table, replace_tables
@@ -40,8 +40,9 @@ def refresh_report(
 ) -> str:
     """Write the report to `<folder>/<local date>/report.json`, and return that path.
 
-    The source is read exactly once, into a copy of the clean leads without their contact columns.
-    So all sections describe the same state of a live table, and none can publish those columns.
+    The newest date's report is also kept at `<folder>/latest.json`. Contact columns are dropped
+    before any section is computed, and all sections describe the same state of the leads: files are
+    listed once, and a database or catalog table, which can change between reads, is copied first.
     Without `replies` the fallback spend is shown; without `campaigns` there is no spend section.
     `redact` also hides free text into which a lead's contact data was pasted.
     """
@@ -53,9 +54,10 @@ def refresh_report(
         clock,
     )
     with scratch_folder(spark, "refresh") as scratch:
-        leads = measure_leads(replace_table(publishable, scratch, "leads"), clock.zone)
-        entries = report_snapshot(leads, resolved, clock, paid_source)
+        fixed = publishable if source.is_files else replace_table(publishable, scratch, "leads")
+        entries = report_snapshot(measure_leads(fixed, clock.zone), resolved, clock, paid_source)
         document = write_snapshot(entries, child(folder, clock.today.isoformat()))
+    keep_latest(spark, folder)
     _log.info("wrote the report of %s to %s", clock.stamp, document)
     return document
 

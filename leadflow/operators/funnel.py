@@ -37,20 +37,29 @@ def source_totals(facts: DataFrame) -> DataFrame:
 
 
 def rank_sources(per_source: DataFrame) -> DataFrame:
+    """`number_sources` for rows that took a pass over the leads, which is made only once."""
+    return number_sources(checkpoint(per_source))
+
+
+def number_sources(per_source: DataFrame) -> DataFrame:
     """Number one row per source by `total`, largest first, ties by name."""
-    return number_rows(checkpoint(per_source), [-F.col("total"), F.col("fuente")])
+    return number_rows(per_source, [-F.col("total"), F.col("fuente")])
 
 
-def source_breakdown(facts: DataFrame, clock: ReportClock) -> DataFrame:
-    """Ranked sources: leads, actives and handoffs since the month began, and all-time leads."""
+def source_figures(facts: DataFrame, clock: ReportClock) -> DataFrame:
+    """Each source's leads, actives and handoffs since the month began, and its all-time leads."""
     this_month = F.col("d") >= date_literal(clock.month_start)
-    per_source = facts.groupBy("fuente").agg(
+    return facts.groupBy("fuente").agg(
         total("leads", this_month).alias("mtd"),
         total("activos", this_month).alias("act"),
         total("ventas", this_month).alias("ventas"),
         total("leads").alias("total"),
     )
-    return rank_sources(per_source)
+
+
+def source_breakdown(facts: DataFrame, clock: ReportClock) -> DataFrame:
+    """The `source_figures`, ranked."""
+    return rank_sources(source_figures(facts, clock))
 
 
 def funnel_cube(facts: DataFrame) -> DataFrame:

@@ -90,8 +90,8 @@ def month_over_month(facts: DataFrame, clock: ReportClock) -> DataFrame:
 
 def prior_month_to_date(facts: DataFrame, clock: ReportClock) -> DataFrame:
     """One row: the leads that had arrived by this day of the previous month."""
-    leads = period_figures("pm_mtd")["leads"]
-    return headline_kpis(facts, clock).select(leads.alias("pm_mtd_leads"))
+    arrived = arrived_between(facts, clock.zone, clock.previous_month_start, clock.month_ago)
+    return arrived.agg(total("leads").alias("pm_mtd_leads"))
 
 
 def source_period_comparison(facts: DataFrame, clock: ReportClock) -> DataFrame:

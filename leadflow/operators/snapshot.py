@@ -19,8 +19,8 @@ from leadflow.functions.rows import one_row_each, record
 from leadflow.functions.text import json_text
 from leadflow.functions.times import date_literal
 from leadflow.operators.cleaning import classify_flow
-from leadflow.operators.flow import source_flow_matrix
-from leadflow.operators.funnel import funnel_totals, source_breakdown
+from leadflow.operators.flow import flow_matrix
+from leadflow.operators.funnel import funnel_totals, number_sources, source_figures
 from leadflow.operators.kpis import headline_kpis, period_figures
 from leadflow.operators.rollup import lead_rollup, rollup_facts
 from leadflow.operators.spend import cost_per_lead
@@ -44,8 +44,8 @@ def report_snapshot(
     sections = side_by_side(
         leads.sparkSession,
         [
-            lambda: _list_entries(source_breakdown(facts, clock), "fuentes"),
-            lambda: _list_entries(source_flow_matrix(facts, clock), "sankey"),
+            lambda: _list_entries(number_sources(source_figures(facts, clock)), "fuentes"),
+            lambda: _list_entries(number_sources(flow_matrix(facts, clock)), "sankey"),
             lambda: _list_entries(new_leads_today(leads, clock), "detalle_nuevos"),
             lambda: _list_entries(recent_handoffs(leads, clock.zone), "detalle_ventas"),
             lambda: _trend_entries(facts, clock),

@@ -11,7 +11,7 @@ from leadflow.operators import flow, funnel, kpis, periods, snapshot, trends, wo
 from leadflow.operators.spend import amounts_as_doubles
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads, lead_source, resolved_spend
 from leadflow.sources import report_file
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import read_optional, read_table, table_path
 from leadflow.storage.scratch import new_folder
 
 
@@ -27,8 +27,8 @@ def refresh_report(
         lead_source(data_dir),
         folder or new_folder(spark, "report"),
         clock,
-        campaigns=read_table(spark, data_dir, "ad_campaigns"),
-        replies=read_table(spark, data_dir, "spend_replies"),
+        campaigns=read_optional(spark, table_path(data_dir, "ad_campaigns"), "ad_campaigns"),
+        replies=read_optional(spark, table_path(data_dir, "spend_replies"), "spend_replies"),
     )
     return snapshot.snapshot_values(report_file.read_entries(spark, document))
 

@@ -14,6 +14,7 @@ from leadflow.functions.rows import evaluated_once, record
 from leadflow.functions.text import parse_json_object
 from leadflow.functions.times import instant_as_utc
 from leadflow.schemas import REPORT
+from leadflow.sources.report_file import LATEST_NAME
 
 # Without these the dashboard cannot be drawn. Older layouts may lack any of the others.
 _REQUIRED_SECTIONS = ("hoy", "ayer", "mtd", "pm_full", "funnel", "fuentes", "daily")
@@ -26,9 +27,13 @@ _IS_EMPTY = "_is_empty"
 
 
 def read_document_files(spark: SparkSession, location: str, site_id: int = 0) -> DataFrame:
-    """One site's JSON files below `location`, in the shape of the `report_documents` table."""
+    """One site's JSON files below `location`, in the shape of the `report_documents` table.
+
+    The daily job's second copy of its newest report is left out.
+    """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    return reader.text(location, wholetext=True).select(
+    files = reader.text(location, wholetext=True)
+    return files.where(F.col("_metadata.file_name") != LATEST_NAME).select(
         F.xxhash64("_metadata.file_path").alias("document_id"),
         F.lit(site_id).cast("long").alias("site_id"),
         instant_as_utc(F.col("_metadata.file_modification_time")).alias("published_at"),

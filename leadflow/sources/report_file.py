@@ -4,10 +4,10 @@ The file is ordinary nested JSON with one entry to a line:
 
     {
       "today_lbl": "22/03/2024",
-      "hot": {"p50":49,"p70":43},
+      "hot": {"p50":12,"p70":5},
       "daily": [
-        {"lbl":"21/03","leads":11,"ventas":3},
-        {"lbl":"22/03","leads":2,"ventas":0}
+        {"lbl":"21/03","leads":30,"ventas":8},
+        {"lbl":"22/03","leads":27,"ventas":6}
       ]
     }
 
@@ -17,7 +17,7 @@ So a list of any length can be rendered, sorted and parsed again without being h
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from leadflow.storage.files import Files, child
 from leadflow.storage.scratch import checkpoint, scratch_folder
 
 DOCUMENT_NAME = "report.json"
+LATEST_NAME = "latest.json"
 
 # A line that holds an entry or opens a list: its key, unless it is a list element, and its value.
 _LINE = r'(?s)^(?:  "(\w+)": |    )(.*[^,]),?\z'
@@ -44,17 +45,19 @@ def write_snapshot(entries: DataFrame, folder: str) -> str:
     spark = entries.sparkSession
     files = Files(spark)
     document = child(folder, DOCUMENT_NAME)
-    draft = child(folder, f"_draft-{uuid.uuid4().hex}")
     with scratch_folder(spark, "report-lines") as parts:
         _lines(checkpoint(entries)).write.text(parts, compression="none")
-        try:
-            files.concatenate(sorted(files.matching(child(parts, "part-*")), key=_task), draft)
-            files.publish(draft, document)
-        finally:
-            files.discard(draft)
+        _assemble(files, sorted(files.matching(child(parts, "part-*")), key=_task), document)
     return document
 
 
+def keep_latest(spark: SparkSession, folder: str) -> None:
+    """Copy the document of the newest `<folder>/<date>` to the fixed name that a page fetches."""
+    files = Files(spark)
+    dated = files.matching(child(folder, "[0-9]???-??-??", DOCUMENT_NAME))
+    _assemble(files, dated[-1:], child(folder, LATEST_NAME))
+
+
 def read_entries(spark: SparkSession, document: str) -> DataFrame:
     """The entries of a document made by `write_snapshot`."""
     lines = spark.read.text(document).select(
@@ -75,6 +78,15 @@ def read_entries(spark: SparkSession, document: str) -> DataFrame:
     )
 
 
+def _assemble(files: Files, parts: Iterable[str], document: str) -> None:
+    draft = child(document.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+    try:
+        files.concatenate(parts, draft)
+        files.publish(draft, document)
+    finally:
+        files.discard(draft)
+
+
 def _lines(entries: DataFrame) -> DataFrame:
     """The text of the document, one row per entry, in order."""
     sizes = dict(entries.groupBy("section").count().take(len(REPORT) + 1))

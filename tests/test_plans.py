@@ -32,6 +32,11 @@ def test_local_dates_reach_the_scan_as_bounds_on_the_timestamp(spark, odd_dir, q
     assert f"GreaterThanOrEqual(first_contact_at,{since})" in plan_of(query(spark, odd_dir))
 
 
+def test_last_month_to_date_reads_no_later_day(spark, odd_dir):
+    plan = plan_of(report.prior_month_to_date(spark, odd_dir))
+    assert "LessThan(first_contact_at,2024-02-23T05:00)" in plan
+
+
 def test_only_the_needed_columns_are_read(spark, odd_dir):
     filtered = {"customer_name", "customer_phone", "customer_email", "contact_key"}
     plan = plan_of(report.hot_leads(spark, odd_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -15,11 +16,13 @@ from leadflow.operators.dashboard import audit_reports
 from leadflow.plans import report as queries
 from leadflow.plans.inputs import lead_source
 from leadflow.schemas import REPORT
+from leadflow.sources.lead_source import LeadSource
 from leadflow.sources.published_reports import read_document_files
 from leadflow.sources.report_file import read_entries, write_snapshot
 from leadflow.storage.files import Files
 from tests.support import (
     CLOCK,
+    add_file,
     assert_rows,
     at,
     lead,
@@ -97,6 +100,31 @@ def test_without_replies_the_fallback_is_shown(spark, tmp_path):
     assert parsed["meta"] == dict(spend=30, updated="17/01/2024", leads=1, cpl=30, auto=False)
 
 
+def test_the_report_goes_out_when_the_spend_tables_are_absent(spark, tmp_path):
+    add_file(tmp_path, "lead_report", [lead(1)])
+    add_file(tmp_path, "ad_campaigns", [CAMPAIGN])
+    values = queries.refresh_report(spark, str(tmp_path)).where("field = 'spend'")
+    assert_rows(values.select("number_value"), [(30,)])
+
+
+@pytest.mark.parametrize(("kind", "copies"), [("parquet", 0), ("table", 1)])
+def test_only_a_source_that_can_change_between_reads_is_copied(
+    spark, tmp_path, monkeypatch, kind, copies
+):
+    location = lead_source(write_tables(tmp_path, lead_report=[lead(1)])).location
+    spark.read.parquet(location).createOrReplaceTempView("live_leads")
+    source = LeadSource("live_leads" if kind == "table" else location, kind)
+    monkeypatch.setattr(report, "replace_table", MagicMock(wraps=report.replace_table))
+    report.refresh_report(spark, source, str(tmp_path / "out"), CLOCK)
+    assert report.replace_table.call_count == copies
+
+
+def test_a_backfill_does_not_displace_the_latest_report(spark, tmp_path):
+    newest = refresh(spark, tmp_path, [lead(1)])
+    refresh(spark, tmp_path, [], ReportClock(at("2024-03-21 15:00")))
+    assert (tmp_path / "out" / "latest.json").read_bytes() == newest.read_bytes()
+
+
 def test_a_rerun_replaces_only_its_date_and_a_stop_leaves_the_old_document(
     spark, tmp_path, monkeypatch
 ):
