@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.clock import DEFAULT_ZONE, ReportClock
 from leadflow.jobs.dashboard import build_dashboard
+from leadflow.jobs.publishing import publish_latest_reports
 from leadflow.jobs.report import refresh_report
 from leadflow.plans.catalog import named_queries
 from leadflow.schemas import TABLES
 from leadflow.session import build_session
 from leadflow.sources.lead_source import LOCATION_SETTING, LeadSource, LeadSourceError
 from leadflow.sources.published_reports import read_document_files
-from leadflow.storage.files import Files, child
+from leadflow.sources.tables import read_optional
+from leadflow.storage.files import child
 from leadflow.storage.sinks import replace_table
 
-_log = logging.getLogger(__name__)
-
 
 class _UsageError(Exception):
     """The arguments parse, but do not say enough to run the command."""
@@ -51,23 +51,23 @@ def _refresh(arguments: argparse.Namespace) -> None:
         source,
         arguments.output,
         ReportClock(arguments.at, arguments.zone),
-        campaigns=_optional_table(spark, arguments.campaigns, "ad_campaigns"),
-        replies=_optional_table(spark, arguments.replies, "spend_replies"),
+        campaigns=read_optional(spark, arguments.campaigns, "ad_campaigns"),
+        replies=read_optional(spark, arguments.replies, "spend_replies"),
         redact=arguments.redact,
     )
     print(document)
 
 
 def _dashboard(arguments: argparse.Namespace) -> None:
-    spark = _session("dashboard")
-    if arguments.format == "json":
-        documents = read_document_files(spark, arguments.documents)
-    else:
-        documents = spark.read.schema(TABLES["report_documents"]).parquet(arguments.documents)
-    for name in build_dashboard(documents, arguments.output):
+    for name in build_dashboard(_documents(_session("dashboard"), arguments), arguments.output):
         print(child(arguments.output, name))
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    publish_latest_reports(_documents(_session("publish"), arguments), arguments.output)
+    print(child(arguments.output, "sites"))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     query = named_queries()[arguments.query]
     accepted = inspect.signature(query).parameters
@@ -90,14 +90,10 @@ def _session(purpose: str) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(f"leadflow-{purpose}")
 
 
-def _optional_table(spark: SparkSession, location: str | None, name: str) -> DataFrame | None:
-    """A spend input that may be absent, because the report must go out regardless."""
-    if location is None:
-        return None
-    if not Files(spark).matching(location):
-        _log.warning("found no %s at %s; going on without them", name, location)
-        return None
-    return spark.read.schema(TABLES[name]).parquet(location)
+def _documents(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.format == "json":
+        return read_document_files(spark, arguments.documents)
+    return spark.read.schema(TABLES["report_documents"]).parquet(arguments.documents)
 
 
 def _moment(text: str) -> datetime:
@@ -117,6 +113,16 @@ def _add_clock(command: argparse.ArgumentParser, default: str | None) -> None:
     command.add_argument("--zone", type=_zone, default=DEFAULT_ZONE, help="zone of the local days")
 
 
+def _add_documents(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--documents", required=True, help="location of the published reports")
+    command.add_argument(
+        "--format",
+        choices=("parquet", "json"),
+        default="parquet",
+        help="a table of documents, or a folder of JSON files",
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadflow", description="Sales-lead reporting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -131,16 +137,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(command=_refresh)
 
     dashboard = commands.add_parser("dashboard", help="derive the dashboard's tables from reports")
-    dashboard.add_argument("--documents", required=True, help="location of the published reports")
-    dashboard.add_argument(
-        "--format",
-        choices=("parquet", "json"),
-        default="parquet",
-        help="a table of documents, or a folder of JSON files",
-    )
+    _add_documents(dashboard)
     dashboard.add_argument("--output", required=True, help="folder for the tables")
     dashboard.set_defaults(command=_dashboard)
 
+    publish = commands.add_parser("publish", help="keep each site's newest report at a fixed path")
+    _add_documents(publish)
+    publish.add_argument("--output", required=True, help="folder for sites/<site_id>.json")
+    publish.set_defaults(command=_publish)
+
     run = commands.add_parser("run", help="run a named query over a folder of input tables")
     run.add_argument("query", choices=named_queries(), metavar="query", help="see `list`")
     run.add_argument("--tables", required=True, help="folder of the input tables")

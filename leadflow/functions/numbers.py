@@ -46,6 +46,7 @@ def money_per(amount: Column, count: Column) -> Column:
     Taking the remainder out first makes the division exact.
     """
     numerator = F.abs(amount) * 200 + count
-    cents = F.try_divide(numerator - F.try_mod(numerator, count * 2), count * 2)
+    twice = F.try_multiply(count, F.lit(2))
+    cents = F.try_divide(numerator - F.try_mod(numerator, twice), twice)
     signed = F.when(amount < 0, -cents).otherwise(cents)
     return F.coalesce(signed / 100, F.lit(0)).cast("decimal(34,2)")

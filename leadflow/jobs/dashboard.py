@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.operators import dashboard, flow
-from leadflow.sources.published_reports import parse_reports
+from leadflow.sources.published_reports import parse_reports, usable_reports
 from leadflow.storage.sinks import replace_table, replace_tables
 
 # The report's lists, by the name of the table each becomes.
@@ -38,9 +38,16 @@ def build_dashboard(documents: DataFrame, folder: str) -> dict[str, DataFrame]:
         "kpi_deltas": dashboard.kpi_deltas(reports),
         "funnel_shares": dashboard.funnel_shares(reports),
         "source_shares": dashboard.source_share(reports),
+        "spend_cards_and_captions": dashboard.spend_cards_and_captions(reports),
         "flow_nodes": flow.flow_nodes(matrices),
         "flow_edges": flow.flow_edges(matrices),
         **{name: dashboard.list_table(reports, section) for name, section in _LIST_TABLES.items()},
         "unusable_documents": unusable.select("document_id", "site_id", "published_at", "reason"),
     }
     return replace_tables(tables, folder)
+
+
+def consolidate_site_reports(documents: DataFrame, folder: str) -> DataFrame:
+    """Write and return `all_sites`. Unusable and undated documents are passed over."""
+    reports = usable_reports(documents, ["today_lbl", "hoy", "funnel", "meta"])
+    return replace_table(dashboard.consolidate_sites(reports), folder, "all_sites")

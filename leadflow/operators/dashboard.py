@@ -1,7 +1,8 @@
 """What the dashboard derives from a report, for any number of published reports at once.
 
 The input is `parse_reports`' output. Nearly everything here stays within a document's own row, so
-there is no shuffle at all.
+there is no shuffle at all. Published figures can be absurd: sums are taken in a wider type, and one
+that a bigint cannot hold comes out as null.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from leadflow.clock import DEFAULT_ZONE
 from leadflow.functions.leads import PAID_SOURCE
-from leadflow.functions.measures import DAY_MEASURES, MONTH_MEASURES
-from leadflow.functions.numbers import or_zero, percent_of_leads, whole_percent
+from leadflow.functions.measures import DAY_MEASURES, FUNNEL_MEASURES, MONTH_MEASURES
+from leadflow.functions.numbers import MONEY, money_per, or_zero, percent_of_leads, whole_percent
 from leadflow.functions.periods import DAY_LABEL, TREND_DAYS
-from leadflow.functions.rows import one_row_each
+from leadflow.functions.rows import one_row_each, record
 from leadflow.functions.times import local_date
 from leadflow.operators.worklists import HANDOFF_LIST_LENGTH
 
@@ -22,10 +23,20 @@ from leadflow.operators.worklists import HANDOFF_LIST_LENGTH
 _CARDS = {"day": ("hoy", "ayer", DAY_MEASURES), "month": ("mtd", "pm_full", MONTH_MEASURES)}
 _BETTER_WHEN_LOWER = "abandono"
 
+# The sections that the page prints as they are.
+CAPTIONS = ("generado_en", "today_lbl", "mes_act", "mes_ant")
+
 # The funnel's bars from top to bottom.
 _FUNNEL_STAGES = ("leads", "activos", "ventas", "ganados", "abandono", "duplicado")
 
 
+def report_date() -> Column:
+    """`today_lbl` as a date. `try_to_date` would raise on text that Spark 2 accepted."""
+    day_month_year = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+    iso = F.regexp_replace("today_lbl", day_month_year, "$3-$2-$1")
+    return F.when(F.col("today_lbl").rlike(day_month_year), iso.try_cast("date"))
+
+
 def list_table(reports: DataFrame, section: str) -> DataFrame:
     """One row per element of a list section, with its `position` from 1."""
     elements = reports.select("document_id", F.posexplode(section).alias("index", "element"))
@@ -38,7 +49,7 @@ def summarize_reports(parsed: DataFrame) -> DataFrame:
         "document_id",
         "site_id",
         "usable",
-        _report_date().alias("report_date"),
+        report_date().alias("report_date"),
         F.col("hoy.leads").alias("leads_today"),
         F.col("mtd.leads").alias("leads_mtd"),
         F.col("funnel.leads").alias("leads_total"),
@@ -69,7 +80,7 @@ def kpi_deltas(reports: DataFrame) -> DataFrame:
     unwanted = F.when(F.col("metric") == _BETTER_WHEN_LOWER, "up").otherwise("down")
     return (
         reports.select("document_id", cards)
-        .withColumn("pct", whole_percent(cur - prev, prev))
+        .withColumn("pct", whole_percent(_wide(cur) - prev, prev))
         .withColumn(
             "direction",
             F.when((prev == 0) & (cur > 0), "new")
@@ -120,13 +131,14 @@ def report_findings(reports: DataFrame, paid_source: str = PAID_SOURCE) -> DataF
     `called` and `assigned` cover the seven days of the flow diagram, the others all time.
     """
     paid = F.get(F.filter("fuentes", lambda source: source["fuente"] == paid_source), 0)
+    assigned = _list_sum("sankey.call_cer") + _list_sum("sankey.chat_cer")
     return reports.select(
         "document_id",
         "site_id",
         whole_percent(or_zero(paid["total"]), _listed_leads()).alias("paid_share"),
         "funnel.activos",
-        _list_sum("sankey.call").alias("called"),
-        (_list_sum("sankey.call_cer") + _list_sum("sankey.chat_cer")).alias("assigned"),
+        _list_sum("sankey.call").try_cast("long").alias("called"),
+        assigned.try_cast("long").alias("assigned"),
         percent_of_leads(F.col("funnel.abandono"), F.col("funnel.leads")).alias("abandon_pct"),
         "hot.p50",
         "hot.p70",
@@ -141,22 +153,89 @@ def detail_coverage(reports: DataFrame) -> DataFrame:
     return reports.select("document_id", *_coverage())
 
 
+def spend_cards_and_captions(reports: DataFrame) -> DataFrame:
+    """Each report's date captions, like-for-like note and, if it `has_spend`, its spend cards."""
+    return reports.select(
+        "document_id",
+        "site_id",
+        *CAPTIONS,
+        F.coalesce("sankey_periodo", F.lit("")).alias("sankey_periodo"),
+        F.col("pm_full.leads").alias("pm_leads"),
+        "pm_mtd_leads",
+        F.col("funnel.leads").alias("leads_total"),
+        F.col("meta").isNotNull().alias("has_spend"),
+        "meta.spend",
+        "meta.updated",
+        F.col("meta.leads").alias("paid_leads"),
+        "meta.cpl",
+        "meta.auto",
+    )
+
+
+def consolidate_sites(reports: DataFrame) -> DataFrame:
+    """The figures of all sites together on each report date `d`.
+
+    A site that missed a day counts with its last report, as one of the `stale_sites`. No report is
+    copied forward for that: each adds its difference from the site's one before, and a running sum
+    over the dates does the rest. Both windows see at most one row per calendar day.
+    """
+    figures = {
+        "sites": F.lit(1),
+        "spend_sites": F.col("meta").isNotNull().cast("int"),
+        **{name: _wide(F.col("funnel")[name]) for name in FUNNEL_MEASURES},
+        "spend": or_zero(F.col("meta.spend").try_cast(MONEY)),
+        "paid_leads": _wide(or_zero("meta.leads")),
+    }
+    values = record({**figures, "today": _wide(F.col("hoy.leads"))})
+    site_days = (
+        reports.withColumn("d", report_date())
+        .where("d IS NOT NULL")
+        .groupBy("site_id", "d")
+        .agg(F.max_by(values, F.struct("published_at", "document_id")).alias("now"))
+        .withColumn("before", F.lag("now").over(Window.partitionBy("site_id").orderBy("d")))
+    )
+    steps = site_days.groupBy("d").agg(
+        F.count("*").alias("reporting"),
+        F.sum("now.today").alias("leads_today"),
+        *(F.sum(F.col("now")[name] - or_zero(f"before.{name}")).alias(name) for name in figures),
+    )
+    days = steps.withColumns({name: F.sum(name).over(Window.orderBy("d")) for name in figures})
+    counts = ["leads_today", *FUNNEL_MEASURES]
+    narrowed = days.withColumns(
+        {name: F.col(name).try_cast("long") for name in (*counts, "paid_leads")}
+    )
+    return narrowed.select(
+        "d",
+        "sites",
+        (F.col("sites") - F.col("reporting")).alias("stale_sites"),
+        "spend_sites",
+        *counts,
+        "spend",
+        "paid_leads",
+        money_per(F.col("spend"), F.greatest("paid_leads", F.lit(0))).alias("cpl"),
+    )
+
+
 def audit_reports(parsed: DataFrame) -> DataFrame:
     """One row per document and `problem`: it cannot be loaded, or its figures disagree."""
     funnel, meta = F.col("funnel"), F.col("meta")
     full_list = F.least(funnel["ventas"], F.lit(HANDOFF_LIST_LENGTH))
-    cost_error = F.abs(meta["cpl"] - F.try_divide(meta["spend"], meta["leads"]))
+    classed = _wide(funnel["activos"]) + funnel["abandono"] + funnel["duplicado"]
+
+    def both(row: Column, one: str, other: str) -> Column:
+        return _wide(row[one]) + row[other]
+
     contradictions = {
         "source_totals": _list_sum("fuentes.total") != funnel["leads"],
-        "classes": funnel["activos"] + funnel["abandono"] + funnel["duplicado"] > funnel["leads"],
+        "classes": classed > funnel["leads"],
         "hot": F.col("hot.p70") > F.col("hot.p50"),
-        "ai_split": F.exists("sankey", lambda row: row["ai"] + row["sin_ai"] != row["total"]),
+        "ai_split": F.exists("sankey", lambda row: both(row, "ai", "sin_ai") != row["total"]),
         "channels": F.exists(
             "sankey",
-            lambda row: row["call"] + row["chat"] != row["ai_activo"] + row["sinai_activo"],
+            lambda row: both(row, "call", "chat") != both(row, "ai_activo", "sinai_activo"),
         ),
         "handoff_list": F.col("has_handoff_list") & (F.size("detalle_ventas") != full_list),
-        "cpl": (meta["leads"] > 0) & (cost_error > 0.01),
+        "cpl": (meta["leads"] > 0) & _is_over_a_cent_off(meta),
     }
     found = F.array(*(F.when(applies, name) for name, applies in contradictions.items()))
     problems = F.when(F.col("usable"), F.array_compact(found)).otherwise(F.lit(["unusable"]))
@@ -193,7 +272,7 @@ def site_daily_series(reports: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     `first_ventas` from the earliest. A day missing from a trend had no leads. A report's own
     date is left out, because that day was not over.
     """
-    dated = reports.withColumn("as_of", _report_date())
+    dated = reports.withColumn("as_of", report_date())
     covered = F.sequence(F.date_sub("as_of", days - 1), F.date_sub("as_of", 1))
     place = F.array_position("daily.lbl", F.date_format("d", DAY_LABEL))
     counts = F.get("daily", place.cast("int") - 1)
@@ -211,8 +290,22 @@ def site_daily_series(reports: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     )
 
 
+def _is_over_a_cent_off(meta: Column) -> Column:
+    """Whether `cpl` is too far from spend per lead. In doubles, one cent can look like more."""
+
+    def judged(cpl: Column, spend: Column) -> Column:
+        return F.abs(cpl * meta["leads"] - spend) > F.expr("0.01") * meta["leads"]
+
+    exactly = judged(meta["cpl"].try_cast("decimal(17,8)"), meta["spend"].try_cast("decimal(28,8)"))
+    return F.coalesce(exactly, judged(meta["cpl"], meta["spend"]))
+
+
+def _wide(number: Column) -> Column:
+    return number.cast("decimal(38,0)")
+
+
 def _list_sum(numbers: str) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
+    return F.aggregate(numbers, _wide(F.lit(0)), lambda so_far, number: so_far + number)
 
 
 def _listed_leads() -> Column:
@@ -226,10 +319,3 @@ def _coverage() -> list[Column]:
         F.size("detalle_ventas").cast("long").alias("shown"),
         F.col("funnel.ventas").alias("total_handoffs"),
     ]
-
-
-def _report_date() -> Column:
-    """`today_lbl` as a date. `try_to_date` would raise on text that Spark 2 accepted."""
-    day_month_year = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
-    iso = F.regexp_replace("today_lbl", day_month_year, "$3-$2-$1")
-    return F.when(F.col("today_lbl").rlike(day_month_year), iso.try_cast("date"))

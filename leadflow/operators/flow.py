@@ -7,7 +7,6 @@ edge operators take a matrix computed here or one read from a published report.
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -123,7 +122,7 @@ def _weight(edge: str) -> Column:
 def _node_values() -> dict[str, Column]:
     """The root holds all of a source's leads, and every other node what flows into it."""
     inflows = {
-        node: reduce(add, (F.col(name) for name, edge in _EDGES.items() if edge.dst == node))
+        node: reduce(F.try_add, (F.col(name) for name, edge in _EDGES.items() if edge.dst == node))
         for node in _NODE_NAMES
     }
     return {_ROOT: F.col("total"), **inflows}

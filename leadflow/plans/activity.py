@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.clock import ReportClock
-from leadflow.operators import activity, sketches
+from leadflow.operators import activity, handoffs, sketches
 from leadflow.plans.inputs import DEFAULT_CLOCK, clean_leads
 from leadflow.sources.tables import read_table
 
@@ -52,5 +52,15 @@ def approx_first_call_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.first_call_quantiles(clean_leads(spark, data_dir), _touches(spark, data_dir))
 
 
+def closer_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long hot and other leads wait between their handoff and their closer's first call."""
+    return handoffs.closer_response_times(
+        read_table(spark, data_dir, "lead_changes"),
+        _touches(spark, data_dir),
+        read_table(spark, data_dir, "sales_calls"),
+        read_table(spark, data_dir, "staff_directory"),
+    )
+
+
 def _touches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lead_touches")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.clock import ReportClock
 from leadflow.jobs import dashboard as jobs
+from leadflow.jobs import publishing
 from leadflow.operators import dashboard, flow
+from leadflow.operators.spend import amounts_as_doubles
 from leadflow.plans.inputs import DEFAULT_CLOCK
 from leadflow.sources.published_reports import parse_reports, usable_reports
 from leadflow.sources.tables import read_to_parse
@@ -57,6 +59,28 @@ def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.detail_coverage(usable_reports(_documents(spark, data_dir), sections))
 
 
+def spend_cards_and_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's ad-spend cards, like-for-like note and date captions."""
+    sections = [*dashboard.CAPTIONS, "sankey_periodo", "pm_full", "pm_mtd_leads", "funnel", "meta"]
+    return dashboard.spend_cards_and_captions(usable_reports(_documents(spark, data_dir), sections))
+
+
+def consolidate_site_reports(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The daily funnel and cost per lead of all sites together, carried over missed days."""
+    folder = folder or new_folder(spark, "dashboard")
+    return amounts_as_doubles(jobs.consolidate_site_reports(_documents(spark, data_dir), folder))
+
+
+def publish_latest_reports(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Keep each site's newest usable report at a fixed path, and read those files back."""
+    folder = folder or new_folder(spark, "published")
+    return publishing.publish_latest_reports(_documents(spark, data_dir), folder)
+
+
 def audit_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that cannot be loaded or whose figures contradict each other."""
     sections = ["funnel", "fuentes", "sankey", "hot", "detalle_ventas", "meta"]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.clock import ReportClock
-from leadflow.jobs import incremental, quality
-from leadflow.operators import history
+from leadflow.jobs import erasure, incremental, quality
+from leadflow.operators import handoffs, history
 from leadflow.plans.inputs import DEFAULT_CLOCK
 from leadflow.sources.tables import read_table
 from leadflow.storage.scratch import new_folder
@@ -36,6 +36,12 @@ def update_daily_totals(
     return incremental.update_daily_totals(extract, _changes(spark, data_dir), folder, clock)
 
 
+def erase_deleted_leads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write copies of the tables without the deleted leads, and return a receipt for each."""
+    tables = {name: read_table(spark, data_dir, name) for name in erasure.PURGED_TABLES}
+    return erasure.erase_deleted_leads(tables, folder or new_folder(spark, "erasure"))
+
+
 def lead_status_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store dated versions of each lead's status."""
     folder = folder or new_folder(spark, "history")
@@ -67,5 +73,10 @@ def cohort_handoff_curve(
     return history.cohort_handoff_curve(_changes(spark, data_dir), zone=clock.zone)
 
 
+def sales_cycle_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the chance of being won or closed by each day after the handoff."""
+    return handoffs.sales_cycle_curve(_changes(spark, data_dir))
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lead_changes")

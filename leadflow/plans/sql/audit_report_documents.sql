@@ -20,9 +20,9 @@ WITH flows AS (
         json_type(doc, '$.detalle_ventas') = 'ARRAY' AND json_array_length(doc, '$.detalle_ventas')
             <> least(80, coalesce((doc ->> '$.funnel.ventas')::BIGINT, 0)) AS handoff_list,
         (doc ->> '$.meta.leads')::BIGINT > 0 AND abs(
-            coalesce((doc ->> '$.meta.cpl')::DOUBLE, 0)
-            - coalesce((doc ->> '$.meta.spend')::DOUBLE, 0) / (doc ->> '$.meta.leads')::BIGINT
-        ) > 0.01 AS cpl
+            coalesce((doc ->> '$.meta.cpl')::DECIMAL(19, 8), 0) * (doc ->> '$.meta.leads')::BIGINT
+            - coalesce((doc ->> '$.meta.spend')::DECIMAL(19, 8), 0)
+        ) > 0.01 * (doc ->> '$.meta.leads')::BIGINT AS cpl
     FROM {{typed_documents}} LEFT JOIN flows USING (document_id)
     WHERE usable
 )

@@ -199,17 +199,33 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's `median` of a numeric column; an even count gives the mean of the middle two.
+    """Each group's `median` of a numeric column; an even count gives the mean of the middle two."""
+    return exact_percentiles(rows, keys, value, median=0.5)
 
-    Spark's own `median` gathers a group's distinct values in the memory of one task.
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, **fractions: float
+) -> DataFrame:
+    """A column for each named fraction, interpolated linearly. Groups without a value have no row.
+
+    Spark's own `percentile` gathers a group's distinct values in the memory of one task.
     """
     weight = F.col("count")
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     ordered = OrderedGroups.of(histogram, keys, [value])
     ranked = ordered.scan(reached=RunningSum(weight), size=GroupSum(weight)).rows
-    reached, size = F.col("reached"), F.col("size")
-    middle = ranked.where((reached * 2 >= size) & ((reached - weight) * 2 <= size))
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+    def percentile(fraction: float) -> Column:
+        place = (F.col("size") - 1) * fraction
+        below, above = (
+            F.min(F.when(F.col("reached") > rounded(place), F.col(value).cast("double")))
+            for rounded in (F.floor, F.ceil)
+        )
+        return below + (above - below) * F.max(place % 1)
+
+    return ranked.groupBy(*keys).agg(
+        *(percentile(at).alias(name) for name, at in fractions.items())
+    )
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:

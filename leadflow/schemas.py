@@ -95,6 +95,15 @@ TABLES = {
     ),
     "lead_export_lines": _struct(line_id=_LONG, record=_TEXT),
     "report_runs": _struct(run_id=_LONG, run_at=_UTC_TIME, started_by=_TEXT),
+    "staff_directory": _struct(staff_id=_LONG, login=_TEXT, crm_name=_TEXT),
+    "sales_calls": _struct(
+        call_id=_LONG,
+        lead_id=_LONG,
+        staff_id=_LONG,
+        occurred_at=_UTC_TIME,
+        logged_at=_UTC_TIME,
+        outcome=_TEXT,
+    ),
 }
 
 # The counts of one source's flow diagram: its leads, then one count for each edge.

@@ -89,6 +89,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "spend_replies": with_repeats([_reply(draw, reply_id) for reply_id in range(120)]),
         "report_documents": [_document(draw, document_id) for document_id in range(40)],
         "report_runs": [{"run_id": run_id, "run_at": _time(draw)} for run_id in range(25)],
+        "staff_directory": [_account(draw, staff_id) for staff_id in range(8)],
+        "sales_calls": with_repeats([_sales_call(draw, call_id) for call_id in range(400)]),
     }
 
 
@@ -135,6 +137,18 @@ def _touch(draw: random.Random, touch_id: int) -> dict:
     }
 
 
+def _account(draw: random.Random, staff_id: int) -> dict:
+    return {
+        "staff_id": staff_id,
+        "login": draw.choice(["desk", "Desk", "", None]),
+        "crm_name": draw.choice(_LEAD_VALUES["odoo_salesperson"]),
+    }
+
+
+def _sales_call(draw: random.Random, call_id: int) -> dict:
+    return {**_touch(draw, call_id), "call_id": call_id, "staff_id": draw.choice([None, *range(9)])}
+
+
 def _campaign(draw: random.Random, campaign_id: int) -> dict:
     return {
         "campaign_id": campaign_id,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
@@ -62,6 +63,17 @@ def reply(reply_id: int, campaign_id: int, when: str, spend: str | None) -> dict
     }
 
 
+def body(**sections: object) -> str:
+    """A report with these sections, and the others that a page needs left empty."""
+    required = dict(hoy={}, ayer={}, mtd={}, pm_full={}, funnel={}, fuentes=[], daily=[])
+    return json.dumps(required | sections, ensure_ascii=False)
+
+
+def document(document_id: int, site_id: int = 1, published: str = "2024-03-22", **sections) -> dict:
+    upload = {"document_id": document_id, "site_id": site_id, "published_at": at(published)}
+    return upload | {"body": body(**sections)}
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 

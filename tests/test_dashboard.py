@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
 from leadflow.jobs.dashboard import build_dashboard, load_reports
 from leadflow.operators import dashboard
-from leadflow.schemas import REPORT
+from leadflow.schemas import FLOW_COUNTS, REPORT
 from leadflow.sources.published_reports import parse_reports
-from tests.support import assert_rows, at, table
-
-OLDEST_LAYOUT = dict(hoy={}, ayer={}, mtd={}, pm_full={}, funnel={}, fuentes=[], daily=[])
-
-
-def body(**sections) -> str:
-    return json.dumps(OLDEST_LAYOUT | sections)
+from tests.support import assert_rows, at, body, table
 
 
 def documents(spark, bodies):
@@ -89,3 +81,30 @@ def test_the_job_writes_ordered_lists_sets_documents_aside_and_replaces_its_tabl
     assert_rows(tables["new_leads"].select("position", "ref"), [(1, "9"), (2, "2")])
     assert_rows(tables["handoffs"].select("position", "ref"), [(1, "-"), (2, "-")])
     assert_rows(tables["unusable_documents"].select("reason"), [("not a JSON object",)])
+
+
+def test_a_cost_per_lead_may_be_off_by_exactly_one_cent(spark):
+    costs = [(10, 1.01), (10, 0.99), (100, 10.01), (10, 1.010001), (10, 1e300), (1e300, 1)]
+    bodies = [body(meta={"spend": spend, "leads": 10, "cpl": cpl}) for spend, cpl in costs]
+    problems = dashboard.audit_reports(parse_reports(documents(spark, bodies)))
+    assert_rows(problems.drop("site_id"), [(3, "cpl"), (4, "cpl"), (5, "cpl")])
+
+
+def test_one_document_of_absurd_figures_stops_nothing(spark, tmp_path):
+    most = 2**63 - 1
+    absurd = body(
+        today_lbl="22/03/2024",
+        hoy={"leads": most},
+        ayer={"leads": -most},
+        funnel={"leads": 1, "activos": most, "abandono": most},
+        fuentes=[{"fuente": "meta_ad", "total": most}, {"total": 1}],
+        sankey=[dict.fromkeys(FLOW_COUNTS, most)] * 2,
+        meta={"spend": 1e300, "leads": most, "cpl": 1},
+    )
+    tables = build_dashboard(documents(spark, [absurd, body()]), str(tmp_path))
+    assert_rows(tables["findings"].select("paid_share", "called"), [(100, None), (0, 0)])
+    assert_rows(tables["kpi_deltas"].where("cur <> 0").select("pct"), [(-200,)])
+    parsed = parse_reports(documents(spark, [absurd]))
+    problems = dashboard.audit_reports(parsed).select("problem")
+    assert_rows(problems, [("source_totals",), ("classes",), ("ai_split",), ("cpl",)])
+    assert_rows(dashboard.consolidate_sites(parsed).select("activos", "cpl"), [(most, 0)])
