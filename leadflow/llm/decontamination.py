@@ -8,8 +8,11 @@
    radius: one of their four 16-bit blocks differs in at most a quarter of that many bits, and the
    index lists the items' blocks with all such variations.
 4. Each candidate is verified on the words themselves. Its similarity is the weight of the item's
-   shingles that the matching stretch of the document has, over the weight of them all. Shingles
-   that many items share, such as the wording of a prompt, weigh less.
+   shingles that the matching stretch of the document has, over the weight of them all. A shingle
+   weighs 1, divided among the items that have it, so the wording of a common prompt counts little.
+
+Part of an item is a leak too, and is what line dedup may leave of a whole one. So items are also
+indexed in narrow windows, and a stretch that shares enough weight matches whatever its similarity.
 
 The index is broadcast, so the corpus's windows are never shuffled. It is counted first, and a
 benchmark too large for one index is searched in several passes.
@@ -39,6 +42,12 @@ from leadflow.llm.staging import stored
 # Odd numbers of words, so that no bit's vote is tied. Longer items use several of the widest.
 WINDOW_WIDTHS = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 
+# Windows of this width find any verbatim excerpt of 14 words. They need no radius.
+_EXCERPT_WIDTH = 11
+
+# Longer items are matched in equal pieces, which bounds the work on any one candidate.
+_PIECE_WORDS = 256
+
 _BLOCKS = 4
 _BLOCK_BITS = 16
 _PLAIN_WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -46,11 +55,15 @@ _PLAIN_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """How close a passage must come to an item, and how large an index may be broadcast."""
+    """How close a passage must come to an item, and how large an index may be broadcast.
+
+    The default `min_excerpt_weight` is that of 13 words in a row which only one item has.
+    """
 
     radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
+    min_excerpt_weight: float = 9.0
     index_rows_per_pass: int = 4_000_000
 
 
@@ -93,62 +106,83 @@ def drop_contaminated(
     return keyed_rows(documents).join(leaks, list(KEY), "left_anti").select("row.*")
 
 
-def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Join rows of equal `width` whose `fingerprint`s are at a `distance` of at most `radius`.
+def within_radius(windows: DataFrame, indexed: DataFrame, max_radius: int) -> DataFrame:
+    """Join rows of equal `width` whose `fingerprint`s are within the indexed row's `radius`.
 
     The caller must have bounded the size of `indexed`, which is broadcast. A pair appears once for
     each block that finds it.
     """
-    variation = F.explode(F.lit(_variations(radius))).alias("variation")
-    index = (
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed_fingerprint")))
+    index = F.broadcast(_multi_index(indexed, max_radius))
+    pairs = windows.select("*", _block_keys()).join(index, "block_key").drop("block_key")
+    return pairs.where(distance <= F.col("radius"))
+
+
+def _multi_index(indexed: DataFrame, max_radius: int) -> DataFrame:
+    """Each fingerprint under every value that its closest block can have in one within reach."""
+    return (
         indexed.select("*", _block_keys())
-        .select("*", variation)
+        .select("*", F.explode(F.lit(_variations(max_radius))).alias("variation"))
+        .where(F.bit_count("variation") * _BLOCKS <= F.col("radius"))
         .withColumn("block_key", F.col("block_key").bitwiseXOR(F.col("variation")))
         .withColumnRenamed("fingerprint", "indexed_fingerprint")
         .drop("variation", "width")
     )
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed_fingerprint")))
-    pairs = windows.select("*", _block_keys()).join(F.broadcast(index), "block_key")
-    return pairs.where(distance <= radius).withColumn("distance", distance).drop("block_key")
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items = _prepare_items(benchmark, search.shingle_words)
-    n_windows = items.agg(F.sum(F.size("words") - F.col("width") + 1)).first()[0] or 0
-    index_rows = n_windows * _BLOCKS * len(_variations(search.radius))
+    size = F.size("words").cast("long")
+    keys_per_block = (size - F.col("width") + 1) * len(_variations(search.radius)) + size
+    index_rows = _BLOCKS * (items.agg(F.sum(keys_per_block)).first()[0] or 0)
     passes = max(1, math.ceil(index_rows / search.index_rows_per_pass))
     corpus = documents.select("doc_id", *key_columns(), _plain_words().alias("words"))
     shares = (items.where(F.pmod("item", F.lit(passes)) == turn) for turn in range(passes))
     found = (stored(_verify(_candidates(corpus, some, search), some, search)) for some in shares)
-    return reduce(DataFrame.unionByName, found)
+    best = F.min(F.struct(-F.col("similarity"), "first_word"))
+    return (
+        reduce(DataFrame.unionByName, found)
+        .groupBy("doc_id", *KEY, "item_id")
+        .agg(F.max("similarity").alias("similarity"), best["first_word"].alias("first_word"))
+    )
 
 
 def _prepare_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct `item` with its `words`, window `width` and weighted `shingles`."""
-    worded = benchmark.select("item_id", evaluated_once(_plain_words()).alias("words"))
-    usable = worded.where(F.size("words") >= shingle_words).distinct()
-    items = stored(usable.withColumn("item", F.xxhash64("item_id", "words")))
-
-    uses = items.select("item", F.explode(_shingles("words", shingle_words)).alias("shingle"))
-    rarity = F.log1p(F.lit(items.count()) / F.count("*")).alias("weight")
-    weighted = uses.join(uses.groupBy("shingle").agg(rarity), "shingle")
-    shingles = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles")
-    fitting = (F.when(F.size("words") >= w + _stride(w) - 1, w) for w in reversed(WINDOW_WIDTHS))
-    sized = items.withColumn("width", F.coalesce(*fitting))
-    return stored(sized.join(weighted.groupBy("item").agg(shingles), "item"))
+    """Each distinct `item` with its `words`, window `width` and `shingles` grouped by weight."""
+    size = F.size("words")
+    n_pieces = F.ceil(size / _PIECE_WORDS)
+    first, end = (F.floor((F.col("piece") + step) * size / n_pieces).cast("int") for step in (0, 1))
+    items = stored(
+        benchmark.select("item_id", evaluated_once(_plain_words()).alias("words"))
+        .where(size >= shingle_words)
+        .select("*", F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece"))
+        .select("item_id", F.slice("words", first + 1, end - first).alias("words"))
+        .distinct()
+        .withColumn("item", F.xxhash64("item_id", "words"))
+    )
+    distinct = F.array_distinct(_shingles("words", shingle_words))
+    uses = items.select("*", F.explode(distinct).alias("shingle"))
+    weight = (1 / F.count_distinct(F.xxhash64("words"))).alias("weight")
+    shingles = (
+        uses.select("item", "shingle")
+        .join(uses.groupBy("shingle").agg(weight), "shingle")
+        .groupBy("item", "weight")
+        .agg(F.collect_list("shingle").alias("members"))
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("weight", "members"))).alias("shingles"))
+    )
+    fitting = (F.when(size >= w + _stride(w) - 1, w) for w in reversed(WINDOW_WIDTHS))
+    return stored(items.withColumn("width", F.coalesce(*fitting)).join(shingles, "item"))
 
 
 def _candidates(corpus: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The `stretch` of words around each place where a document's window is near an item's."""
-    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [1]
-    sized = items.select("item", "words", "width", F.lit(1).alias("stride"))
-    indexed = _fingerprinted_windows(_with_hashes(sized), widths[-1]).select(
-        "item",
-        "width",
-        "fingerprint",
-        F.col("start").alias("offset"),
-        F.size("words").alias("size"),
-    )
+    whole = items.select("item", "words", "width", F.lit(search.radius).alias("radius"))
+    narrow = {"width": F.lit(_EXCERPT_WIDTH), "radius": F.lit(0)}
+    sought = whole.unionByName(whole.where(F.col("width") > _EXCERPT_WIDTH).withColumns(narrow))
+    widths = sorted(row.width for row in sought.select("width").distinct().collect()) or [1]
+    everywhere = _with_hashes(sought).withColumns({"stride": F.lit(1), "size": F.size("words")})
+    indexed = _fingerprinted_windows(everywhere, widths[-1]).withColumnRenamed("start", "offset")
     shapes = one_row_each({"width": width, "stride": _stride(width)} for width in widths)
     windows = _fingerprinted_windows(_with_hashes(corpus).select("*", shapes), widths[-1])
 
@@ -156,33 +190,34 @@ def _candidates(corpus: DataFrame, items: DataFrame, search: LeakSearch) -> Data
     aligned = F.col("start") - F.col("offset")
     slack = F.ceil(F.col("size") * (1 - search.min_similarity)).cast("int")
     first, end = F.greatest(aligned - slack, F.lit(0)), aligned + F.col("size") + slack
-    placed = within_radius(windows, indexed, search.radius).select(
-        "doc_id",
-        *KEY,
-        "item",
-        F.greatest(aligned, F.lit(0)).alias("first_word"),
-        F.slice("words", first + 1, end - first).alias("stretch"),
-        "distance",
-    )
-    return placed.groupBy(placed.columns[:-1]).agg(F.min("distance").alias("distance"))
+    stretch = F.slice("words", first + 1, end - first).alias("stretch")
+    near = within_radius(windows, indexed.drop("words"), search.radius)
+    return near.select("doc_id", *KEY, "item", first.alias("first"), stretch).distinct()
 
 
 def _verify(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    def weight_where(counts: Callable[[Column], Column]) -> Column:
-        chosen = F.filter("shingles", lambda entry: counts(entry["shingle"]))
-        return F.aggregate(chosen, F.lit(0.0), lambda total, entry: total + entry["weight"])
+    def weight_of(chosen: Callable[[Column], Column]) -> Column:
+        def add(total: Column, group: Column) -> Column:
+            return total + group["weight"] * F.size(chosen(group["members"]))
+
+        return F.aggregate("shingles", F.lit(0.0), add)
 
-    shared = weight_where(lambda shingle: F.array_contains("present", shingle))
-    similarity = shared / weight_where(lambda _: F.lit(True))
-    scored = (
+    def reaches(measure: str, least: float) -> Column:
+        return F.round(measure, 9) >= least
+
+    shared = weight_of(lambda members: F.array_intersect(members, "present"))
+    opening = F.get(F.array_intersect("present", F.flatten("shingles.members")), 0)
+    first_word = F.col("first") + F.array_position("present", opening) - 1
+    return (
         candidates.join(F.broadcast(items.select("item", "item_id", "shingles")), "item")
         .select("*", evaluated_once(_shingles("stretch", search.shingle_words)).alias("present"))
-        .select("*", evaluated_once(similarity).alias("similarity"))
-        .where(F.round("similarity", 12) >= search.min_similarity)
-    )
-    best = F.min(F.struct(-F.col("similarity"), "distance", "first_word"))
-    return scored.groupBy("doc_id", *KEY, "item_id").agg(
-        F.max("similarity").alias("similarity"), best["first_word"].alias("first_word")
+        .select("*", evaluated_once(shared).alias("shared"))
+        .withColumn("similarity", F.col("shared") / weight_of(lambda members: members))
+        .where(
+            reaches("similarity", search.min_similarity)
+            | reaches("shared", search.min_excerpt_weight)
+        )
+        .select("doc_id", *KEY, "item_id", "similarity", first_word.alias("first_word"))
     )
 
 
@@ -232,10 +267,10 @@ def _plain_words() -> Column:
 
 
 def _shingles(words: str, size: int) -> Column:
-    """The distinct runs of `size` words in an array column; null if it is shorter."""
+    """The runs of `size` words in an array column; null if it is shorter."""
 
     def shingle(first: Column) -> Column:
         return F.concat_ws(" ", *(F.get(words, first + step) for step in range(size)))
 
     last = F.size(words) - size
-    return F.array_distinct(F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)), shingle))
+    return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)), shingle)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -31,7 +32,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
     flips = [sum(1 << bit for bit in dice.sample(range(64), i % 10)) for i in range(2_000)]
     rows = [(i, 5 + 2 * (i % 7 == 0), (centre ^ bits) - 2**63) for i, bits in enumerate(flips)]
     windows = frame(spark, rows, "id long, width int, fingerprint long")
-    indexed = frame(spark, [(5, centre - 2**63)], "width int, fingerprint long")
+    indexed = frame(spark, [(5, centre - 2**63, radius)], "width int, fingerprint long, radius int")
     found = decontamination.within_radius(windows, indexed, radius)
     assert_no_python(found)
     expected = [(i,) for i in range(2_000) if i % 10 <= radius and i % 7]
@@ -63,11 +64,24 @@ def test_verification_weighs_shared_shingles(spark):
         " ".join(reversed(words)),
         f"{prompt} {prose('another question', 8)}",
     ]
-    found = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark)
+    whole_items = LeakSearch(min_excerpt_weight=math.inf)
+    found = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark, whole_items)
     expected = [(0, 1, 1.0), (1, 1, 45 / 50), (2, 1, 46 / 50), (3, 1, 40 / 50)]
     assert_rows(found.drop("first_word"), expected)
 
 
+def test_an_excerpt_is_a_leak_unless_it_is_short_or_a_common_prompt(spark):
+    words, prompt = prose("item", 54).split(), prose("prompt", 44)
+    questions = [(10 + i, f"{prompt} {prose(i, 8)}") for i in range(6)]
+    benchmark = frame(spark, [(1, " ".join(words)), *questions], ITEMS)
+    excerpts = [" ".join(words[start : start + n]) for n in (14, 12) for start in range(20)]
+    texts = [
+        f"{prose(i, i * 3)} {part} {prose(-i, 5)}" for i, part in enumerate([*excerpts, prompt])
+    ]
+    found = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert_rows(found.drop("first_word"), [(i, 1, 10 / 50) for i in range(20)])
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     item = prose("item", 20)
     benchmark = frame(spark, [(None, item), (None, item), (2, None), (3, "One"), (4, "")], ITEMS)
