@@ -12,7 +12,7 @@ independent piece per trigger, and only the pieces that can hold a repeat need b
 2. The rest, the edges of repeats, are `disputed`. Their bytes are fetched and meet by trigger,
    where the suffix arrays of dictionary and parse combine into corpus order.
 3. A trigger with too many different phrases for one task, such as the end of a common footer, is
-   split further, by the strings themselves.
+   ordered in slices. Only the earliest of each string in a slice is compared across slices.
 
 Step 1 takes two 64-bit hashes for the bytes they stand for, while the others compare bytes. A null
 text is empty, texts of any length are searched whole, and other columns are ignored. Rows that
@@ -26,10 +26,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.batches import Texts, bounded_ranges, run_starts, text_slices, whole_groups
+from leadflow.llm.batches import (
+    Texts,
+    as_mask,
+    bounded_ranges,
+    run_starts,
+    text_slices,
+    whole_groups,
+)
 from leadflow.llm.documents import KEY, key_columns, text_or_empty
 from leadflow.llm.prefix_free import Parsing
 from leadflow.llm.staging import stored
@@ -61,13 +69,14 @@ def remove_repeats(
     phrases = stored(_compared(parsed))
     disputed = stored(_with_bytes(phrases.where("NOT copy"), texts, length, phrases_per_trigger))
 
+    buckets = disputed.repartition("bucket").sortWithinPartitions("bucket")
+    schema = f"{_longs(_RANGE)}, string binary"
+    ordered = stored(buckets.mapInArrow(partial(_order_suffixes, parsing), schema))
     ranges = (
-        disputed.where("NOT crowded")
-        .repartition("trigger")
-        .sortWithinPartitions("trigger")
-        .mapInArrow(partial(_order_suffixes, parsing), _longs(_RANGE))
-        .unionByName(_repeats_by_string(disputed.where("crowded"), length))
-        .unionByName(phrases.where("copy").select(*_RANGE))
+        phrases.where("copy")
+        .select(*_RANGE)
+        .unionByName(ordered.where("string IS NULL").drop("string"))
+        .unionByName(_across_slices(ordered.where("string IS NOT NULL")))
     )
     return _cut(texts, stored(_spans(ranges, length)))
 
@@ -94,27 +103,22 @@ def _compared(phrases: DataFrame) -> DataFrame:
 
 
 def _with_bytes(disputed: DataFrame, texts: DataFrame, length: int, limit: int) -> DataFrame:
-    """Disputed phrases with their `context` as bytes, and whether their trigger is `crowded`."""
-    crowded = disputed.where(F.col("crowd") > limit).select("trigger").distinct()
-    marked = disputed.join(crowded.withColumn("crowded", F.lit(True)), "trigger", "left")
-    phrase = F.struct("first", "count", "lead", "trigger", F.isnotnull("crowded").alias("crowded"))
+    """Disputed phrases with their `context` as bytes, and their trigger or slice as `bucket`."""
+    n_slices = F.ceil(F.max("crowd") / limit).alias("slices")
+    crowded = disputed.where(F.col("crowd") > limit).groupBy("trigger").agg(n_slices)
+    marked = disputed.join(crowded, "trigger", "left")
+    bucket = F.xxhash64("trigger", F.pmod(F.xxhash64(*KEY, "first"), "slices")).alias("bucket")
+    phrase = F.struct("first", "count", "lead", bucket, F.isnotnull("slices").alias("sliced"))
     wanted = marked.groupBy(*KEY).agg(F.collect_list(phrase).alias("phrases"))
     fetched = texts.join(wanted, list(KEY)).select(*KEY, "text", F.inline("phrases"))
     context = F.substring("text", F.col("first") + 1, F.col("count") + length - 1)
     return fetched.withColumn("context", context).drop("text")
 
 
-def _repeats_by_string(phrases: DataFrame, length: int) -> DataFrame:
-    """The repeats under crowded triggers: every start but the earliest of its string."""
-    offset = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("offset")
-    starts = phrases.select("*", offset).select(
-        *KEY,
-        (F.col("first") + F.col("offset")).alias("first"),
-        F.substring("context", F.col("offset") + 1, F.lit(length)).alias("string"),
-    )
-    earliest = starts.groupBy("string").agg(F.min(F.struct(*KEY, "first")).alias("place"))
-    later = starts.drop("string").join(earliest.select("place.*"), [*KEY, "first"], "left_anti")
-    return later.withColumn("count", F.lit(1))
+def _across_slices(leaders: DataFrame) -> DataFrame:
+    """The strings that are earliest in their own slice, but not in all."""
+    earliest = leaders.groupBy("string").agg(F.min(F.struct(*KEY, "first")).alias("place"))
+    return leaders.drop("string").join(earliest.select("place.*"), [*KEY, "first"], "left_anti")
 
 
 def _spans(ranges: DataFrame, length: int) -> DataFrame:
@@ -182,19 +186,34 @@ def _sift(phrases: _Columns) -> tuple[_Columns, _Columns]:
 def _order_suffixes(
     parsing: Parsing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Ranges of the strings that are not the earliest in their run of the suffix order."""
-    for batch in whole_groups(batches, "trigger"):
-        bounds = np.append(np.flatnonzero(run_starts(batch["trigger"].to_numpy())), len(batch))
+    """Ranges of the strings that are not the earliest in their run of the suffix order.
+
+    The earliest in a slice may still be a repeat, and is passed on with its `string`.
+    """
+    for batch in whole_groups(batches, "bucket"):
+        bounds = np.append(np.flatnonzero(run_starts(batch["bucket"].to_numpy())), len(batch))
         for first, last in bounded_ranges(np.diff(bounds), _PHRASES_AT_ONCE):
-            rows = batch.slice(bounds[first], bounds[last] - bounds[first])
-            contexts, leads = Texts.of(rows["context"]), rows["lead"].to_numpy()
-            phrase, offset, run = parsing.equal_strings(contexts, leads)
-            strings = {name: rows[name].to_numpy()[phrase] for name in [*KEY, "first"]}
-            strings["first"] += offset
-            order = np.lexsort([*reversed(strings.values()), run])
-            order = order[run_starts(*(column[order] for column in strings.values()))]
-            later = _take(strings, order[~run_starts(run[order])])
-            yield _as_batch(_merged(later | {"count": np.ones_like(later["first"])}), _RANGE)
+            yield from _order_buckets(parsing, batch[bounds[first] : bounds[last]])
+
+
+def _order_buckets(parsing: Parsing, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    contexts = Texts.of(rows["context"])
+    phrase, offset, run = parsing.equal_strings(contexts, rows["lead"].to_numpy())
+    places = {name: rows[name].to_numpy()[phrase] for name in [*KEY, "first"]}
+    places["first"] += offset
+    order = np.lexsort([*reversed(places.values()), run])
+    order = order[run_starts(*(column[order] for column in places.values()))]
+    earliest = run_starts(run[order])
+    strings = places | {"count": np.ones_like(run)}
+
+    later = _as_batch(_merged(_take(strings, order[~earliest])), _RANGE)
+    yield later.append_column("string", pa.nulls(len(later), pa.binary()))
+    leaders = order[earliest & as_mask(rows["sliced"])[phrase[order]]]
+    starts = contexts.offsets[phrase[leaders]] + offset[leaders]
+    spelled = pa.array(
+        map(bytes, sliding_window_view(contexts.data, parsing.length)[starts]), pa.binary()
+    )
+    yield _as_batch(_take(strings, leaders), _RANGE).append_column("string", spelled)
 
 
 def _merged(ranges: _Columns) -> _Columns:
