@@ -102,6 +102,7 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
             F.right(F.get("gaps", number), F.lit(_CONTEXT_CHARS)).alias("before"),
             F.left(F.get("gaps", number + 1), F.lit(_CONTEXT_CHARS)).alias("after"),
         )
+        # Without a generator here, Spark may carry a text's arrays into each of its findings' rows.
         .select(F.inline(F.array(F.struct("*"))))
     )
 

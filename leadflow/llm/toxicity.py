@@ -27,7 +27,6 @@ from leadflow.llm.toxicity_features import TIERS, distinct_terms, features
 
 _FOLDS = 4
 _CALIBRATION_FOLD = 0
-_TRAINING_ROWS_PER_TASK = 10_000
 
 # The normal quantile of a 95% confidence interval.
 _Z = 1.96
@@ -72,9 +71,8 @@ def train_toxicity(
         for fold, others in enumerate(without_fold)
     )
     measured = stored(reduce(DataFrame.union, folds).drop("text"))
-    # A fixed layout, because the trees' split points come from a sample of each partition.
-    tasks = -(-n_examples // _TRAINING_ROWS_PER_TASK)
-    laid_out = measured.repartition(tasks, "doc_id").sortWithinPartitions("doc_id").coalesce(tasks)
+    # The sample's features take a few megabytes. In one fixed order, they give fixed trees.
+    laid_out = measured.coalesce(1).sortWithinPartitions("doc_id", "values")
     vectors = laid_out.withColumn("features", array_to_vector("values"))
 
     trees = GBTClassifier(
