@@ -20,7 +20,7 @@ from leadflow.scale.ordered import (
     number_rows,
 )
 from leadflow.scale.skew import ROWS_PER_TASK_SETTING, skew_join
-from leadflow.storage import versioned_table
+from leadflow.storage import lookups
 from tests.support import assert_matches_sql, assert_rows, plan_of, settings, tuples
 
 ROWS = 6000
@@ -122,7 +122,7 @@ def test_a_salted_join_equals_the_plain_join(spark, rows, how):
 @pytest.mark.usefixtures("tiny_tasks")
 def test_sides_too_large_to_broadcast_are_shuffled_instead(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(runs, "_MAX_BROADCAST_SPANS", 1)
-    monkeypatch.setattr(versioned_table, "_MAX_BROADCAST_IDS", 1)
+    monkeypatch.setattr(lookups, "_MAX_BROADCAST_KEYS", 1)
     past_funnels = history.funnel_as_it_stood(spark, odd_dir)
     assert "Broadcast" not in plan_of(past_funnels)
     assert_matches_sql(past_funnels, odd_dir, "funnel_as_it_stood")
