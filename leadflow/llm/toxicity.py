@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.documents import readable_text
 from leadflow.llm.staging import stored
-from leadflow.llm.toxicity_features import TIERS, distinct_terms, features
+from leadflow.llm.toxicity_features import TIERS, features, term_uses
 
 _FOLDS = 4
 _CALIBRATION_FOLD = 0
@@ -34,10 +34,15 @@ _Z = 1.96
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. It sees at most `max_examples` labelled documents, picked by hash."""
+    """How a model is fitted. It sees at most `max_examples` labelled documents, picked by hash.
+
+    Insults tend to recur in a text and chance words do not, so repeats count as evidence for a
+    term, up to `uses_per_text`.
+    """
 
     max_examples: int = 30_000
     max_terms: int = 20_000
+    uses_per_text: int = 3
     trees: int = 20
     depth: int = 3
     seed: int = 0
@@ -65,7 +70,7 @@ def train_toxicity(
     if {toxic for fold, toxic in sizes if fold != _CALIBRATION_FOLD} != {0, 1}:
         return ToxicityModel(base_rate, {})
 
-    lexicon, *without_fold = _learn_lexicons(examples, base_rate, training.max_terms)
+    lexicon, *without_fold = _learn_lexicons(examples, base_rate, training)
     folds = (
         examples.where(F.col("fold") == fold).withColumn("values", features(F.col("text"), others))
         for fold, others in enumerate(without_fold)
@@ -122,10 +127,11 @@ def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> Da
 
 
 def _learn_lexicons(
-    examples: DataFrame, base_rate: float, max_terms: int
+    examples: DataFrame, base_rate: float, training: Training
 ) -> list[dict[str, float]]:
     """The `max_terms` heaviest terms by all examples, and then by all but each fold in turn."""
-    uses = examples.select("fold", "toxic", F.explode(distinct_terms(F.col("text"))).alias("term"))
+    term = F.explode(term_uses(F.col("text"), training.uses_per_text)).alias("term")
+    uses = examples.select("fold", "toxic", term)
     subsets = [F.lit(True), *(F.col("fold") != fold for fold in range(_FOLDS))]
     weights = (
         _term_weight(F.count_if(among & (F.col("toxic") == 1)), F.count_if(among), base_rate)
@@ -137,7 +143,7 @@ def _learn_lexicons(
     def heaviest(subset: int) -> dict[str, float]:
         terms = candidates.select("term", F.col("weights")[subset].alias("weight"))
         ranked = terms.where(F.col("weight") >= TIERS["mild"]).orderBy(F.desc("weight"), "term")
-        return dict(ranked.take(max_terms))
+        return dict(ranked.take(training.max_terms))
 
     return [heaviest(subset) for subset in range(len(subsets))]
 
@@ -145,8 +151,8 @@ def _learn_lexicons(
 def _term_weight(toxic: Column, total: Column, base_rate: float) -> Column:
     """How surely a term marks toxic texts, from 0 at the base rate to 1.
 
-    The share of its texts that are toxic is taken at the low end of its Wilson interval, so that a
-    rare word gains little from a lucky few.
+    The toxic share of its uses is taken at the low end of its Wilson interval, so that a rare word
+    gains little from a lucky few.
     """
     spread = _Z * F.sqrt(F.try_divide(toxic * (total - toxic), total) + _Z**2 / 4)
     share = (toxic + _Z**2 / 2 - spread) / (total + _Z**2)

@@ -62,23 +62,24 @@ def features(text: Column, lexicon: Mapping[str, float]) -> Column:
     return F.arrow_udf(measure, "array<double>")(text)
 
 
-def distinct_terms(text: Column) -> Column:
-    """The words and stems of a valid, non-null text, spelled as a lexicon spells them."""
+def term_uses(text: Column, most: int) -> Column:
+    """The plain words and stems of a valid, non-null text, each listed up to `most` times."""
 
     def collect(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_distinct_terms(part) for part in text_slices(texts)])
+        return pa.concat_arrays([_term_uses(part, most) for part in text_slices(texts)])
 
     return F.arrow_udf(collect, "array<string>")(text)
 
 
-def _distinct_terms(texts: Texts) -> pa.ListArray:
+def _term_uses(texts: Texts, most: int) -> pa.ListArray:
     words = Words.of(texts)
     vocabulary, ids = words.encoded()
     forms = _terms(_undisguised(vocabulary)[0])
     encoded = pa.concat_arrays(forms).dictionary_encode()
     numbers = pc.fill_null(encoded.indices, -1).to_numpy().reshape(len(forms), -1)[:, ids]
     size = max(len(encoded.dictionary), 1)
-    owners, terms = np.divmod(np.unique((words.owners * size + numbers)[numbers >= 0]), size)
+    pairs, counts = np.unique((words.owners * size + numbers)[numbers >= 0], return_counts=True)
+    owners, terms = np.divmod(np.repeat(pairs, counts.clip(max=most)), size)
     offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, encoded.dictionary.take(terms).cast(pa.string()))
 

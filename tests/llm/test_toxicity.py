@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.llm import queries, toxicity
-from leadflow.llm.toxicity_features import FEATURES, distinct_terms, features
+from leadflow.llm.toxicity_features import FEATURES, features, term_uses
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose
 from tests.support import assert_rows, tuples
 
@@ -32,9 +32,9 @@ def test_features_of_hand_counted_texts(spark):
 
 
 def test_terms_are_plain_words_and_their_stems(spark):
-    rows = documents(spark, [(1, "¡Ñu! ñu bl@rghish ... z.o.r.g")])
-    [(terms,)] = rows.select(distinct_terms(F.col("text"))).collect()
-    assert sorted(terms) == ["blarg-", "blarghi-", "blarghish", "zorg", "ñu"]
+    rows = documents(spark, [(1, "¡Ñu! ñu ÑU bl@rghish ... z.o.r.g")])
+    [(terms,)] = rows.select(term_uses(F.col("text"), most=2)).collect()
+    assert sorted(terms) == ["blarg-", "blarghi-", "blarghish", "zorg", "ñu", "ñu"]
 
 
 def test_a_learned_insult_is_caught_anywhere_and_in_disguise(spark):
