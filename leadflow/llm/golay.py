@@ -2,7 +2,8 @@
 
 The code is perfect: every 23-bit word lies within 3 bits of exactly one of 4,096 codewords, its
 home. If two words differ in `e` bits, the home of each is within `3 + e` bits of the other. So a
-word is filed under its home and also visits any other codeword that near, at most five for `e = 1`.
+word is filed under its home and also visits the other codewords in that reach, five at most for one
+error.
 
 Two pigeonhole steps carry this over to fingerprints that differ in up to 3 bits. Of four 16-bit
 blocks, one is equal. The other 48 bits hold two 23-bit segments, and one of those has at most one
