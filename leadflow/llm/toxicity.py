@@ -2,7 +2,8 @@
 
 The lexicon is learned from the labels, so it works in whatever languages they cover. A training
 text is measured with a lexicon learned without its fold, or the trees would see far stronger hits
-than any new text gives. One fold is kept from the trees to calibrate their output.
+than any new text gives. Likewise, the calibration is fitted to the scores that each fold gets from
+trees grown without it.
 
 A score depends on the text alone, all of it, and every input row gets one, whatever its id; other
 columns are ignored. A null text is scored as an empty one. Labels with a null id or value teach
@@ -13,7 +14,7 @@ scores the share of toxic examples, 0 if there are none. An empty table gives no
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,12 +22,12 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.concurrency import side_by_side
 from leadflow.llm.documents import readable_text
 from leadflow.llm.staging import stored
 from leadflow.llm.toxicity_features import TIERS, features, term_uses
 
 _FOLDS = 4
-_CALIBRATION_FOLD = 0
 
 # The normal quantile of a 95% confidence interval.
 _Z = 1.96
@@ -63,11 +64,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`."""
     examples = stored(_examples(documents, labels, training))
-    cells = examples.groupBy("fold", "toxic").count().collect()
-    sizes = {(fold, toxic): size for fold, toxic, size in cells}
-    n_examples = sum(sizes.values())
-    base_rate = sum(size for (_, toxic), size in sizes.items() if toxic) / max(n_examples, 1)
-    if {toxic for fold, toxic in sizes if fold != _CALIBRATION_FOLD} != {0, 1}:
+    base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
+    if base_rate in (0, 1):
         return ToxicityModel(base_rate, {})
 
     lexicon, *without_fold = _learn_lexicons(examples, base_rate, training)
@@ -80,23 +78,9 @@ def train_toxicity(
     laid_out = measured.coalesce(1).sortWithinPartitions("doc_id", "values")
     vectors = laid_out.withColumn("features", array_to_vector("values"))
 
-    trees = GBTClassifier(
-        labelCol="toxic",
-        maxIter=training.trees,
-        maxDepth=training.depth,
-        maxBins=64,
-        minInstancesPerNode=2,
-        stepSize=0.2,
-        seed=training.seed,
-    ).fit(vectors.where(F.col("fold") != _CALIBRATION_FOLD))
-    unseen = _with_raw_score(vectors.where(F.col("fold") == _CALIBRATION_FOLD), trees)
-    # One certain example at each end keeps the curve defined when the fold lacks a class.
-    ends = documents.sparkSession.range(2).select(F.col("id").cast("double"), "id")
-    points = unseen.select("raw_score", "toxic").union(ends)
-    calibration = IsotonicRegression(
-        featuresCol="raw_score", labelCol="toxic", predictionCol="score"
-    )
-    return ToxicityModel(base_rate, lexicon, trees, calibration.fit(points))
+    fits = [partial(_grow_trees, vectors.where(among), training) for among in _subsets()]
+    trees, *others = side_by_side(documents.sparkSession, fits)
+    return ToxicityModel(base_rate, lexicon, trees, _calibrate(vectors, others))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -126,13 +110,18 @@ def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> Da
     )
 
 
+def _subsets() -> list[Column]:
+    """All examples, and then all but each fold in turn."""
+    return [F.lit(True), *(F.col("fold") != fold for fold in range(_FOLDS))]
+
+
 def _learn_lexicons(
     examples: DataFrame, base_rate: float, training: Training
 ) -> list[dict[str, float]]:
-    """The `max_terms` heaviest terms by all examples, and then by all but each fold in turn."""
+    """The `max_terms` heaviest terms by each of the `_subsets`."""
     term = F.explode(term_uses(F.col("text"), training.uses_per_text)).alias("term")
     uses = examples.select("fold", "toxic", term)
-    subsets = [F.lit(True), *(F.col("fold") != fold for fold in range(_FOLDS))]
+    subsets = _subsets()
     weights = (
         _term_weight(F.count_if(among & (F.col("toxic") == 1)), F.count_if(among), base_rate)
         for among in subsets
@@ -159,5 +148,31 @@ def _term_weight(toxic: Column, total: Column, base_rate: float) -> Column:
     return F.coalesce((share - base_rate) / (1 - base_rate), F.lit(0.0))
 
 
+def _grow_trees(vectors: DataFrame, training: Training) -> GBTClassificationModel | None:
+    booster = GBTClassifier(
+        labelCol="toxic",
+        maxIter=training.trees,
+        maxDepth=training.depth,
+        maxBins=64,
+        minInstancesPerNode=2,
+        stepSize=0.2,
+        seed=training.seed,
+    )
+    return None if vectors.isEmpty() else booster.fit(vectors)
+
+
+def _calibrate(
+    vectors: DataFrame, without_fold: list[GBTClassificationModel | None]
+) -> IsotonicRegressionModel:
+    # One certain example at each end keeps the curve defined, however few the real ones are.
+    points = vectors.sparkSession.range(2).selectExpr("double(id) AS raw_score", "id AS toxic")
+    for fold, trees in enumerate(without_fold):
+        if trees is not None:
+            unseen = _with_raw_score(vectors.where(F.col("fold") == fold), trees)
+            points = points.union(unseen.select(*points.columns))
+    isotonic = IsotonicRegression(featuresCol="raw_score", labelCol="toxic", predictionCol="score")
+    return isotonic.fit(points)
+
+
 def _with_raw_score(vectors: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return trees.transform(vectors).withColumn("raw_score", vector_to_array("probability")[1])

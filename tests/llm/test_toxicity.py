@@ -60,6 +60,13 @@ def test_one_class_gives_one_score(spark, labels, score):
     assert_rows(toxicity.score_toxicity(rows, model), [(1, score), (2, score)])
 
 
+def test_two_examples_are_enough_to_fit_a_model(spark):
+    rows = documents(spark, [(1, "some text"), (2, None)])
+    labels = frame(spark, [(1, 1), (2, 0)], LABELS)
+    model = toxicity.train_toxicity(rows, labels, toxicity.Training(trees=2))
+    assert toxicity.score_toxicity(rows, model).where("score BETWEEN 0 AND 1").count() == 2
+
+
 def test_held_out_accuracy_and_calibration(spark, sample_dir, ask):
     sql = """SELECT 2 * sum(predicted * toxic) / sum(predicted + toxic), avg((score - toxic) ** 2)
              FROM result JOIN labels USING (doc_id) WHERE held_out"""
