@@ -101,7 +101,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     sizes = stored(documents.select("doc_id", _stream(), *key_columns(), size).distinct())
     sources = stored(_with_targets(sizes, weights, recipe))
-    placed = _slots(sources, recipe).join(_packed(sizes, recipe), ["stream", "block"])
+    # Slots grow out of a tiny table. Unstored, they would look small enough to broadcast.
+    placed = stored(_slots(sources, recipe)).join(_packed(sizes, recipe), ["stream", "block"])
     n_words = F.least("words_left", F.col("n_tokens") - F.col("block_offset"))
     spans = placed.withColumn("n_words", n_words).where("n_words > 0")
     return Mix(sizes, sources, stored(spans.drop("words_left", "n_tokens")))
@@ -183,7 +184,8 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     words_to_go = F.least(size, quota - epoch * size) - turn * length
     lot = F.xxhash64(F.lit(recipe.seed), "draw", "stream")
     position = F.row_number().over(Window.partitionBy("shard").orderBy(lot, "stream", "draw")) - 1
-    return counts.select("*", F.explode(draws).alias("draw")).select(
+    slots = _dealt_out(counts, "shard").select("*", F.explode(draws).alias("draw"))
+    return slots.select(
         "shard",
         position.alias("position"),
         "stream",
@@ -204,12 +206,9 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     issued = OrderedGroups.of(sources, (), ["stream"]).scan(issued=RunningSum(n_slots)).rows
     firsts = F.sequence(F.col("issued") - n_slots, F.col("issued") - 1, F.lit(_TICKETS_PER_ROW))
     bundles = issued.select("*", F.explode(firsts).alias("first"))
-    # A row here stands for thousands of tickets, which Spark's own sizing would not know.
-    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.least(F.col("first") + _TICKETS_PER_ROW, "issued") - 1
-    tickets = bundles.repartition(tasks, "first").select(
-        "*", F.explode(F.sequence("first", last)).alias("ticket")
-    )
+    ticket = F.explode(F.sequence("first", last)).alias("ticket")
+    tickets = _dealt_out(bundles, "first").select("*", ticket)
     slot = permuted(F.col("ticket"), F.lit(total), F.lit(recipe.seed))
     dealt = tickets.withColumn("shard", _div(slot, recipe.shard_blocks))
     counts = stored(dealt.groupBy("shard", "stream", "source_size", "quota").count())
@@ -217,6 +216,11 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return with_sum_before(counts, "drawn_before", "count", ["stream"], bucket, ["shard"])
 
 
+def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are about to multiply. By their size, Spark would give them to one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _stream() -> Column:
     return F.coalesce(F.concat(F.lit(":"), F.col("source")), F.lit("")).alias("stream")
 
