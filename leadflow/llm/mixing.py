@@ -31,7 +31,7 @@ from leadflow.scale.ordered import GroupSum, OrderedGroups, RunningSum, number_r
 from leadflow.scale.skew import skew_join
 
 _DOCUMENT = ["stream", *KEY]
-_SHUFFLE_ROUNDS = 32
+_SHUFFLE_PASSES = 32
 _TICKETS_PER_ROW = 4_096
 
 
@@ -119,7 +119,7 @@ def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -
 def permuted(index: Column, size: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of 0 to `size - 1`, chosen by `key`, sends `index`.
 
-    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012). Each round pairs the indices
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012). Each pass pairs the indices
     off and tosses a coin for each pair, which is a bijection for any size and needs no table.
     """
 
@@ -128,7 +128,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         heads = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
         return F.when(heads, partner).otherwise(place)
 
-    return F.aggregate(F.lit(list(range(_SHUFFLE_ROUNDS))), index.cast("long"), swap_or_not)
+    return F.aggregate(F.lit(list(range(_SHUFFLE_PASSES))), index.cast("long"), swap_or_not)
 
 
 def _with_targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
