@@ -207,7 +207,7 @@ def _runs_in_intervals(symbols: DataFrame) -> DataFrame:
         F.min("earliest").alias("earliest"), F.min("shared").alias("n_lines")
     )
     ranks = entries.select("rank", "interval")
-    by_rank = skew_join(ranks, intervals, ["interval"], spread_by=["rank"])
+    by_rank = skew_join(ranks, stored(intervals), ["interval"], spread_by=["rank"])
     copies = skew_join(suffixes, by_rank, ["rank"], spread_by=PLACE)
     back = F.when(F.col("sequence") < 0, F.col("n_lines") - 1).otherwise(0)
     return copies.where(place != F.col("earliest")).select(
