@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.numbers import or_zero
 from leadflow.functions.rows import evaluated_once
 from leadflow.llm.documents import readable_text
+from leadflow.llm.sampling import bounded_sample
 from leadflow.llm.staging import stored
 
 _CONTEXT_CHARS = 48
@@ -115,14 +116,9 @@ def train_secret_filter(
 ) -> SecretFilter:
     """Fit a forest to at most `max_findings` candidates with an `is_secret`, picked by hash."""
     texts = ["candidate", "path", "before", "after"]
-    sample = (
-        findings.where("is_secret IS NOT NULL")
-        .select(*texts, F.col("is_secret").cast("int").alias("label"))
-        .fillna("")
-        .orderBy(F.xxhash64(F.lit(seed), *texts), "label")
-        .limit(max_findings)
-    )
-    examples = stored(stored(sample).select("label", _features(dictionary).alias("values")))
+    labelled = findings.select(*texts, F.col("is_secret").cast("int").alias("label")).fillna("")
+    sample = stored(bounded_sample(labelled.dropna(), texts, max_findings, seed))
+    examples = stored(sample.select("label", _features(dictionary).alias("values")))
     if examples.select("label").distinct().count() < 2:
         return SecretFilter(None, dictionary)
     forest = RandomForestClassifier(
