@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from leadflow.concurrency import side_by_side
 from leadflow.llm.documents import readable_text
+from leadflow.llm.sampling import bounded_sample
 from leadflow.llm.staging import stored
 from leadflow.llm.toxicity_features import TIERS, features, term_uses
 
@@ -94,13 +95,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The sampled texts with their label and fold. Copies of a text are one example."""
-    sample = (
+    known = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
-        .limit(training.max_examples)
     )
+    sample = bounded_sample(known, ["doc_id"], training.max_examples, training.seed)
     texts = documents.select("doc_id", readable_text().alias("text"))
     return (
         texts.join(F.broadcast(sample), "doc_id")
