@@ -2,8 +2,8 @@
 
 A generous pattern proposes candidates: assigned values, long opaque tokens and private keys. Most
 are checksums, identifiers or placeholders. A forest trained on reviewed findings tells them apart
-by length, character transitions, dictionary coverage, the path and the neighbouring words. All of
-it runs in the JVM, and scanning needs no shuffle.
+by length, character transitions, dictionary coverage, the path and the neighbouring words. A scan
+is made of SQL functions only, the forest's vote included, and needs no shuffle.
 
 Texts are scanned whole. Null and empty texts have no findings, a null path is an empty one, and
 other columns are ignored. Every input row gets its own findings, whatever its id. Findings with a
@@ -15,14 +15,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import or_zero
 from leadflow.functions.rows import evaluated_once
 from leadflow.llm.documents import readable_text
+from leadflow.llm.forest import Forest, grow_forest
 from leadflow.llm.sampling import bounded_sample
 from leadflow.llm.staging import stored
 
@@ -74,7 +74,7 @@ DICTIONARY = tuple(
 class SecretFilter:
     """A trained forest, if there was anything to learn, and the dictionary its features use."""
 
-    forest: RandomForestClassificationModel | None
+    forest: Forest | None
     dictionary: tuple[str, ...] = DICTIONARY
 
 
@@ -121,11 +121,10 @@ def train_secret_filter(
     examples = stored(sample.select("label", _features(dictionary).alias("values")))
     if examples.select("label").distinct().count() < 2:
         return SecretFilter(None, dictionary)
-    forest = RandomForestClassifier(
+    learner = RandomForestClassifier(
         numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", seed=seed
     )
-    vectors = examples.withColumn("features", array_to_vector("values"))
-    return SecretFilter(forest.fit(vectors), dictionary)
+    return SecretFilter(grow_forest(examples, learner), dictionary)
 
 
 def scan_secrets(documents: DataFrame, model: SecretFilter, path: str = "source") -> DataFrame:
@@ -137,9 +136,9 @@ def scan_secrets(documents: DataFrame, model: SecretFilter, path: str = "source"
     if model.forest is None:
         scored = found.withColumn("probability", F.lit(1.0))
     else:
-        vectors = found.withColumn("features", array_to_vector(_features(model.dictionary)))
-        votes = model.forest.transform(vectors)
-        scored = votes.withColumn("probability", vector_to_array("probability")[1])
+        measured = found.select("*", evaluated_once(_features(model.dictionary)).alias("values"))
+        vote = evaluated_once(model.forest.probability(F.col("values")))
+        scored = measured.select("*", vote.alias("probability"))
     length = F.length("candidate")
     shown = F.least(F.lit(_PREVIEW_CHARS), F.floor(length / 5)).cast("int")
     return scored.select(

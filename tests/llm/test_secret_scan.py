@@ -59,7 +59,7 @@ def test_candidates_of_each_kind_with_their_place(spark):
 def test_neighbours_path_and_dictionary_decide_held_out_findings(spark, model):
     found = secret_scan.scan_secrets(files(spark, range(1_000, 1_100)), model)
     assert_no_python(found)
-    assert "Exchange" not in plan_of(found)
+    assert not any(step in plan_of(found) for step in ("Exchange", "UDF"))
     expected = [(number, KINDS[number % len(KINDS)][2]) for number in range(1_000, 1_100)]
     assert_rows(found.select("doc_id", "is_secret"), expected)
     assert made_up(1_000)[:5] not in str(tuples(found))
