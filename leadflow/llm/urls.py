@@ -54,8 +54,8 @@ def judge_urls(
     """
     entries = stored(_entries(rules, blocked_hosts))
     parts = {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
-    parsed = pages.select("page_id", one_row_each([parts]))
-    judged = parsed.select("*", evaluated_once(_offers(entries)).alias("offers"))
+    parsed = pages.select("page_id", one_row_each([parts])).select("*", *_measures())
+    judged = parsed.select("page_id", *parts, evaluated_once(_offers(entries)).alias("offers"))
     passes = max(1, math.ceil(entries.count() / keys_per_cascade))
     for turn in range(passes):
         judged = _drop_unlisted(stored(judged) if turn else judged, entries, turn, passes)
@@ -88,10 +88,10 @@ def _offers(entries: DataFrame) -> Column:
     """The entries that would fit a page, for each shape of entry that the lists have.
 
     A shape is a kind, a number of host labels and a path length, so there are few in any list.
+    Shapes that are too long for a page's URL are left out, so no key is offered twice and a short
+    URL costs little however varied the lists are.
     """
-    shape = F.struct(
-        "kind", F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")
-    )
+    shape = F.struct("kind", *_measures())
     found = entries.select(F.to_json(shape).alias("shape")).distinct().collect()
     listed = F.lit(f"[{','.join(sorted(row.shape for row in found))}]")
     shapes = F.from_json(listed, "array<struct<kind: string, labels: int, length: int>>")
@@ -101,7 +101,15 @@ def _offers(entries: DataFrame) -> Column:
         beginning = F.left("path", shape["length"])
         return record({"kind": shape["kind"], "host": domain, "path": beginning})
 
-    return F.transform(shapes, offer)
+    def fits(shape: Column) -> Column:
+        return (shape["labels"] <= F.col("labels")) & (shape["length"] <= F.col("length"))
+
+    return F.transform(F.filter(shapes, fits), offer)
+
+
+def _measures() -> list[Column]:
+    """The number of `labels` in a row's host and the `length` of its path."""
+    return [F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")]
 
 
 def _drop_unlisted(pages: DataFrame, entries: DataFrame, turn: int, passes: int) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,31 @@ def test_rules_come_before_the_block_list(spark, keys_per_cascade):
     assert_rows(result, [(page_id, *CASES[url]) for page_id, url in rows])
 
 
+def test_rules_of_many_shapes_match_brute_force(spark):
+    dice = random.Random(2)
+
+    def place():
+        host = ".".join(dice.choices("abc", k=dice.randint(1, 4)))
+        return host, "/" + "".join(dice.choices("xy/", k=dice.randint(0, 7)))
+
+    rules = [(dice.choice(["allow", "block"]), *place()) for _ in range(150)]
+    places = [place() for _ in range(400)]
+
+    def judged(host, path):
+        fitting = [
+            (len(domain + prefix), len(domain), verdict, domain + prefix)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        *_, verdict, rule = max(fitting, default=("allow", None))
+        return host, path, rule, verdict
+
+    rows = [(i, f"http://{host}{path}") for i, (host, path) in enumerate(places)]
+    pages = frame(spark, rows, "page_id long, url string")
+    result = urls.judge_urls(pages, frame(spark, rules, RULES))
+    assert_rows(result, [(i, *judged(*place)) for i, place in enumerate(places)])
+
+
 def test_without_lists_everything_is_allowed(spark):
     pages = frame(spark, [(1, "http://a.test/x")], "page_id long, url string")
     assert_rows(
