@@ -7,16 +7,24 @@ so a lost executor costs at most part of one stage.
 Null and empty texts go in the first stage, but every stage accepts them. Nulls in other columns and
 extra columns of any name pass through, and an empty table stays empty. How each stage treats ties
 and repeated rows is described with its operator.
+
+As a job, `spark-submit corpus_pipeline.py TABLES OUTPUT` keeps every stage's result, and with
+`--resume` goes on from the last stage that finished.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm import decontamination, lines, mixing, quality, simhash
 from leadflow.llm.queries import read_corpus_table
 from leadflow.llm.staging import stored
+from leadflow.session import build_session
+from leadflow.storage.files import Files, child
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +73,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_stages(
+    spark: SparkSession, sf_dir: str, output: str, resume: bool = False
+) -> dict[str, str]:
+    """`run`, keeping each stage's result in `output/<stage>/attempt-<n>`. Returns those paths.
+
+    Nothing is ever replaced. An `output` that was used before is an error, unless `resume` says
+    that it is from the same tables. Then finished stages are read instead of computed, and a
+    half-written one gets a new attempt.
+    """
+    files, paths = Files(spark), {}
+    if not resume and files.matching(child(output, "*", "attempt-*")):
+        raise FileExistsError(f"{output} holds an earlier run: resume it or name another folder")
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        attempts = files.matching(child(output, name, "attempt-*"))
+        path = next((path for path in attempts if files.is_file(child(path, "_SUCCESS"))), None)
+        if path is None:
+            path = files.qualified(child(output, name, f"attempt-{len(attempts) + 1}"))
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs, paths[name] = spark.read.parquet(path), path
+    return paths
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write all stages, and print how many rows each left and where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into mixed training blocks.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' results")
+    parser.add_argument("--resume", action="store_true", help="go on with a run that was stopped")
+    arguments = parser.parse_args(argv)
+    spark = build_session("leadflow-corpus")
+    try:
+        paths = write_stages(spark, arguments.tables, arguments.output, arguments.resume)
+    except FileExistsError as error:
+        parser.error(str(error))
+    for name, path in paths.items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
