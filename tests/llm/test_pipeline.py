@@ -54,3 +54,29 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
 def test_an_empty_corpus_gives_no_blocks(spark, data_dir):
     corpus(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_stopped_job_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    corpus(spark, enumerate("abcd")).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = [str(tmp_path), str(tmp_path / "out")]
+
+    def use_filters(**conditions):
+        stages = [
+            (name, lambda spark, docs, folder, condition=condition: docs.where(condition))
+            for name, condition in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    failure = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    use_filters(first="doc_id > 0", second=failure)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert "holds an earlier run" in capsys.readouterr().err
+
+    use_filters(first=failure, second="doc_id > 1")
+    corpus_pipeline.main([*arguments, "--resume"])
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["first", "3"], ["second", "2"]]
+    assert_rows(spark.read.parquet(report[1][2]).select("text"), [("c",), ("d",)])
